@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendsight.plans import reports, star, wide
+from spendsight.operators import profiles
+from spendsight.plans import quality, reports, star, wide
 from spendsight.sources.tables import Inputs
 
 
@@ -258,3 +259,63 @@ def monthly_channel_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def region_performance_collated(spark: SparkSession, folder: str) -> DataFrame:
     return wide.region_performance_collated(*_inputs(spark, folder))
+
+
+# --- audits and profiles -----------------------------------------------------
+
+def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    raw = Inputs.read(spark, folder)
+    return quality.duplicate_key_audit(raw.ad_performance, raw.campaign_meta, raw.channel_rates)
+
+
+def missing_required(spark: SparkSession, folder: str) -> DataFrame:
+    fact, _, _ = _inputs(spark, folder)
+    return quality.missing_required_audit(fact)
+
+
+def orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
+    raw = Inputs.read(spark, folder)
+    return quality.orphan_key_audit(star.fact_records(raw.ad_performance), raw.campaign_meta,
+                                    raw.channel_rates)
+
+
+def star_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
+    raw = Inputs.read(spark, folder)
+    return quality.star_integrity_audit(raw.ad_performance, star.fact_records(raw.ad_performance),
+                                        raw.campaign_meta, raw.channel_rates)
+
+
+def column_info(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.column_info(Inputs.read(spark, folder).ad_performance)
+
+
+def null_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.null_counts(Inputs.read(spark, folder).ad_performance)
+
+
+def describe_columns(spark: SparkSession, folder: str) -> DataFrame:
+    fact, _, _ = _inputs(spark, folder)
+    return quality.describe_fact(fact)
+
+
+def approx_describe_columns(spark: SparkSession, folder: str) -> DataFrame:
+    fact, _, _ = _inputs(spark, folder)
+    return quality.approx_describe_fact(fact)
+
+
+def approx_distinct_campaigns(spark: SparkSession, folder: str) -> DataFrame:
+    fact, _, _ = _inputs(spark, folder)
+    return quality.approx_distinct_campaigns(fact)
+
+
+def preview_fact(spark: SparkSession, folder: str) -> DataFrame:
+    fact, _, _ = _inputs(spark, folder)
+    return profiles.preview(fact, ["performance_id"], 5)
+
+
+def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.wide_correlations(wide.wide_view(*_inputs(spark, folder)))
+
+
+def spend_revenue_regression(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.spend_revenue_regression(wide.wide_view(*_inputs(spark, folder)))

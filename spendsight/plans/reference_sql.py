@@ -350,6 +350,116 @@ REGION_PERFORMANCE_COLLATED_SQL = _W + (
     "CAST(COALESCE(SUM(enrollments), 0) AS BIGINT) AS enrollments "
     "FROM wide GROUP BY lower(strip_accents(region_name)) ORDER BY region_name")
 
+# --- audits and profiles -----------------------------------------------------
+
+_RAW_FACT_COLUMNS = [
+    ("performance_id", "bigint"), ("date", "date"), ("campaign_id", "string"),
+    ("channel_id", "int"), ("target_audience", "string"), ("impressions", "int"),
+    ("clicks", "int"), ("leads", "int"), ("applications", "int"), ("enrollments", "int"),
+    ("cost", "decimal(12,2)"), ("revenue", "decimal(12,2)"), ("region", "string"),
+    ("loaded_at", "timestamp")]
+_NUMERIC = ["impressions", "clicks", "leads", "applications", "enrollments", "cost", "revenue"]
+
+_DUPLICATES = (
+    "dups AS ("
+    "SELECT 'ad_performance' AS table_name, 'performance_id' AS key_column, "
+    "CAST(performance_id AS VARCHAR) AS key_value, COUNT(*) AS row_count FROM ad_performance "
+    "WHERE performance_id IS NOT NULL GROUP BY performance_id HAVING COUNT(*) > 1 "
+    "UNION ALL SELECT 'campaign_meta', 'campaign_id', campaign_id, COUNT(*) FROM campaign_meta "
+    "WHERE campaign_id IS NOT NULL GROUP BY campaign_id HAVING COUNT(*) > 1 "
+    "UNION ALL SELECT 'channel_rates', 'channel_id', CAST(channel_id AS VARCHAR), COUNT(*) "
+    "FROM channel_rates WHERE channel_id IS NOT NULL GROUP BY channel_id HAVING COUNT(*) > 1 "
+    "UNION ALL SELECT 'audience', 'audience_name', audience_name, COUNT(*) FROM ("
+    "SELECT replace(label, 'â€“', '-') AS audience_name FROM (SELECT DISTINCT "
+    f"{_repair1('target_audience')} AS label FROM ad_performance WHERE target_audience IS NOT NULL)) "
+    "GROUP BY audience_name HAVING COUNT(*) > 1)")
+
+DUPLICATE_KEYS_SQL = _with(_DUPLICATES) + "SELECT * FROM dups"
+
+MISSING_REQUIRED_SQL = _with(_FACT) + (
+    "SELECT performance_id, loaded_at, 'performance_id' AS column_name FROM fact "
+    "WHERE performance_id IS NULL UNION ALL "
+    "SELECT performance_id, loaded_at, 'date' AS column_name FROM fact WHERE date IS NULL")
+
+_ORPHANS = (
+    "orphans AS ("
+    "SELECT 'campaign' AS relationship, campaign_id AS key_value, COUNT(*) AS row_count FROM fact "
+    "WHERE campaign_id IS NOT NULL AND campaign_id NOT IN "
+    "(SELECT campaign_id FROM campaign_meta WHERE campaign_id IS NOT NULL) GROUP BY campaign_id "
+    "UNION ALL SELECT 'channel', CAST(channel_id AS VARCHAR), COUNT(*) FROM fact "
+    "WHERE channel_id IS NOT NULL AND channel_id NOT IN "
+    "(SELECT channel_id FROM channel_rates WHERE channel_id IS NOT NULL) GROUP BY channel_id "
+    "UNION ALL SELECT 'calendar', strftime(date, '%Y-%m-%d'), COUNT(*) FROM fact "
+    "WHERE date IS NOT NULL AND date NOT BETWEEN DATE '2024-01-01' AND DATE '2025-12-31' "
+    "GROUP BY date)")
+
+ORPHAN_KEYS_SQL = _with(_FACT, _ORPHANS) + "SELECT * FROM orphans"
+
+
+def _scorecard_row(audit: str, subject: str, source: str, where: str) -> str:
+    return (f"SELECT '{audit}' AS audit, '{subject}' AS subject, COUNT(*) AS violations, "
+            f"CAST(COALESCE(SUM(row_count), 0) AS BIGINT) AS affected_rows FROM {source} WHERE {where}")
+
+
+STAR_INTEGRITY_AUDIT_SQL = _with(_FACT, _DUPLICATES, _ORPHANS) + " UNION ALL ".join([
+    _scorecard_row("duplicate_keys", "ad_performance.performance_id", "dups",
+                   "table_name = 'ad_performance'"),
+    _scorecard_row("duplicate_keys", "campaign_meta.campaign_id", "dups",
+                   "table_name = 'campaign_meta'"),
+    _scorecard_row("duplicate_keys", "channel_rates.channel_id", "dups",
+                   "table_name = 'channel_rates'"),
+    _scorecard_row("duplicate_keys", "audience.audience_name", "dups", "table_name = 'audience'"),
+    "SELECT 'missing_required', 'fact.date', COUNT(*), COUNT(*) FROM fact WHERE date IS NULL",
+    _scorecard_row("orphan_keys", "fact.campaign_id", "orphans", "relationship = 'campaign'"),
+    _scorecard_row("orphan_keys", "fact.channel_id", "orphans", "relationship = 'channel'"),
+    _scorecard_row("orphan_keys", "fact.date", "orphans", "relationship = 'calendar'"),
+])
+
+COLUMN_INFO_SQL = " UNION ALL ".join(
+    f"SELECT CAST({i + 1} AS INTEGER) AS position, '{c}' AS column_name, '{t}' AS data_type, "
+    f"COUNT({c}) AS non_null_count, COUNT(*) AS total_rows FROM ad_performance"
+    for i, (c, t) in enumerate(_RAW_FACT_COLUMNS))
+
+NULL_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST(COUNT(*) - COUNT({c}) AS BIGINT) AS null_count "
+    "FROM ad_performance" for c, _ in _RAW_FACT_COLUMNS)
+
+DESCRIBE_COLUMNS_SQL = _with(_FACT) + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, COUNT(x) AS count, AVG(x) AS mean, STDDEV_SAMP(x) AS std, "
+    "MIN(x) AS min, quantile_cont(x, 0.25) AS q25, quantile_cont(x, 0.5) AS q50, "
+    f"quantile_cont(x, 0.75) AS q75, MAX(x) AS max FROM (SELECT CAST({c} AS DOUBLE) AS x FROM fact)"
+    for c in _NUMERIC)
+
+PREVIEW_FACT_SQL = _with(_FACT) + "SELECT * FROM fact ORDER BY performance_id LIMIT 5"
+
+_CORRELATED = [*_NUMERIC, "ctr", "roas"]
+_CORR_ROWS = ("corr_rows AS (SELECT " + ", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in _NUMERIC)
+              + ", CAST(ctr AS DOUBLE) AS ctr, "
+              "CAST(revenue AS DOUBLE) / NULLIF(CAST(cost AS DOUBLE), 0) AS roas FROM wide)")
+
+
+def _corr(a: str, b: str) -> str:
+    if a == b:
+        return f"CASE WHEN COUNT({a}) >= 2 AND VAR_SAMP({a}) > 0 THEN 1.0 END"
+    both = f"{a} IS NOT NULL AND {b} IS NOT NULL"
+    return (f"COVAR_SAMP({a}, {b}) / NULLIF(STDDEV_SAMP({a}) FILTER (WHERE {both}) * "
+            f"STDDEV_SAMP({b}) FILTER (WHERE {both}), 0)")
+
+
+CORRELATION_MATRIX_SQL = _with(_FACT, _CAMPAIGNS, _WIDE, _CORR_ROWS) + " UNION ALL ".join(
+    f"SELECT '{a}' AS \"column\", " + ", ".join(
+        f"CAST({_corr(a, b)} AS DOUBLE) AS {b}" for b in _CORRELATED) + " FROM corr_rows"
+    for a in _CORRELATED)
+
+SPEND_REVENUE_REGRESSION_SQL = _W + (
+    "SELECT channel, n, slope, my - slope * mx AS intercept, r2 FROM ("
+    "SELECT channel, COUNT(*) AS n, AVG(x) AS mx, AVG(y) AS my, "
+    "CASE WHEN COUNT(*) >= 2 AND VAR_SAMP(x) > 0 THEN COVAR_SAMP(x, y) / VAR_SAMP(x) END AS slope, "
+    "CASE WHEN COUNT(*) >= 2 AND VAR_SAMP(x) > 0 AND VAR_SAMP(y) > 0 THEN "
+    "COVAR_SAMP(x, y) * COVAR_SAMP(x, y) / (VAR_SAMP(x) * VAR_SAMP(y)) END AS r2 "
+    "FROM (SELECT channel, CAST(cost AS DOUBLE) AS x, CAST(revenue AS DOUBLE) AS y FROM wide "
+    "WHERE cost IS NOT NULL AND revenue IS NOT NULL) GROUP BY channel)")
+
 REFERENCE_SQL = {
     "build_campaign_star": STAR_FACT_SQL,
     "read_star_fact": STAR_FACT_SQL,
@@ -402,4 +512,14 @@ REFERENCE_SQL = {
     "region_channel_performance": REGION_CHANNEL_PERFORMANCE_SQL,
     "monthly_channel_trend": MONTHLY_CHANNEL_TREND_SQL,
     "region_performance_collated": REGION_PERFORMANCE_COLLATED_SQL,
+    "duplicate_keys": DUPLICATE_KEYS_SQL,
+    "missing_required": MISSING_REQUIRED_SQL,
+    "orphan_keys": ORPHAN_KEYS_SQL,
+    "star_integrity_audit": STAR_INTEGRITY_AUDIT_SQL,
+    "column_info": COLUMN_INFO_SQL,
+    "null_counts": NULL_COUNTS_SQL,
+    "describe_columns": DESCRIBE_COLUMNS_SQL,
+    "preview_fact": PREVIEW_FACT_SQL,
+    "correlation_matrix": CORRELATION_MATRIX_SQL,
+    "spend_revenue_regression": SPEND_REVENUE_REGRESSION_SQL,
 }
