@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spendsight.operators import profiles
-from spendsight.plans import quality, reports, star, wide
-from spendsight.sources.tables import Inputs
+from spendsight.plans import quality, reports, star, wide, workbook
+from spendsight.session import scratch_path
+from spendsight.sources import conform
+from spendsight.sources.tables import Inputs, WorkbookInputs
 
 
 def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -319,3 +321,43 @@ def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def spend_revenue_regression(spark: SparkSession, folder: str) -> DataFrame:
     return quality.spend_revenue_regression(wide.wide_view(*_inputs(spark, folder)))
+
+
+# --- validation --------------------------------------------------------------
+
+def conform_raw_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """Conforming raw records; the quarantine is stored beside them."""
+    raw = Inputs.read(spark, folder).ad_performance
+    accepted, _ = conform.conform_and_quarantine(raw, scratch_path(spark, "conformed-fact"))
+    return accepted
+
+
+def rejected_fact_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarantine: one row per raw record and broken rule."""
+    raw = Inputs.read(spark, folder).ad_performance
+    _, rejected = conform.conform_and_quarantine(raw, scratch_path(spark, "conformed-fact"))
+    return rejected
+
+
+# --- workbook export ---------------------------------------------------------
+
+def _workbook(spark: SparkSession, folder: str):
+    book = WorkbookInputs.read(spark, folder)
+    return (book.performance, star.current_campaigns(book.campaign_meta), book.channel_rates,
+            book.audiences, book.regions)
+
+
+def workbook_wide_table(spark: SparkSession, folder: str) -> DataFrame:
+    return workbook.workbook_wide_table(*_workbook(spark, folder))
+
+
+def workbook_overall_performance(spark: SparkSession, folder: str) -> DataFrame:
+    return workbook.workbook_overall_performance(*_workbook(spark, folder))
+
+
+def workbook_channel_performance(spark: SparkSession, folder: str) -> DataFrame:
+    return workbook.workbook_channel_performance(*_workbook(spark, folder))
+
+
+def workbook_report_columns(spark: SparkSession, folder: str) -> DataFrame:
+    return workbook.workbook_report_columns(WorkbookInputs.read(spark, folder).performance)

@@ -460,6 +460,61 @@ SPEND_REVENUE_REGRESSION_SQL = _W + (
     "FROM (SELECT channel, CAST(cost AS DOUBLE) AS x, CAST(revenue AS DOUBLE) AS y FROM wide "
     "WHERE cost IS NOT NULL AND revenue IS NOT NULL) GROUP BY channel)")
 
+# --- validation and the workbook export ---------------------------------------
+
+_NEGATIVE_COUNT = " OR ".join(f"{c} < 0" for c in _NUMERIC[:5])
+_RULES = [
+    ("date_missing", "date IS NULL"),
+    ("campaign_id_too_long", "length(campaign_id) > 10"),
+    ("target_audience_too_long", "length(target_audience) > 20"),
+    ("region_too_long", "length(region) > 20"),
+    ("negative_count", _NEGATIVE_COUNT),
+    ("negative_money", "cost < 0 OR revenue < 0"),
+]
+
+CONFORMING_FACT_SQL = "SELECT * FROM ad_performance WHERE " + " AND ".join(
+    f"NOT COALESCE({cond}, FALSE)" for _, cond in _RULES)
+
+REJECTED_FACT_ROWS_SQL = " UNION ALL ".join(
+    f"SELECT performance_id, loaded_at, '{code}' AS reason FROM ad_performance WHERE {cond}"
+    for code, cond in _RULES)
+
+_SHEET = ("sheet AS (SELECT * REPLACE ("
+          + ", ".join(f"CASE WHEN isnan({m}) THEN NULL ELSE {m} END AS {m}"
+                      for m in ["cost_inr", "revenue_inr", "ctr", "roas", "cpc", "cpl"])
+          + ") FROM sheet_performance)")
+_SHEET_MATCHED = (
+    "matched AS (SELECT s.*, c.campaign_name, c.creative_asset, ch.channel, a.target_audience, "
+    "r.region FROM sheet s JOIN campaigns c ON s.campaign_id = c.campaign_id "
+    "JOIN channel_rates ch ON s.channel_id = ch.channel_id "
+    "JOIN sheet_audiences a ON s.target_audience_id = a.target_audience_id "
+    "JOIN sheet_regions r ON s.region_id = r.region_id)")
+
+WORKBOOK_WIDE_TABLE_SQL = _with(_CAMPAIGNS, _SHEET, _SHEET_MATCHED) + (
+    "SELECT record_id, campaign_id, campaign_name, creative_asset, channel, target_audience, region, "
+    "impressions, clicks, leads, applications, enrollments, cost_inr, revenue_inr, ctr, roas, cpc, "
+    "cpl, date_year, date_month_index FROM matched")
+
+WORKBOOK_OVERALL_PERFORMANCE_SQL = _with(_CAMPAIGNS, _SHEET, _SHEET_MATCHED) + (
+    "SELECT total_cost, total_revenue, round_even(total_revenue / NULLIF(total_cost, 0), 2) AS roas "
+    "FROM (SELECT COALESCE(SUM(cost_inr), 0.0) AS total_cost, "
+    "COALESCE(SUM(revenue_inr), 0.0) AS total_revenue FROM matched)")
+
+WORKBOOK_CHANNEL_PERFORMANCE_SQL = _with(_CAMPAIGNS, _SHEET, _SHEET_MATCHED) + (
+    "SELECT channel, COALESCE(SUM(cost_inr), 0.0) AS cost_inr, "
+    "COALESCE(SUM(revenue_inr), 0.0) AS revenue_inr, "
+    "CAST(COALESCE(SUM(clicks), 0) AS BIGINT) AS clicks, "
+    "CAST(COALESCE(SUM(impressions), 0) AS BIGINT) AS impressions "
+    "FROM matched GROUP BY channel ORDER BY channel")
+
+WORKBOOK_REPORT_COLUMNS_SQL = _with(_SHEET) + (
+    "SELECT record_id, "
+    "COALESCE(ctr, CAST(clicks AS DOUBLE) / NULLIF(CAST(impressions AS DOUBLE), 0)) AS ctr, "
+    "COALESCE(roas, revenue_inr / NULLIF(cost_inr, 0)) AS roas, "
+    "COALESCE(cpc, cost_inr / NULLIF(CAST(clicks AS DOUBLE), 0)) AS cpc, "
+    "COALESCE(cpl, cost_inr / NULLIF(CAST(leads AS DOUBLE), 0)) AS cpl, "
+    "date_year AS year, date_month_index AS month FROM sheet")
+
 REFERENCE_SQL = {
     "build_campaign_star": STAR_FACT_SQL,
     "read_star_fact": STAR_FACT_SQL,
@@ -522,4 +577,10 @@ REFERENCE_SQL = {
     "preview_fact": PREVIEW_FACT_SQL,
     "correlation_matrix": CORRELATION_MATRIX_SQL,
     "spend_revenue_regression": SPEND_REVENUE_REGRESSION_SQL,
+    "conform_raw_fact": CONFORMING_FACT_SQL,
+    "rejected_fact_rows": REJECTED_FACT_ROWS_SQL,
+    "workbook_wide_table": WORKBOOK_WIDE_TABLE_SQL,
+    "workbook_overall_performance": WORKBOOK_OVERALL_PERFORMANCE_SQL,
+    "workbook_channel_performance": WORKBOOK_CHANNEL_PERFORMANCE_SQL,
+    "workbook_report_columns": WORKBOOK_REPORT_COLUMNS_SQL,
 }
