@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spendsight.operators import profiles
 from spendsight.plans import quality, reports, star, wide, workbook
 from spendsight.session import scratch_path
-from spendsight.sources import conform
+from spendsight.sources import conform, star_store
 from spendsight.sources.tables import Inputs, WorkbookInputs
 
 
@@ -27,8 +27,30 @@ def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, Dat
 # --- star modelling ----------------------------------------------------------
 
 def build_campaign_star(spark: SparkSession, folder: str) -> DataFrame:
-    """The normalized star fact with surrogate keys and stored row ratios."""
-    return star.build_star(Inputs.read(spark, folder)).fact
+    """Build and publish the star, audit it, and return the stored fact.
+
+    The six tables and the audit scorecard are published as one snapshot
+    under a new folder in the session's shared checkpoint location.
+    """
+    built = star.build_star(Inputs.read(spark, folder))
+    target = scratch_path(spark, "star")
+    star_store.publish_tables(built.tables(), target)
+    stored = star.Star(**star_store.read_tables(spark, target))
+    star_store.publish_tables({"audit": star.audit_star(stored)}, f"{target}/_audit")
+    return stored.fact
+
+
+def publish_star_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the six star tables; one row per table with its stored row count."""
+    built = star.build_star(Inputs.read(spark, folder))
+    return star_store.publish_tables(built.tables(), scratch_path(spark, "star"))
+
+
+def read_star_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the star, then scan its fact table back."""
+    target = scratch_path(spark, "star")
+    star_store.publish_tables(star.build_star(Inputs.read(spark, folder)).tables(), target)
+    return star_store.read_table(spark, target, "fact")
 
 
 def repair_fact_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,14 +74,14 @@ def region_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 def attach_audience_key(spark: SparkSession, folder: str) -> DataFrame:
     raw = Inputs.read(spark, folder)
-    audience = star.audience_dimension(raw.ad_performance).df
+    audience = star.audience_dimension(raw.ad_performance)
     fact = star.fact_records(raw.ad_performance)
     return star.with_audience_key(fact, audience).select("performance_id", "audience_id")
 
 
 def attach_region_key(spark: SparkSession, folder: str) -> DataFrame:
     raw = Inputs.read(spark, folder)
-    region = star.region_dimension(raw.ad_performance).df
+    region = star.region_dimension(raw.ad_performance)
     fact = star.fact_records(raw.ad_performance)
     return star.with_region_key(fact, region).select("performance_id", "region_id")
 
@@ -67,8 +89,8 @@ def attach_region_key(spark: SparkSession, folder: str) -> DataFrame:
 def normalized_fact(spark: SparkSession, folder: str) -> DataFrame:
     raw = Inputs.read(spark, folder)
     return star.normalize_fact(star.fact_records(raw.ad_performance),
-                               star.audience_dimension(raw.ad_performance).df,
-                               star.region_dimension(raw.ad_performance).df)
+                               star.audience_dimension(raw.ad_performance),
+                               star.region_dimension(raw.ad_performance))
 
 
 def fact_ctr(spark: SparkSession, folder: str) -> DataFrame:

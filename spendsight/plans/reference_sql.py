@@ -515,6 +515,14 @@ WORKBOOK_REPORT_COLUMNS_SQL = _with(_SHEET) + (
     "COALESCE(cpl, cost_inr / NULLIF(CAST(leads AS DOUBLE), 0)) AS cpl, "
     "date_year AS year, date_month_index AS month FROM sheet")
 
+PUBLISHED_STAR_COUNTS_SQL = (
+    "SELECT 'fact' AS table_name, COUNT(DISTINCT performance_id) AS row_count FROM ad_performance "
+    "UNION ALL SELECT 'campaign', COUNT(DISTINCT campaign_id) FROM campaign_meta "
+    "UNION ALL SELECT 'channel', COUNT(*) FROM channel_rates "
+    f"UNION ALL SELECT 'audience', COUNT(DISTINCT {_repair1('target_audience')}) FROM ad_performance "
+    "UNION ALL SELECT 'region', COUNT(DISTINCT region) FROM ad_performance "
+    "UNION ALL SELECT 'calendar', CAST(DATE '2025-12-31' - DATE '2024-01-01' + 1 AS BIGINT)")
+
 REFERENCE_SQL = {
     "build_campaign_star": STAR_FACT_SQL,
     "read_star_fact": STAR_FACT_SQL,
@@ -583,4 +591,5 @@ REFERENCE_SQL = {
     "workbook_overall_performance": WORKBOOK_OVERALL_PERFORMANCE_SQL,
     "workbook_channel_performance": WORKBOOK_CHANNEL_PERFORMANCE_SQL,
     "workbook_report_columns": WORKBOOK_REPORT_COLUMNS_SQL,
+    "publish_star_tables": PUBLISHED_STAR_COUNTS_SQL,
 }

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from spendsight.functions import (
     CALENDAR_END, CALENDAR_START, date_key, decimal_ratio, is_weekend,
     repair_audience_label, repair_dimension_name)
-from spendsight.operators.broadcast import broadcast_if_small
+from spendsight.operators.broadcast import BROADCAST_LIMIT_BYTES, broadcast_if_small
 from spendsight.operators.latest import latest_per_key
 from spendsight.operators.numbering import Numbered, number_labels, number_rows
 from spendsight.sources.tables import FUNNEL, Inputs
@@ -91,18 +91,25 @@ def calendar_dimension(spark: SparkSession, start: dt.date = CALENDAR_START,
 
 # --- keys and row metrics ----------------------------------------------------
 
-def attach_label_key(fact: DataFrame, label: DataFrame, label_col: str,
+def attach_label_key(fact: DataFrame, label: DataFrame | Numbered, label_col: str,
                      dim_label: str, key: str) -> DataFrame:
     """Left-join a dimension key by exact label; unmatched or NULL labels get NULL.
 
-    The dimension is broadcast only after its size has been measured.
+    The dimension is broadcast only after its size has been measured: a
+    ``Numbered`` dimension carries its measured size, anything else is
+    measured here.
     """
-    dim = broadcast_if_small(label.select(key, F.col(dim_label).alias("_label")))
+    if isinstance(label, Numbered):
+        dim = label.df.select(key, F.col(dim_label).alias("_label"))
+        if label.bytes is not None and label.bytes <= BROADCAST_LIMIT_BYTES:
+            dim = F.broadcast(dim)
+    else:
+        dim = broadcast_if_small(label.select(key, F.col(dim_label).alias("_label")))
     return (fact.join(dim, fact[label_col] == dim["_label"], "left")
                 .drop("_label"))
 
 
-def with_audience_key(fact: DataFrame, audience: DataFrame) -> DataFrame:
+def with_audience_key(fact: DataFrame, audience: DataFrame | Numbered) -> DataFrame:
     """Add ``audience_id`` of the fact's repaired label (first repair only)."""
     labelled = fact.withColumn("_audience_label",
                                repair_audience_label(F.col("target_audience")))
@@ -111,7 +118,7 @@ def with_audience_key(fact: DataFrame, audience: DataFrame) -> DataFrame:
             .drop("_audience_label"))
 
 
-def with_region_key(fact: DataFrame, region: DataFrame) -> DataFrame:
+def with_region_key(fact: DataFrame, region: DataFrame | Numbered) -> DataFrame:
     return attach_label_key(fact, region, "region", "region_name", "region_id")
 
 
@@ -160,7 +167,8 @@ def with_report_columns(fact: DataFrame) -> DataFrame:
     })
 
 
-def normalize_fact(fact: DataFrame, audience: DataFrame, region: DataFrame) -> DataFrame:
+def normalize_fact(fact: DataFrame, audience: DataFrame | Numbered,
+                   region: DataFrame | Numbered) -> DataFrame:
     """Swap audience and region labels for their keys; drop the arrival time."""
     keyed = with_region_key(with_audience_key(fact, audience), region)
     return keyed.select("performance_id", "date", "campaign_id", "channel_id",
@@ -186,7 +194,8 @@ class Star:
                 "calendar": self.calendar}
 
 
-def star_fact(fact: DataFrame, audience: DataFrame, region: DataFrame) -> DataFrame:
+def star_fact(fact: DataFrame, audience: DataFrame | Numbered,
+              region: DataFrame | Numbered) -> DataFrame:
     """The normalized fact with stored ratios and the calendar key."""
     normalized = normalize_fact(fact, audience, region)
     return with_date_key(with_row_ratios(normalized)).select(*FACT_COLUMNS)
@@ -195,17 +204,52 @@ def star_fact(fact: DataFrame, audience: DataFrame, region: DataFrame) -> DataFr
 def build_star(inputs: Inputs) -> Star:
     """Build all six star tables from raw records, campaigns and channels."""
     spark = inputs.ad_performance.sparkSession
-    audience = audience_dimension(inputs.ad_performance).df
-    region = region_dimension(inputs.ad_performance).df
+    audience = audience_dimension(inputs.ad_performance)
+    region = region_dimension(inputs.ad_performance)
     fact = star_fact(fact_records(inputs.ad_performance), audience, region)
     return Star(fact=fact,
                 campaign=current_campaigns(inputs.campaign_meta),
                 channel=inputs.channel_rates,
-                audience=repair_audience_names(audience),
-                region=region,
+                audience=repair_audience_names(audience.df),
+                region=region.df,
                 calendar=calendar_dimension(spark))
 
 
 def assign_row_ids(fact: DataFrame, order: list[str], name: str = "row_number") -> DataFrame:
     """Number fact rows densely 1..N in the given order."""
     return number_rows(fact, order, name=name).df
+
+
+def audit_star(star: Star) -> DataFrame:
+    """Scorecard of the built star's own constraints (keys, dates, parents)."""
+    from spendsight.operators import audits
+
+    fact = star.fact
+    checks = [
+        audits.summarize(audits.duplicate_keys(fact, "fact", "performance_id"),
+                         "duplicate_keys", "fact.performance_id", "row_count"),
+        audits.summarize(audits.duplicate_keys(star.campaign, "campaign", "campaign_id"),
+                         "duplicate_keys", "campaign.campaign_id", "row_count"),
+        audits.summarize(audits.duplicate_keys(star.channel, "channel", "channel_id"),
+                         "duplicate_keys", "channel.channel_id", "row_count"),
+        audits.summarize(audits.duplicate_keys(star.audience, "audience", "audience_name"),
+                         "duplicate_keys", "audience.audience_name", "row_count"),
+    ]
+    counts = {k: fact.groupBy(k).agg(F.count(F.lit(1)).alias("row_count"))
+              for k in ("campaign_id", "channel_id", "date")}
+    checks.append(audits.summarize(
+        counts["date"].where(F.col("date").isNull()), "missing_required", "fact.date",
+        "row_count"))
+    checks.append(audits.summarize(audits.orphan_values(
+        counts["campaign_id"], "campaign_id", star.campaign, "campaign"),
+        "orphan_keys", "fact.campaign_id", "row_count"))
+    checks.append(audits.summarize(audits.orphan_values(
+        counts["channel_id"], "channel_id", star.channel, "channel"),
+        "orphan_keys", "fact.channel_id", "row_count"))
+    checks.append(audits.summarize(audits.orphan_values(
+        counts["date"], "date", star.calendar.select(F.col("full_date").alias("date")), "calendar"),
+        "orphan_keys", "fact.date", "row_count"))
+    out = checks[0]
+    for c in checks[1:]:
+        out = out.unionByName(c)
+    return out

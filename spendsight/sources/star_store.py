@@ -1,0 +1,79 @@
+"""Persist the star's tables under one folder and read them back.
+
+Layout under the target folder (the namespace)::
+
+    <target>/<table>/run=<run_id>/      one Parquet snapshot per publication
+    <target>/_manifest/run=<run_id>/    table name, stored row count, path
+
+A publication writes every table first and the manifest last, so the
+manifest is the commit point: readers take, for each table, the snapshot
+named by the newest manifest. A rerun therefore replaces what readers see
+and never appends to an earlier snapshot; a run that dies half-way leaves
+no manifest and is ignored. Nothing is deleted, so a publication can be
+read while the next one is written; old snapshots are left for retention
+policies to expire.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+MANIFEST_SCHEMA = StructType([
+    StructField("table_name", StringType()), StructField("row_count", LongType()),
+    StructField("run_id", StringType()), StructField("path", StringType())])
+
+STAR_TABLES = ("fact", "campaign", "channel", "audience", "region", "calendar")
+
+
+def new_run_id() -> str:
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def publish_tables(tables: dict[str, DataFrame], target: str,
+                   run_id: str | None = None) -> DataFrame:
+    """Write each table as a new snapshot, then the manifest; return the manifest."""
+    run_id = run_id or new_run_id()
+    base = target.rstrip("/")
+    spark: SparkSession | None = None
+    entries = []
+    for name, df in tables.items():
+        spark = df.sparkSession
+        path = f"{base}/{name}/run={run_id}"
+        # Count the rows as they are written, without a second pass.
+        written = Observation(f"rows_{name}")
+        df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+        entries.append((name, int(written.get["rows"]), run_id, path))
+    manifest = spark.createDataFrame(entries, MANIFEST_SCHEMA)
+    manifest.coalesce(1).write.mode("errorifexists").parquet(f"{base}/_manifest/run={run_id}")
+    return manifest.select("table_name", "row_count")
+
+
+def current_manifest(spark: SparkSession, target: str) -> DataFrame:
+    """Manifest rows of the newest complete publication."""
+    manifests = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{target.rstrip('/')}/_manifest")
+    rows = manifests.collect()  # a few rows per publication
+    if not rows:
+        raise FileNotFoundError(f"nothing published under {target}")
+    latest = max(r["run_id"] for r in rows)
+    current = [tuple(r[f] for f in MANIFEST_SCHEMA.names) for r in rows if r["run_id"] == latest]
+    return spark.createDataFrame(current, MANIFEST_SCHEMA)
+
+
+def read_tables(spark: SparkSession, target: str) -> dict[str, DataFrame]:
+    """Scan the current snapshot of every published table (one manifest read)."""
+    return {r["table_name"]: spark.read.parquet(r["path"])
+            for r in current_manifest(spark, target).collect()}
+
+
+def read_table(spark: SparkSession, target: str, name: str) -> DataFrame:
+    """Scan the current snapshot of one published table."""
+    tables = read_tables(spark, target)
+    if name not in tables:
+        raise FileNotFoundError(f"table {name!r} is not published under {target}")
+    return tables[name]
