@@ -1,0 +1,114 @@
+"""Turn arriving deliveries into exactly-once change rows.
+
+State per ``performance_id`` (in Spark's state store) is the delivery that
+currently counts. For every delivery that is later than it, in ``loaded_at``
+order, the operator emits a retraction of the counted contribution and an
+addition of the new one, both stamped with the new delivery's ``loaded_at``.
+Exact repeats (same ``loaded_at``) and deliveries older than the counted
+one change nothing. Summing signed changes therefore gives totals over the
+latest delivery of each record, at any point of the stream.
+
+Values travel as integers (money in cents, times in microseconds, dates in
+days) so that state and sums are exact.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import DecimalType
+
+from spendsight.sources.tables import AD_PERFORMANCE
+
+VALUE_COLUMNS = ["campaign_id", "channel_id", "date_days", "cost_cents", "revenue_cents",
+                 "impressions", "clicks", "enrollments"]
+STATE_SCHEMA = ("loaded_at_us long, campaign_id string, channel_id int, date_days int, "
+                "cost_cents long, revenue_cents long, impressions long, clicks long, "
+                "enrollments long")
+CHANGE_SCHEMA = ("performance_id long, loaded_at_us long, sign int, campaign_id string, "
+                 "channel_id int, date_days int, cost_cents long, revenue_cents long, "
+                 "impressions long, clicks long, enrollments long")
+CHANGE_COLUMNS = [c.split()[0] for c in CHANGE_SCHEMA.split(", ")]
+
+
+def _cents(c: str):
+    return (F.col(c) * 100).cast("long")
+
+
+def encode_records(records: DataFrame) -> DataFrame:
+    """Project raw records onto the exact integer encoding used in state."""
+    return records.select(
+        "performance_id", F.unix_micros("loaded_at").alias("loaded_at_us"), "campaign_id",
+        "channel_id", F.unix_date("date").alias("date_days"),
+        _cents("cost").alias("cost_cents"), _cents("revenue").alias("revenue_cents"),
+        F.col("impressions").cast("long").alias("impressions"),
+        F.col("clicks").cast("long").alias("clicks"),
+        F.col("enrollments").cast("long").alias("enrollments"))
+
+
+def delivery_function():
+    """The per-``performance_id`` state function.
+
+    Built as a closure so Spark ships it to Python workers by value; the
+    workers need pandas but not this package.
+    """
+    value_columns, change_columns = list(VALUE_COLUMNS), list(CHANGE_COLUMNS)
+
+    def as_value(v):
+        if v is None or (not isinstance(v, str) and pd.isna(v)):
+            return None
+        return v if isinstance(v, str) else int(v)
+
+    def apply_deliveries(key, batches, state):
+        """Change rows for the deliveries later than the counted one."""
+        pdf = pd.concat(list(batches), ignore_index=True)
+        pdf = pdf.drop_duplicates("loaded_at_us").sort_values("loaded_at_us")
+        current = tuple(state.get) if state.exists else None
+        out = []
+        for row in pdf.itertuples(index=False):
+            at = int(row.loaded_at_us)
+            if current is not None and at <= current[0]:
+                continue
+            values = tuple(as_value(getattr(row, c)) for c in value_columns)
+            if current is not None:
+                out.append((int(key[0]), at, -1, *current[1:]))
+            out.append((int(key[0]), at, 1, *values))
+            current = (at, *values)
+        if current is not None:
+            state.update(current)
+        if out:
+            yield pd.DataFrame(out, columns=change_columns)
+
+    return apply_deliveries
+
+
+def record_changes(records: DataFrame) -> DataFrame:
+    """Streaming change rows from a streaming DataFrame of raw records."""
+    return (encode_records(records)
+            .groupBy("performance_id")
+            .applyInPandasWithState(delivery_function(), CHANGE_SCHEMA, STATE_SCHEMA, "append",
+                                    GroupStateTimeout.NoTimeout))
+
+
+def read_arrivals(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+    """Stream raw records from Parquet files in a landing folder (or glob)."""
+    return (spark.readStream.schema(AD_PERFORMANCE)
+            .option("maxFilesPerTrigger", files_per_batch).parquet(landing))
+
+
+def run_change_log(spark: SparkSession, landing: str, change_log: str, checkpoint: str,
+                   files_per_batch: int = 1) -> StreamingQuery:
+    """Process everything that has arrived into the change log, then stop."""
+    changes = record_changes(read_arrivals(spark, landing, files_per_batch))
+    query = (changes.writeStream.format("parquet").outputMode("append")
+             .option("checkpointLocation", checkpoint).option("path", change_log)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    return query
+
+
+def decode_money(cents: str, name: str):
+    return (F.col(cents).cast(DecimalType(38, 0)) / F.lit(100)).cast(DecimalType(22, 2)).alias(name)

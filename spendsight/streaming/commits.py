@@ -1,0 +1,56 @@
+"""Idempotent per-batch output for ``foreachBatch`` sinks.
+
+Each micro-batch writes into ``<root>/batch_id=<id>/attempt=<uuid>``; Spark
+marks a finished write with ``_SUCCESS``. A batch replayed after a restart
+finds its committed attempt and writes nothing; an interrupted attempt has no
+marker and is ignored by readers. Nothing is ever deleted.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
+
+
+def committed_attempts(spark: SparkSession, root: str) -> dict[int, str]:
+    """One committed attempt folder per batch id."""
+    fs, jvm = _fs(spark, root)
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/batch_id=*/attempt=*/_SUCCESS")
+    found = fs.globStatus(pattern) or []
+    attempts: dict[int, str] = {}
+    for status in found:
+        attempt = status.getPath().getParent()
+        batch = int(attempt.getParent().getName().split("=", 1)[1])
+        path = attempt.toString()
+        if batch not in attempts or path < attempts[batch]:
+            attempts[batch] = path
+    return attempts
+
+
+def batch_writer(root: str):
+    """A ``foreachBatch`` function writing each batch once, with its batch id."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if batch_id in committed_attempts(spark, root):
+            return
+        target = f"{root.rstrip('/')}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.parquet(target)
+
+    return write
+
+
+def read_committed(spark: SparkSession, root: str, schema) -> DataFrame:
+    """All committed batches (empty with ``schema`` plus batch_id when none)."""
+    paths = sorted(committed_attempts(spark, root).values())
+    if not paths:
+        return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("long"))
+    return spark.read.parquet(*paths)

@@ -1,0 +1,43 @@
+"""Keep the star fact current from arriving records.
+
+Each micro-batch appends the distinct deliveries it brings (exact repeats
+collapse) to a log of fact versions, exactly once per batch id. The
+current fact is the log resolved per ``performance_id`` to the latest
+``loaded_at``, with audience and region ids numbered over every label seen so
+far and the row ratios recomputed, which is what a full rebuild from all
+records would give. Appending per batch costs the batch's size; resolving is
+one shuffle by ``performance_id`` when the fact is read or published.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from spendsight.plans import star
+from spendsight.sources.tables import AD_PERFORMANCE
+from spendsight.streaming.changes import read_arrivals
+from spendsight.streaming.commits import batch_writer, read_committed
+
+
+def run_fact_refresh(spark: SparkSession, landing: str, versions: str, checkpoint: str,
+                     files_per_batch: int = 1) -> StreamingQuery:
+    """Append every arrived batch's deliveries to the version log, then stop."""
+    arrivals = read_arrivals(spark, landing, files_per_batch)
+    query = (arrivals.dropDuplicates(["performance_id", "loaded_at"]).writeStream
+             .foreachBatch(batch_writer(versions))
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+    return query
+
+
+def delivered_records(spark: SparkSession, versions: str) -> DataFrame:
+    return read_committed(spark, versions, AD_PERFORMANCE).select(*AD_PERFORMANCE.names)
+
+
+def current_fact(spark: SparkSession, versions: str) -> DataFrame:
+    """The star fact over everything delivered so far."""
+    records = delivered_records(spark, versions)
+    audience = star.audience_dimension(records)
+    region = star.region_dimension(records)
+    return star.star_fact(star.fact_records(records), audience, region)
