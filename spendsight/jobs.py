@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spendsight.operators import profiles
-from spendsight.plans import quality, reports, star, wide, workbook
+from spendsight.plans import batch, forecast, quality, reports, star, wide, workbook
 from spendsight.session import scratch_path
 from spendsight.sources import conform, star_store
 from spendsight.sources.tables import Inputs, WorkbookInputs
@@ -24,6 +24,10 @@ def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, Dat
             raw.channel_rates)
 
 
+def _wide(spark: SparkSession, folder: str) -> wide.WideSource:
+    return wide.WideSource(*_inputs(spark, folder))
+
+
 # --- star modelling ----------------------------------------------------------
 
 def build_campaign_star(spark: SparkSession, folder: str) -> DataFrame:
@@ -198,91 +202,91 @@ def campaign_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 # --- reports over the wide table ---------------------------------------------
 
 def overall_performance(spark: SparkSession, folder: str) -> DataFrame:
-    return wide.overall_performance(*_inputs(spark, folder))
+    return wide.overall_performance(_wide(spark, folder))
 
 
 def campaign_performance(spark: SparkSession, folder: str) -> DataFrame:
-    return wide.campaign_performance(*_inputs(spark, folder))
+    return wide.campaign_performance(_wide(spark, folder))
 
 
 def channel_performance(spark: SparkSession, folder: str) -> DataFrame:
-    return wide.channel_performance(*_inputs(spark, folder))
+    return wide.channel_performance(_wide(spark, folder))
 
 
 def region_performance(spark: SparkSession, folder: str) -> DataFrame:
-    return wide.region_performance(*_inputs(spark, folder))
+    return wide.region_performance(_wide(spark, folder))
 
 
 def channel_ctr(spark: SparkSession, folder: str) -> DataFrame:
-    return wide.channel_ctr(*_inputs(spark, folder))
+    return wide.channel_ctr(_wide(spark, folder))
 
 
 def campaign_roas(spark: SparkSession, folder: str) -> DataFrame:
-    return wide.campaign_roas(*_inputs(spark, folder))
+    return wide.campaign_roas(_wide(spark, folder))
 
 
 def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return wide.monthly_revenue(*_inputs(spark, folder))
+    return wide.monthly_revenue(_wide(spark, folder))
 
 
 def audience_performance(spark: SparkSession, folder: str) -> DataFrame:
-    return wide.audience_performance(*_inputs(spark, folder))
+    return wide.audience_performance(_wide(spark, folder))
 
 
 def region_cost_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return wide.region_cost_revenue(*_inputs(spark, folder))
+    return wide.region_cost_revenue(_wide(spark, folder))
 
 
 def channel_cost_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return wide.channel_cost_revenue(*_inputs(spark, folder))
+    return wide.channel_cost_revenue(_wide(spark, folder))
 
 
 def channel_funnel(spark: SparkSession, folder: str) -> DataFrame:
-    return wide.channel_funnel(*_inputs(spark, folder))
+    return wide.channel_funnel(_wide(spark, folder))
 
 
 def funnel_by_stage(spark: SparkSession, folder: str) -> DataFrame:
-    return wide.funnel_by_stage(*_inputs(spark, folder))
+    return wide.funnel_by_stage(_wide(spark, folder))
 
 
 def campaign_funnel(spark: SparkSession, folder: str) -> DataFrame:
-    return wide.campaign_funnel(*_inputs(spark, folder))
+    return wide.campaign_funnel(_wide(spark, folder))
 
 
 def channel_spend_share(spark: SparkSession, folder: str) -> DataFrame:
-    return wide.channel_spend_share(*_inputs(spark, folder))
+    return wide.channel_spend_share(_wide(spark, folder))
 
 
 def channel_ratios(spark: SparkSession, folder: str) -> DataFrame:
-    return wide.channel_ratios(*_inputs(spark, folder))
+    return wide.channel_ratios(_wide(spark, folder))
 
 
 def audience_engagement(spark: SparkSession, folder: str) -> DataFrame:
-    return wide.audience_engagement(*_inputs(spark, folder))
+    return wide.audience_engagement(_wide(spark, folder))
 
 
 def creative_performance(spark: SparkSession, folder: str) -> DataFrame:
-    return wide.creative_performance(*_inputs(spark, folder))
+    return wide.creative_performance(_wide(spark, folder))
 
 
 def monthly_performance(spark: SparkSession, folder: str) -> DataFrame:
-    return wide.monthly_performance(*_inputs(spark, folder))
+    return wide.monthly_performance(_wide(spark, folder))
 
 
 def channel_revenue_share(spark: SparkSession, folder: str) -> DataFrame:
-    return wide.channel_revenue_share(*_inputs(spark, folder))
+    return wide.channel_revenue_share(_wide(spark, folder))
 
 
 def region_channel_performance(spark: SparkSession, folder: str) -> DataFrame:
-    return wide.region_channel_performance(*_inputs(spark, folder))
+    return wide.region_channel_performance(_wide(spark, folder))
 
 
 def monthly_channel_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return wide.monthly_channel_trend(*_inputs(spark, folder))
+    return wide.monthly_channel_trend(_wide(spark, folder))
 
 
 def region_performance_collated(spark: SparkSession, folder: str) -> DataFrame:
-    return wide.region_performance_collated(*_inputs(spark, folder))
+    return wide.region_performance_collated(_wide(spark, folder))
 
 
 # --- audits and profiles -----------------------------------------------------
@@ -383,3 +387,15 @@ def workbook_channel_performance(spark: SparkSession, folder: str) -> DataFrame:
 
 def workbook_report_columns(spark: SparkSession, folder: str) -> DataFrame:
     return workbook.workbook_report_columns(WorkbookInputs.read(spark, folder).performance)
+
+
+# --- forecasting and batches -------------------------------------------------
+
+def monthly_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per channel for October to December 2025 from months up to September."""
+    return forecast.forecast_revenue(_wide(spark, folder))
+
+
+def marketing_report_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """All wide-table reports from one pass over the fact, each stored in its own folder."""
+    return batch.write_report_batch(_wide(spark, folder), scratch_path(spark, "reports"))

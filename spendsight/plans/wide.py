@@ -2,7 +2,7 @@
 
 Wide rows are fact rows that match all four dimensions: a known campaign
 (exact id), a known channel, and a non-null audience and region label. The
-row-level view is ``wide_view``; the grouped reports go through ``rollup``,
+row-level view is ``wide_view``; the grouped reports read a ``WideSource``,
 which gives the same numbers without materializing the wide rows:
 
 1. filter the fact on what a row alone decides (non-null labels and keys);
@@ -14,7 +14,8 @@ which gives the same numbers without materializing the wide rows:
 4. regroup by the report's keys.
 
 Means of row ratios (a mean of ratios, not a ratio of sums) are carried as a
-sum and a count and divided at the end.
+sum and a count and divided at the end. A batch of reports can share one
+reduction through ``WideSource.cube()``.
 """
 
 from __future__ import annotations
@@ -67,89 +68,153 @@ def wide_view(fact: DataFrame, campaigns: DataFrame, channels: DataFrame) -> Dat
         double_ratio(F.col("revenue"), F.col("cost")).alias("roas"))
 
 
-def rollup(fact: DataFrame, campaigns: DataFrame, channels: DataFrame, by: list[str],
-           sums: list[str] = (), means: dict[str, Column] | None = None) -> DataFrame:
-    """Group wide rows by ``by`` with summed measures and means of row values.
+# Row-level ratios whose plain means reports use, by name.
+ROW_RATIOS = {
+    "ctr": lambda: decimal_ratio(F.col("clicks"), F.col("impressions"), 4, precision=10,
+                                 num_integral=True, den_integral=True),
+    "cpc": lambda: decimal_ratio(F.col("cost"), F.col("clicks"), 6, precision=18,
+                                 den_integral=True),
+    "cpl": lambda: decimal_ratio(F.col("cost"), F.col("leads"), 6, precision=18,
+                                 den_integral=True),
+}
+ALL_SUMS = ["cost", "revenue", *FUNNEL]
+CUBE_KEYS = ["campaign_name", "creative_asset", "channel", "audience_name", "region_name",
+             "year", "month"]
 
-    ``sums`` name fact columns; totals are 0 when there is nothing to add.
-    ``means`` maps output names to row-level expressions; each mean is over the
-    non-null values and NULL when there are none.
-    """
-    means = dict(means or {})
+
+def _reduce(fact: DataFrame, campaigns: DataFrame, channels: DataFrame, by: list[str],
+            sums: list[str], ratios: list[str], not_null: list[str],
+            drop_undated: bool = True) -> DataFrame:
+    """Wide rows totalled per (campaign, channel, row keys), joined to names."""
     row_keys = [k for k in by if k in ROW_KEYS]
     campaign_keys = [k for k in by if k in CAMPAIGN_KEYS]
     unknown = set(by) - set(row_keys) - set(campaign_keys) - set(CHANNEL_KEYS)
     if unknown:
         raise ValueError(f"unknown grouping keys {sorted(unknown)}")
-
     rows = wide_rows(fact)
-    if {"year", "month", "date"} & set(row_keys):
+    if drop_undated and {"year", "month", "date"} & set(row_keys):
         rows = rows.where(F.col("date").isNotNull())
     projected = rows.select(
         "campaign_id", "channel_id", *[ROW_KEYS[k]().alias(k) for k in row_keys],
-        *[F.col(m) for m in sums],
-        *[expr.alias(f"_mean_{name}") for name, expr in means.items()])
-
+        *[F.col(m) for m in sums], *[ROW_RATIOS[r]().alias(f"_ratio_{r}") for r in ratios])
     partial = [F.sum(m).alias(m) for m in sums]
-    for name in means:
-        partial += [F.sum(f"_mean_{name}").alias(f"_sum_{name}"),
-                    F.count(f"_mean_{name}").alias(f"_n_{name}")]
+    for r in ratios:
+        partial += [F.sum(f"_ratio_{r}").alias(f"_sum_{r}"),
+                    F.count(f"_ratio_{r}").alias(f"_n_{r}")]
     reduced = projected.groupBy("campaign_id", "channel_id", *row_keys).agg(*partial)
 
+    campaign_side = campaigns
+    for k in not_null:
+        if k in CAMPAIGN_KEYS:
+            campaign_side = campaign_side.where(F.col(k).isNotNull())
     if campaign_keys:
-        reduced = reduced.join(campaigns.select("campaign_id", *campaign_keys), "campaign_id")
+        reduced = reduced.join(campaign_side.select("campaign_id", *campaign_keys), "campaign_id")
     else:
-        reduced = reduced.join(campaigns.select("campaign_id"), "campaign_id", "left_semi")
+        reduced = reduced.join(campaign_side.select("campaign_id"), "campaign_id", "left_semi")
     if "channel" in by:
         reduced = reduced.join(channels.select("channel_id", "channel"), "channel_id")
     else:
         reduced = reduced.join(channels.select("channel_id"), "channel_id", "left_semi")
+    return reduced.drop("campaign_id", "channel_id")
+
 
+def _regroup(reduced: DataFrame, by: list[str], sums: list[str],
+             means: dict[str, str]) -> DataFrame:
     final = [F.coalesce(F.sum(m), F.lit(0)).cast(MEASURE_TYPES.get(m, "double")).alias(m)
              for m in sums]
-    final += [mean_from_parts(F.sum(f"_sum_{n}"), F.sum(f"_n_{n}")).alias(n) for n in means]
+    final += [mean_from_parts(F.sum(f"_sum_{r}"), F.sum(f"_n_{r}")).alias(name)
+              for name, r in means.items()]
     return reduced.groupBy(*by).agg(*final)
 
 
-def _ctr_expr() -> Column:
-    return decimal_ratio(F.col("clicks"), F.col("impressions"), 4, precision=10,
-                         num_integral=True, den_integral=True)
+class WideSource:
+    """Where wide-table reports get their rows.
 
+    ``WideSource(fact, campaigns, channels)`` answers each report straight from
+    the fact: it filters the rows a record decides alone, totals them per
+    ``(campaign_id, channel_id, report keys)`` (partial aggregation map-side, so
+    a hot campaign is reduced inside each task), joins the reduced rows to the
+    campaign and channel tables (or semi-joins when no attribute is needed) and
+    regroups by the report's keys.
 
-def overall_performance(fact, campaigns, channels) -> DataFrame:
+    ``cube()`` does the reduction once at the finest grain every report needs
+    and checkpoints it, so a batch of reports scans and shuffles the fact once.
+    """
+
+    def __init__(self, fact: DataFrame, campaigns: DataFrame, channels: DataFrame,
+                 cube: DataFrame | None = None):
+        self.fact, self.campaigns, self.channels, self._cube = fact, campaigns, channels, cube
+
+    def cube(self) -> "WideSource":
+        from spendsight.session import checkpoint_dir
+
+        checkpoint_dir(self.fact.sparkSession)
+        # Undated rows stay in the cube; reports by month drop them themselves.
+        reduced = _reduce(self.fact, self.campaigns, self.channels, CUBE_KEYS, ALL_SUMS,
+                          list(ROW_RATIOS), [], drop_undated=False)
+        return WideSource(self.fact, self.campaigns, self.channels,
+                          reduced.checkpoint(eager=True))
+
+    def rollup(self, by: list[str], sums: list[str] = (), means: dict[str, str] | None = None,
+               not_null: list[str] = ()) -> DataFrame:
+        """Group wide rows by ``by``: sums (0 when empty) and means of row ratios.
+
+        ``means`` maps output names to ``ROW_RATIOS`` names; each mean is over
+        non-null row values, NULL when there are none. ``not_null`` names keys
+        whose NULL rows drop.
+        """
+        sums, means, not_null = list(sums), dict(means or {}), list(not_null)
+        if self._cube is None:
+            reduced = _reduce(self.fact, self.campaigns, self.channels, by, sums,
+                              sorted(set(means.values())), not_null)
+        else:
+            reduced = self._cube
+            drop_null = set(not_null) | ({"year", "month"} & set(by))
+            for k in drop_null:
+                reduced = reduced.where(F.col(k).isNotNull())
+        return _regroup(reduced, by, sums, means)
+
+
+def rollup(fact: DataFrame, campaigns: DataFrame, channels: DataFrame, by: list[str],
+           sums: list[str] = (), means: dict[str, str] | None = None) -> DataFrame:
+    """Group the wide rows of a fact by ``by``; see ``WideSource.rollup``."""
+    return WideSource(fact, campaigns, channels).rollup(by, sums, means)
+
+
+def overall_performance(src: WideSource) -> DataFrame:
     """Total cost, revenue and return on ad spend over all wide rows."""
-    totals = rollup(fact, campaigns, channels, [], sums=["cost", "revenue"])
+    totals = src.rollup([], sums=["cost", "revenue"])
     return totals.select(
         F.col("cost").alias("total_cost"), F.col("revenue").alias("total_revenue"),
         decimal_ratio(F.col("revenue"), F.col("cost"), 2, mode="half_even").alias("roas"))
 
 
-def campaign_performance(fact, campaigns, channels) -> DataFrame:
-    return (rollup(fact, campaigns, channels, ["campaign_name"],
+def campaign_performance(src: WideSource) -> DataFrame:
+    return (src.rollup(["campaign_name"],
                    sums=["cost", "revenue", "leads", "enrollments"])
             .orderBy(F.col("revenue").desc(), "campaign_name"))
 
 
-def channel_performance(fact, campaigns, channels) -> DataFrame:
-    return (rollup(fact, campaigns, channels, ["channel"],
+def channel_performance(src: WideSource) -> DataFrame:
+    return (src.rollup(["channel"],
                    sums=["cost", "revenue", "clicks", "impressions"])
             .orderBy("channel"))
 
 
-def region_performance(fact, campaigns, channels, by_revenue: bool = False) -> DataFrame:
-    totals = rollup(fact, campaigns, channels, ["region_name"],
+def region_performance(src: WideSource, by_revenue: bool = False) -> DataFrame:
+    totals = src.rollup(["region_name"],
                     sums=["revenue", "cost", "enrollments"])
     order = ["revenue", "region_name"] if by_revenue else ["region_name"]
     return totals.orderBy(*order)
 
 
-def channel_ctr(fact, campaigns, channels) -> DataFrame:
-    return (rollup(fact, campaigns, channels, ["channel"], means={"avg_ctr": _ctr_expr()})
+def channel_ctr(src: WideSource) -> DataFrame:
+    return (src.rollup(["channel"], means={"avg_ctr": "ctr"})
             .orderBy(F.col("avg_ctr").desc_nulls_last(), "channel"))
 
 
-def campaign_roas(fact, campaigns, channels, by_roas: bool = False) -> DataFrame:
-    totals = rollup(fact, campaigns, channels, ["campaign_name"], sums=["cost", "revenue"])
+def campaign_roas(src: WideSource, by_roas: bool = False) -> DataFrame:
+    totals = src.rollup(["campaign_name"], sums=["cost", "revenue"])
     ratio = totals.select("campaign_name",
                           double_ratio(F.col("revenue"), F.col("cost")).alias("roas"))
     if by_roas:
@@ -157,34 +222,34 @@ def campaign_roas(fact, campaigns, channels, by_roas: bool = False) -> DataFrame
     return ratio.orderBy("campaign_name")
 
 
-def monthly_revenue(fact, campaigns, channels) -> DataFrame:
-    return (rollup(fact, campaigns, channels, ["year", "month"], sums=["revenue"])
+def monthly_revenue(src: WideSource) -> DataFrame:
+    return (src.rollup(["year", "month"], sums=["revenue"])
             .orderBy("year", "month"))
 
 
-def audience_performance(fact, campaigns, channels) -> DataFrame:
-    return (rollup(fact, campaigns, channels, ["audience_name"],
+def audience_performance(src: WideSource) -> DataFrame:
+    return (src.rollup(["audience_name"],
                    sums=["revenue", "enrollments", "leads"])
             .orderBy("audience_name"))
 
 
-def region_cost_revenue(fact, campaigns, channels) -> DataFrame:
-    return (rollup(fact, campaigns, channels, ["region_name"], sums=["cost", "revenue"])
+def region_cost_revenue(src: WideSource) -> DataFrame:
+    return (src.rollup(["region_name"], sums=["cost", "revenue"])
             .orderBy("region_name"))
 
 
-def channel_cost_revenue(fact, campaigns, channels) -> DataFrame:
-    return (rollup(fact, campaigns, channels, ["channel"], sums=["cost", "revenue"])
+def channel_cost_revenue(src: WideSource) -> DataFrame:
+    return (src.rollup(["channel"], sums=["cost", "revenue"])
             .orderBy("channel"))
 
 
-def channel_funnel(fact, campaigns, channels) -> DataFrame:
-    return rollup(fact, campaigns, channels, ["channel"], sums=list(FUNNEL)).orderBy("channel")
+def channel_funnel(src: WideSource) -> DataFrame:
+    return src.rollup(["channel"], sums=list(FUNNEL)).orderBy("channel")
 
 
-def funnel_by_stage(fact, campaigns, channels) -> DataFrame:
+def funnel_by_stage(src: WideSource) -> DataFrame:
     """The channel funnel transposed: one row per stage, one column per channel."""
-    funnel = rollup(fact, campaigns, channels, ["channel"], sums=list(FUNNEL))
+    funnel = src.rollup(["channel"], sums=list(FUNNEL))
     stages = F.array(*[F.struct(F.lit(i + 1).alias("stage_order"), F.lit(s).alias("stage"),
                                 F.col(s).alias("volume")) for i, s in enumerate(FUNNEL)])
     long = funnel.select("channel", F.inline(stages))
@@ -192,8 +257,8 @@ def funnel_by_stage(fact, campaigns, channels) -> DataFrame:
                 .orderBy("stage_order"))
 
 
-def campaign_funnel(fact, campaigns, channels) -> DataFrame:
-    return (rollup(fact, campaigns, channels, ["campaign_name"],
+def campaign_funnel(src: WideSource) -> DataFrame:
+    return (src.rollup(["campaign_name"],
                    sums=["leads", "applications", "enrollments"])
             .orderBy("campaign_name"))
 
@@ -205,60 +270,54 @@ def _with_share(totals: DataFrame, measure: str) -> DataFrame:
     return totals.withColumn("share_pct", share_pct(F.col(measure), whole, 1))
 
 
-def channel_spend_share(fact, campaigns, channels) -> DataFrame:
-    totals = rollup(fact, campaigns, channels, ["channel"], sums=["cost"])
+def channel_spend_share(src: WideSource) -> DataFrame:
+    totals = src.rollup(["channel"], sums=["cost"])
     return _with_share(totals, "cost").orderBy("channel")
 
 
-def channel_revenue_share(fact, campaigns, channels) -> DataFrame:
-    totals = rollup(fact, campaigns, channels, ["channel"], sums=["revenue"])
+def channel_revenue_share(src: WideSource) -> DataFrame:
+    totals = src.rollup(["channel"], sums=["revenue"])
     return _with_share(totals, "revenue").orderBy("channel")
 
 
-def channel_ratios(fact, campaigns, channels) -> DataFrame:
-    means = {
-        "avg_ctr": _ctr_expr(),
-        "avg_cpc": decimal_ratio(F.col("cost"), F.col("clicks"), 6, precision=18,
-                                 den_integral=True),
-        "avg_cpl": decimal_ratio(F.col("cost"), F.col("leads"), 6, precision=18,
-                                 den_integral=True),
-    }
-    return rollup(fact, campaigns, channels, ["channel"], means=means).orderBy("channel")
+def channel_ratios(src: WideSource) -> DataFrame:
+    means = {"avg_ctr": "ctr", "avg_cpc": "cpc", "avg_cpl": "cpl"}
+    return src.rollup(["channel"], means=means).orderBy("channel")
 
 
-def audience_engagement(fact, campaigns, channels) -> DataFrame:
-    return (rollup(fact, campaigns, channels, ["audience_name"],
+def audience_engagement(src: WideSource) -> DataFrame:
+    return (src.rollup(["audience_name"],
                    sums=["clicks", "leads", "enrollments"])
             .orderBy("audience_name"))
 
 
-def creative_performance(fact, campaigns, channels) -> DataFrame:
-    totals = rollup(fact, campaigns.where(F.col("creative_asset").isNotNull()), channels,
-                    ["creative_asset"], sums=["clicks", "leads", "revenue"])
+def creative_performance(src: WideSource) -> DataFrame:
+    totals = src.rollup(["creative_asset"], sums=["clicks", "leads", "revenue"],
+                        not_null=["creative_asset"])
     return totals.orderBy("creative_asset")
 
 
-def monthly_performance(fact, campaigns, channels) -> DataFrame:
-    return (rollup(fact, campaigns, channels, ["year", "month"], sums=["revenue", "cost"])
+def monthly_performance(src: WideSource) -> DataFrame:
+    return (src.rollup(["year", "month"], sums=["revenue", "cost"])
             .orderBy("year", "month"))
 
 
-def region_channel_performance(fact, campaigns, channels) -> DataFrame:
-    totals = rollup(fact, campaigns, channels, ["region_name", "channel"],
+def region_channel_performance(src: WideSource) -> DataFrame:
+    totals = src.rollup(["region_name", "channel"],
                     sums=["cost", "revenue", "enrollments"])
     return (totals.withColumn("roas", decimal_ratio(F.col("revenue"), F.col("cost"), 2,
                                                     mode="half_even"))
                   .orderBy("region_name", "channel"))
 
 
-def monthly_channel_trend(fact, campaigns, channels) -> DataFrame:
+def monthly_channel_trend(src: WideSource) -> DataFrame:
     """Monthly revenue and cost per channel with the change from the prior month.
 
     The prior month is found by an equi-join on the previous calendar month
     (not ``lag``), so a gap month gives NULL rather than comparing with an
     older month.
     """
-    totals = rollup(fact, campaigns, channels, ["channel", "year", "month"],
+    totals = src.rollup(["channel", "year", "month"],
                     sums=["revenue", "cost"])
     month_index = F.col("year") * 12 + F.col("month") - 1
     current = totals.withColumn("_m", month_index)
@@ -272,13 +331,13 @@ def monthly_channel_trend(fact, campaigns, channels) -> DataFrame:
                    .orderBy("channel", "year", "month"))
 
 
-def region_performance_collated(fact, campaigns, channels) -> DataFrame:
+def region_performance_collated(src: WideSource) -> DataFrame:
     """Region totals with labels equal ignoring case and accents merged.
 
     Labels are totalled exactly first (few rows per label), then merged under
     a case- and accent-insensitive key; the group shows its smallest label.
     """
-    exact = rollup(fact, campaigns, channels, ["region_name"],
+    exact = src.rollup(["region_name"],
                    sums=["revenue", "cost", "enrollments"])
     keyed = exact.withColumn("_key", collation_key(F.col("region_name")))
     return (keyed.groupBy("_key").agg(
