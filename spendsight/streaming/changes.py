@@ -25,14 +25,20 @@ from spendsight.sources.tables import AD_PERFORMANCE
 
 VALUE_COLUMNS = ["campaign_id", "channel_id", "date_days", "cost_cents", "revenue_cents",
                  "impressions", "clicks", "enrollments"]
-STATE_SCHEMA = ("loaded_at_us long, campaign_id string, channel_id int, date_days int, "
-                "cost_cents long, revenue_cents long, impressions long, clicks long, "
-                "enrollments long")
+VALUE_SCHEMA = ("campaign_id string, channel_id int, date_days int, cost_cents long, "
+                "revenue_cents long, impressions long, clicks long, enrollments long")
 CHANGE_SCHEMA = ("performance_id long, loaded_at_us long, sign int, campaign_id string, "
                  "channel_id int, date_days int, cost_cents long, revenue_cents long, "
                  "impressions long, clicks long, enrollments long")
 CHANGE_COLUMNS = [c.split()[0] for c in CHANGE_SCHEMA.split(", ")]
 
+# The state function sees a delivery as its time plus one opaque payload: the
+# values are packed into JSON on the JVM before the operator and unpacked
+# after it. Python then converts two columns per key instead of nine and
+# keeps a two-field state, which is most of the operator's per-key cost.
+PACKED_SCHEMA = "performance_id long, loaded_at_us long, sign int, payload string"
+STATE_SCHEMA = "loaded_at_us long, payload string"
+
 
 def _cents(c: str):
     return (F.col(c) * 100).cast("long")
@@ -49,48 +55,72 @@ def encode_records(records: DataFrame) -> DataFrame:
         F.col("enrollments").cast("long").alias("enrollments"))
 
 
+def pack_values(encoded: DataFrame) -> DataFrame:
+    """Key, delivery time and the delivery's values as one JSON payload."""
+    return encoded.select("performance_id", "loaded_at_us",
+                          F.to_json(F.struct(*VALUE_COLUMNS)).alias("payload"))
+
+
+def unpack_values(packed: DataFrame) -> DataFrame:
+    """Packed change rows back to the change-log columns (NULL fields stay NULL)."""
+    values = F.from_json("payload", VALUE_SCHEMA)
+    return packed.select("performance_id", "loaded_at_us", "sign",
+                         *[values[c].alias(c) for c in VALUE_COLUMNS])
+
+
 def delivery_function():
     """The per-``performance_id`` state function.
 
     Built as a closure so Spark ships it to Python workers by value; the
-    workers need pandas but not this package.
+    workers need pandas but not this package. Most keys bring one delivery
+    per batch, so that case skips sorting and de-duplication.
     """
-    value_columns, change_columns = list(VALUE_COLUMNS), list(CHANGE_COLUMNS)
-
-    def as_value(v):
-        if v is None or (not isinstance(v, str) and pd.isna(v)):
-            return None
-        return v if isinstance(v, str) else int(v)
+    packed_columns = [c.split()[0] for c in PACKED_SCHEMA.split(", ")]
 
     def apply_deliveries(key, batches, state):
         """Change rows for the deliveries later than the counted one."""
-        pdf = pd.concat(list(batches), ignore_index=True)
-        pdf = pdf.drop_duplicates("loaded_at_us").sort_values("loaded_at_us")
+        frames = list(batches)
+        pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        times = pdf["loaded_at_us"].tolist()
+        payloads = pdf["payload"].tolist()
+        if len(times) == 1:
+            deliveries = [(times[0], payloads[0])]
+        else:
+            # Copies share a time and are identical, so the first of each time stands.
+            first = {}
+            for at, payload in zip(times, payloads):
+                first.setdefault(at, payload)
+            deliveries = sorted(first.items())
         current = tuple(state.get) if state.exists else None
-        out = []
-        for row in pdf.itertuples(index=False):
-            at = int(row.loaded_at_us)
+        out_at, out_sign, out_payload = [], [], []
+        for at, payload in deliveries:
+            at = int(at)
             if current is not None and at <= current[0]:
                 continue
-            values = tuple(as_value(getattr(row, c)) for c in value_columns)
             if current is not None:
-                out.append((int(key[0]), at, -1, *current[1:]))
-            out.append((int(key[0]), at, 1, *values))
-            current = (at, *values)
-        if current is not None:
+                out_at.append(at)
+                out_sign.append(-1)
+                out_payload.append(current[1])
+            out_at.append(at)
+            out_sign.append(1)
+            out_payload.append(payload)
+            current = (at, payload)
+        if out_at:
             state.update(current)
-        if out:
-            yield pd.DataFrame(out, columns=change_columns)
+            yield pd.DataFrame({packed_columns[0]: [int(key[0])] * len(out_at),
+                                packed_columns[1]: out_at, packed_columns[2]: out_sign,
+                                packed_columns[3]: out_payload})
 
     return apply_deliveries
 
 
 def record_changes(records: DataFrame) -> DataFrame:
     """Streaming change rows from a streaming DataFrame of raw records."""
-    return (encode_records(records)
-            .groupBy("performance_id")
-            .applyInPandasWithState(delivery_function(), CHANGE_SCHEMA, STATE_SCHEMA, "append",
-                                    GroupStateTimeout.NoTimeout))
+    packed = (pack_values(encode_records(records))
+              .groupBy("performance_id")
+              .applyInPandasWithState(delivery_function(), PACKED_SCHEMA, STATE_SCHEMA,
+                                      "append", GroupStateTimeout.NoTimeout))
+    return unpack_values(packed)
 
 
 def read_arrivals(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
