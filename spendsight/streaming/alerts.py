@@ -41,13 +41,20 @@ def _alert_function(min_pct: float):
 
     def scan(key, batches, state):
         spent, alerted = (state.get if state.exists else (0, False))
-        pdf = pd.concat(list(batches), ignore_index=True)
-        if alerted:
+        # A hot campaign can bring a large share of a batch, so each arriving
+        # chunk is reduced to spend per delivery instant before merging; only
+        # the instants are kept, never the campaign's rows.
+        steps, budget = None, None
+        for chunk in batches:
+            if alerted or chunk.empty:
+                continue
+            budget = int(chunk["budget_cents"].iloc[0])
+            part = chunk.groupby("loaded_at_us", sort=False)["delta_cents"].sum()
+            steps = part if steps is None else pd.concat([steps, part]).groupby(level=0).sum()
+        if alerted or steps is None:
             return
-        budget = int(pdf["budget_cents"].iloc[0])
-        steps = pdf.groupby("loaded_at_us", sort=True)["delta_cents"].sum()
         alert = None
-        for at, delta in steps.items():
+        for at, delta in steps.sort_index().items():
             spent += int(delta)
             if alert is None and Fraction(spent * 100) > share * budget:
                 alert = (key[0], int(at), spent, budget)

@@ -1,0 +1,73 @@
+"""The per-key state functions of the streaming jobs, called directly.
+
+Spark hands a key's rows to these functions in chunks, and a busy key spans
+several chunks; the small datasets never produce that, so these tests split
+the rows themselves and compare with a brute-force answer.
+"""
+
+from fractions import Fraction
+
+import pandas as pd
+
+from spendsight.streaming.alerts import _alert_function
+from spendsight.streaming.changes import delivery_function
+
+
+class FakeState:
+    """Stands in for Spark's GroupState: exists, get, update."""
+
+    def __init__(self, value=None):
+        self.value = value
+
+    @property
+    def exists(self):
+        return self.value is not None
+
+    @property
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = tuple(value)
+
+
+def _chunks(pdf, size):
+    return [pdf.iloc[i:i + size].reset_index(drop=True) for i in range(0, len(pdf), size)]
+
+
+def test_alert_over_many_chunks_matches_brute_force():
+    steps = pd.DataFrame({
+        "campaign_id": ["c1"] * 9,
+        "loaded_at_us": [50, 10, 30, 10, 20, 40, 30, 60, 20],
+        "budget_cents": [1000] * 9,
+        "delta_cents": [100, 200, 150, -50, 300, 100, 50, 400, 0],
+    })
+    state = FakeState()
+    out = list(_alert_function(90)(("c1",), iter(_chunks(steps, 2)), state))
+    # Brute force: apply instants in time order until spend first passes 90%.
+    spent, alert_at = 0, None
+    for at, delta in steps.groupby("loaded_at_us")["delta_cents"].sum().sort_index().items():
+        spent += int(delta)
+        if alert_at is None and Fraction(spent * 100) > 90 * 1000:
+            alert_at = at
+    assert len(out) == 1 and out[0]["alert_at_us"].tolist() == [alert_at]
+    assert state.get == (int(steps["delta_cents"].sum()), True)
+    # An alerted campaign never alerts again.
+    assert list(_alert_function(90)(("c1",), iter(_chunks(steps, 3)), state)) == []
+
+
+def test_deliveries_over_chunks_retract_and_replace():
+    fn = delivery_function()
+    state = FakeState((20, '{"clicks":1}'))
+    rows = pd.DataFrame({"performance_id": [7] * 5,
+                         "loaded_at_us": [30, 10, 30, 25, 20],
+                         "payload": ['{"clicks":3}', '{"clicks":0}', '{"clicks":3}',
+                                     '{"clicks":2}', '{"clicks":9}']})
+    out = pd.concat(list(fn((7,), iter(_chunks(rows, 2)), state)), ignore_index=True)
+    # Older and equal deliveries change nothing; 25 then 30 replace the counted 20.
+    assert out[["loaded_at_us", "sign", "payload"]].values.tolist() == [
+        [25, -1, '{"clicks":1}'], [25, 1, '{"clicks":2}'],
+        [30, -1, '{"clicks":2}'], [30, 1, '{"clicks":3}']]
+    assert state.get == (30, '{"clicks":3}')
+    # Offering the same deliveries again changes nothing.
+    assert list(fn((7,), iter(_chunks(rows, 2)), state)) == []
