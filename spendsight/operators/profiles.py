@@ -7,8 +7,6 @@ of a single aggregate row without collecting anything to the driver.
 
 from __future__ import annotations
 
-import itertools
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
@@ -96,27 +94,35 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pairwise sample Pearson correlations, each over rows where both are present.
 
     NULL when a pair has fewer than two such rows or either side has zero
-    variance over them. One global aggregation computes every pair.
+    variance over them; the diagonal is 1 where the column itself qualifies.
+
+    Each row emits one cell per column pair (the upper triangle with the
+    diagonal), and one grouped aggregation computes the moments of every
+    pair. The aggregation is partial map-side, so each task ships one row per
+    pair, and the plan stays small however many columns are correlated. The
+    matrix is then assembled by a pivot over those few rows.
     """
-    x = {c: F.col(c).cast("double") for c in columns}
-    aggs = []
-    for i, a in enumerate(columns):
-        both = x[a].isNotNull()
-        aggs.append(F.when(F.count(x[a]) >= 2, F.when(F.var_samp(x[a]) > 0, F.lit(1.0)))
-                    .alias(f"_r{i}_{i}"))
-    for (i, a), (j, b) in itertools.combinations(enumerate(columns), 2):
-        both = x[a].isNotNull() & x[b].isNotNull()
-        sa = F.stddev_samp(F.when(both, x[a]))
-        sb = F.stddev_samp(F.when(both, x[b]))
-        aggs.append(F.try_divide(F.covar_samp(x[a], x[b]), sa * sb).alias(f"_r{i}_{j}"))
-
-    def cell(i: int, j: int) -> Column:
-        return F.col(f"_r{min(i, j)}_{max(i, j)}")
-
-    rows = F.array(*[F.struct(F.lit(a).alias("column"),
-                              *[cell(i, j).alias(b) for j, b in enumerate(columns)])
-                     for i, a in enumerate(columns)])
-    return df.agg(*aggs).select(F.inline(rows))
+    n = len(columns)
+    x = [F.col(c).cast("double") for c in columns]
+    cells = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"),
+                               x[i].alias("a"), x[j].alias("b"))
+                      for i in range(n) for j in range(i, n)])
+    both = df.select(F.inline(cells)).where(F.col("a").isNotNull() & F.col("b").isNotNull())
+    stats = both.groupBy("i", "j").agg(
+        F.count(F.lit(1)).alias("_n"), F.covar_samp("a", "b").alias("_cov"),
+        F.stddev_samp("a").alias("_sa"), F.stddev_samp("b").alias("_sb"))
+    diagonal = F.when((F.col("_n") >= 2) & (F.col("_sa") > 0), F.lit(1.0))
+    r = (F.when(F.col("i") == F.col("j"), diagonal)
+          .otherwise(F.try_divide(F.col("_cov"), F.col("_sa") * F.col("_sb"))))
+    mirrored = stats.select(F.inline(F.array(
+        F.struct(F.col("i"), F.col("j"), r.alias("r")),
+        F.struct(F.col("j").alias("i"), F.col("i").alias("j"), r.alias("r")))))
+    grid = mirrored.groupBy("i").pivot("j", list(range(n))).agg(F.first("r"))
+    # One row per correlated column: a fixed, small list, safe to broadcast.
+    names = df.sparkSession.createDataFrame([(i, c) for i, c in enumerate(columns)],
+                                            "i int, column string")
+    return (F.broadcast(names).join(grid, "i", "left").orderBy("i")
+            .select("column", *[F.col(f"`{j}`").alias(c) for j, c in enumerate(columns)]))
 
 
 def preview(df: DataFrame, order: list[str], n: int = 5) -> DataFrame:

@@ -128,3 +128,39 @@ def test_latest_delivery_wins_and_repeats_collapse(spark):
     fact = star.fact_records(fixtures.ad_performance(spark, extra=[corrected, repeat]))
     assert fact.count() == 6
     assert fact.where("performance_id = 1").first()["cost"] == D("5000.00")
+
+
+def _pearson(pairs):
+    """Brute-force sample correlation over (a, b) pairs with both present."""
+    pairs = [(a, b) for a, b in pairs if a is not None and b is not None]
+    n = len(pairs)
+    if n < 2:
+        return None
+    ma = sum(a for a, _ in pairs) / n
+    mb = sum(b for _, b in pairs) / n
+    cov = sum((a - ma) * (b - mb) for a, b in pairs)
+    va = sum((a - ma) ** 2 for a, _ in pairs)
+    vb = sum((b - mb) ** 2 for _, b in pairs)
+    return None if va == 0 or vb == 0 else cov / (va * vb) ** 0.5
+
+
+def test_correlation_matrix_matches_brute_force(spark):
+    from spendsight.operators import profiles
+
+    data = [(1.0, 2.0, 5.0, None), (2.0, 4.5, 5.0, 1.0), (3.0, 5.0, 5.0, None),
+            (4.0, None, 5.0, None), (None, 1.0, None, None)]
+    cols = ["a", "b", "flat", "lonely"]
+    df = spark.createDataFrame(data, "a double, b double, flat double, lonely double")
+    got = rows(profiles.correlation_matrix(df, cols))
+    assert [r[0] for r in got] == cols
+    for i, row in enumerate(got):
+        for j, value in enumerate(row[1:]):
+            if i == j:
+                column = [r[i] for r in data if r[i] is not None]
+                spread = len(column) >= 2 and max(column) > min(column)
+                assert value == (1.0 if spread else None)
+            else:
+                want = _pearson([(r[i], r[j]) for r in data])
+                assert value == pytest.approx(want) if want is not None else value is None
+    empty = profiles.correlation_matrix(df.limit(0), cols)
+    assert rows(empty) == [(c, None, None, None, None) for c in cols]
