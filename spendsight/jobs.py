@@ -189,6 +189,11 @@ def lead_conversion(spark: SparkSession, folder: str) -> DataFrame:
     return reports.lead_conversion(fact)
 
 
+def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
+    fact, _, channels = _inputs(spark, folder)
+    return reports.late_arrival_profile(fact, channels)
+
+
 def top_segments(spark: SparkSession, folder: str) -> DataFrame:
     fact, _, _ = _inputs(spark, folder)
     return reports.top_segments(fact)
@@ -253,6 +258,10 @@ def campaign_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return wide.campaign_funnel(_wide(spark, folder))
 
 
+def campaign_funnel_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return wide.campaign_funnel_rates(_wide(spark, folder))
+
+
 def channel_spend_share(spark: SparkSession, folder: str) -> DataFrame:
     return wide.channel_spend_share(_wide(spark, folder))
 

@@ -233,6 +233,21 @@ TOP_SEGMENTS_SQL = _with(_FACT) + (
     "WHERE roi_multiple > 1.5 AND total_cost > 10000 "
     "ORDER BY roi_multiple DESC, audience_name, region_name LIMIT 10")
 
+_LATE = "date_diff('day', date, CAST(loaded_at AS DATE)) > 30"
+
+LATE_ARRIVAL_PROFILE_SQL = _with(_FACT) + (
+    "SELECT t.channel_id, ch.channel, records, late_records, "
+    f"CAST({_half_up('100 * late_records', 'records', 2)} AS DECIMAL(24,2)) AS late_record_pct, "
+    "revenue, late_revenue, "
+    f"CAST({_half_up('100 * late_revenue', 'revenue', 2, 2, 2)} AS DECIMAL(24,2)) AS late_revenue_pct "
+    "FROM (SELECT channel_id, COUNT(*) AS records, "
+    f"COUNT(*) FILTER (WHERE {_LATE}) AS late_records, "
+    "CAST(COALESCE(SUM(revenue), 0) AS DECIMAL(22,2)) AS revenue, "
+    f"CAST(COALESCE(SUM(revenue) FILTER (WHERE {_LATE}), 0) AS DECIMAL(22,2)) AS late_revenue "
+    "FROM fact GROUP BY channel_id) t LEFT JOIN channel_rates ch ON t.channel_id = ch.channel_id "
+    "ORDER BY t.channel_id ASC NULLS FIRST")
+
+
 CAMPAIGN_SCORECARD_SQL = _with(_FACT, _CAMPAIGNS) + (
     "SELECT campaign_id, campaign_name, cost, revenue, leads, enrollments, "
     f"CAST({_half_up('revenue', 'cost', 2, 2, 2)} AS DECIMAL(38,2)) AS roas, "
@@ -301,6 +316,17 @@ CAMPAIGN_FUNNEL_SQL = _W + (
     f"{_sum0('enrollments', _BIG)} FROM wide GROUP BY campaign_name ORDER BY campaign_name")
 
 
+CAMPAIGN_FUNNEL_RATES_SQL = _W + (
+    "SELECT campaign_name, clicks, leads, applications, enrollments, "
+    f"CAST({_half_even('100 * leads', 'clicks', 2)} AS DECIMAL(24,2)) AS click_to_lead_pct, "
+    f"CAST({_half_even('100 * applications', 'leads', 2)} AS DECIMAL(24,2)) AS lead_to_application_pct, "
+    f"CAST({_half_even('100 * enrollments', 'applications', 2)} AS DECIMAL(24,2)) "
+    "AS application_to_enrollment_pct FROM ("
+    f"SELECT campaign_name, {_sum0('clicks', _BIG)}, {_sum0('leads', _BIG)}, "
+    f"{_sum0('applications', _BIG)}, {_sum0('enrollments', _BIG)} FROM wide "
+    "GROUP BY campaign_name) ORDER BY campaign_name")
+
+
 def _share_sql(measure: str) -> str:
     return _W + (
         f"SELECT channel, {measure}, CAST("
@@ -552,6 +578,7 @@ REFERENCE_SQL = {
     "top_campaigns": TOP_CAMPAIGNS_SQL,
     "budget_pacing": BUDGET_PACING_SQL,
     "lead_conversion": LEAD_CONVERSION_SQL,
+    "late_arrival_profile": LATE_ARRIVAL_PROFILE_SQL,
     "top_segments": TOP_SEGMENTS_SQL,
     "campaign_scorecard": CAMPAIGN_SCORECARD_SQL,
     "overall_performance": OVERALL_PERFORMANCE_SQL,
@@ -566,6 +593,7 @@ REFERENCE_SQL = {
     "channel_cost_revenue": CHANNEL_COST_REVENUE_SQL,
     "channel_funnel": CHANNEL_FUNNEL_SQL,
     "campaign_funnel": CAMPAIGN_FUNNEL_SQL,
+    "campaign_funnel_rates": CAMPAIGN_FUNNEL_RATES_SQL,
     "channel_spend_share": CHANNEL_SPEND_SHARE_SQL,
     "channel_revenue_share": CHANNEL_REVENUE_SHARE_SQL,
     "channel_ratios": CHANNEL_RATIOS_SQL,

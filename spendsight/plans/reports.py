@@ -191,3 +191,32 @@ def campaign_scorecard(fact: DataFrame, campaigns: DataFrame) -> DataFrame:
                       scale_by=100).alias("spend_pct"),
         decimal_ratio(F.col("enrollments"), F.col("leads"), 2, scale_by=100,
                       num_integral=True, den_integral=True).alias("lead_to_enroll_pct"))
+
+
+def late_arrival_profile(fact: DataFrame, channels: DataFrame, days: int = 30) -> DataFrame:
+    """Per channel: how many records, and how much revenue, arrived late.
+
+    A record is late when its current delivery was loaded more than ``days``
+    days after its activity date; such records restate months that reports
+    may already have closed. Records without a date are never late. The fact
+    is totalled per ``channel_id`` first (NULL is a group) and the channel
+    name is attached by a left join, so unknown channels still show.
+    Percentages are half away from zero at 2 places.
+    """
+    late = F.datediff(F.to_date("loaded_at"), F.col("date")) > F.lit(days)
+    late = F.coalesce(late, F.lit(False))
+    totals = fact.groupBy("channel_id").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(late).alias("late_records"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast(TOTAL).alias("revenue"),
+        F.coalesce(F.sum(F.when(late, F.col("revenue"))), F.lit(0)).cast(TOTAL)
+         .alias("late_revenue"))
+    named = totals.join(channels.select("channel_id", "channel"), "channel_id", "left")
+    return named.select(
+        "channel_id", "channel", "records", "late_records",
+        decimal_ratio(F.col("late_records"), F.col("records"), 2, precision=24, scale_by=100,
+                      num_integral=True, den_integral=True).alias("late_record_pct"),
+        "revenue", "late_revenue",
+        decimal_ratio(F.col("late_revenue"), F.col("revenue"), 2, precision=24,
+                      scale_by=100).alias("late_revenue_pct"),
+    ).orderBy(F.col("channel_id").asc_nulls_first())

@@ -263,6 +263,27 @@ def campaign_funnel(src: WideSource) -> DataFrame:
             .orderBy("campaign_name"))
 
 
+# Funnel steps whose conversion rates ``campaign_funnel_rates`` reports, in order.
+FUNNEL_STEPS = (("click_to_lead_pct", "leads", "clicks"),
+                ("lead_to_application_pct", "applications", "leads"),
+                ("application_to_enrollment_pct", "enrollments", "applications"))
+
+
+def campaign_funnel_rates(src: WideSource) -> DataFrame:
+    """Per campaign name: step volumes and each step's conversion percentage.
+
+    A step's rate is ``100 * next stage / stage`` over the campaign's totals
+    (a ratio of sums), half to even at 2 places, NULL when the stage is 0.
+    Shows at which step each campaign loses its prospects.
+    """
+    totals = src.rollup(["campaign_name"],
+                        sums=["clicks", "leads", "applications", "enrollments"])
+    rates = [decimal_ratio(F.col(num), F.col(den), 2, precision=24, scale_by=100,
+                           mode="half_even", num_integral=True, den_integral=True).alias(name)
+             for name, num, den in FUNNEL_STEPS]
+    return totals.select("*", *rates).orderBy("campaign_name")
+
+
 def _with_share(totals: DataFrame, measure: str) -> DataFrame:
     # The grouped result has one row per channel, so this unpartitioned window
     # spans only the handful of output rows, never the fact.
