@@ -262,6 +262,10 @@ def campaign_funnel_rates(spark: SparkSession, folder: str) -> DataFrame:
     return wide.campaign_funnel_rates(_wide(spark, folder))
 
 
+def audience_region_roi_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return wide.audience_region_roi_trend(_wide(spark, folder))
+
+
 def channel_spend_share(spark: SparkSession, folder: str) -> DataFrame:
     return wide.channel_spend_share(_wide(spark, folder))
 

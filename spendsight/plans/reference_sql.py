@@ -327,6 +327,16 @@ CAMPAIGN_FUNNEL_RATES_SQL = _W + (
     "GROUP BY campaign_name) ORDER BY campaign_name")
 
 
+AUDIENCE_REGION_ROI_TREND_SQL = _W + (
+    "SELECT audience_name, region_name, year, month, cost, revenue, roas, "
+    "rank() OVER (PARTITION BY year, month ORDER BY roas DESC NULLS LAST) AS rank_in_month FROM ("
+    "SELECT *, CAST(" + _half_even("revenue", "cost", 2, 2, 2) + " AS DECIMAL(38,2)) AS roas FROM ("
+    f"SELECT audience_name, region_name, year, month, {_sum0('cost', _D22)}, "
+    f"{_sum0('revenue', _D22)} FROM wide WHERE date IS NOT NULL "
+    "GROUP BY audience_name, region_name, year, month)) "
+    "ORDER BY audience_name, region_name, year, month")
+
+
 def _share_sql(measure: str) -> str:
     return _W + (
         f"SELECT channel, {measure}, CAST("
@@ -594,6 +604,7 @@ REFERENCE_SQL = {
     "channel_funnel": CHANNEL_FUNNEL_SQL,
     "campaign_funnel": CAMPAIGN_FUNNEL_SQL,
     "campaign_funnel_rates": CAMPAIGN_FUNNEL_RATES_SQL,
+    "audience_region_roi_trend": AUDIENCE_REGION_ROI_TREND_SQL,
     "channel_spend_share": CHANNEL_SPEND_SHARE_SQL,
     "channel_revenue_share": CHANNEL_REVENUE_SHARE_SQL,
     "channel_ratios": CHANNEL_RATIOS_SQL,

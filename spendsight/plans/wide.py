@@ -352,6 +352,25 @@ def monthly_channel_trend(src: WideSource) -> DataFrame:
                    .orderBy("channel", "year", "month"))
 
 
+def audience_region_roi_trend(src: WideSource) -> DataFrame:
+    """Monthly cost, revenue and return on spend per audience and region.
+
+    ``roas`` is revenue over cost (a ratio of sums), half to even at 2
+    places, NULL without cost. ``rank_in_month`` ranks the segments of each
+    month by ``roas`` (1 is best; ties share a rank; segments without a
+    ratio come last), so a segment's rank over the months shows whether it
+    stays among the best. The window runs over the monthly totals, which
+    hold one row per segment and month, never over the fact.
+    """
+    totals = src.rollup(["audience_name", "region_name", "year", "month"],
+                        sums=["cost", "revenue"])
+    with_ratio = totals.withColumn("roas", decimal_ratio(F.col("revenue"), F.col("cost"), 2,
+                                                         mode="half_even"))
+    month = Window.partitionBy("year", "month").orderBy(F.col("roas").desc_nulls_last())
+    return (with_ratio.withColumn("rank_in_month", F.rank().over(month))
+            .orderBy("audience_name", "region_name", "year", "month"))
+
+
 def region_performance_collated(src: WideSource) -> DataFrame:
     """Region totals with labels equal ignoring case and accents merged.
 
