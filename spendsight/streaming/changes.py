@@ -9,7 +9,8 @@ one change nothing. Summing signed changes therefore gives totals over the
 latest delivery of each record, at any point of the stream.
 
 Values travel as integers (money in cents, times in microseconds, dates in
-days) so that state and sums are exact.
+days), packed into one JSON payload while in state, so that state and sums
+are exact.
 """
 
 from __future__ import annotations
@@ -34,8 +35,9 @@ CHANGE_COLUMNS = [c.split()[0] for c in CHANGE_SCHEMA.split(", ")]
 
 # The state function sees a delivery as its time plus one opaque payload: the
 # values are packed into JSON on the JVM before the operator and unpacked
-# after it. Python then converts two columns per key instead of nine and
-# keeps a two-field state, which is most of the operator's per-key cost.
+# after it. Python then converts three columns per key instead of ten and
+# keeps a two-field state; that conversion is most of the operator's
+# per-key cost.
 PACKED_SCHEMA = "performance_id long, loaded_at_us long, sign int, payload string"
 STATE_SCHEMA = "loaded_at_us long, payload string"
 
