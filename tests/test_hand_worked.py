@@ -164,3 +164,37 @@ def test_correlation_matrix_matches_brute_force(spark):
                 assert value == pytest.approx(want) if want is not None else value is None
     empty = profiles.correlation_matrix(df.limit(0), cols)
     assert rows(empty) == [(c, None, None, None, None) for c in cols]
+
+
+def test_campaign_funnel_rates_by_hand(spark):
+    # Gamma's only record has no clicks, so every step rate is NULL.
+    gamma = (7, dt.date(2024, 1, 8), "K4", 1, "55+", 500, 0, 0, 0, 0, D("10.00"), D("0.00"),
+             "North", fixtures.T0)
+    fact = star.fact_records(fixtures.ad_performance(spark, extra=[gamma]))
+    src = wide.WideSource(fact, star.current_campaigns(fixtures.campaign_meta(spark)),
+                          fixtures.channel_rates(spark))
+    assert rows(wide.campaign_funnel_rates(src)) == [
+        ("Alpha", 150, 30, 15, 8, D("20.00"), D("50.00"), D("53.33")),
+        ("Beta", 60, 6, 3, 3, D("10.00"), D("50.00"), D("100.00")),
+        ("Gamma", 0, 0, 0, 0, None, None, None),
+    ]
+
+
+def test_late_arrival_profile_by_hand(spark):
+    # Loaded at T0 (2026-02-01): 30 days after is on time, 31 days is late,
+    # and a record without a date is never late.
+    def record(pid, date, channel, revenue):
+        return (pid, date, "K1", channel, "55+", 1, 1, 1, 1, 1, D("1.00"), revenue, "North",
+                fixtures.T0)
+
+    raw = fixtures.ad_performance(spark, records=[], extra=[
+        record(1, dt.date(2026, 1, 2), 1, D("100.00")),
+        record(2, dt.date(2026, 1, 1), 1, D("50.00")),
+        record(3, None, 1, D("25.00")),
+        record(4, dt.date(2025, 12, 1), None, None),
+    ])
+    got = reports.late_arrival_profile(star.fact_records(raw), fixtures.channel_rates(spark))
+    assert rows(got) == [
+        (None, None, 1, 1, D("100.00"), D("0.00"), D("0.00"), None),
+        (1, "Facebook", 3, 1, D("33.33"), D("175.00"), D("50.00"), D("28.57")),
+    ]
