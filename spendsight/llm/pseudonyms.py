@@ -66,11 +66,15 @@ def permute_pair(value: Column, left: int, right: int, key: str) -> Column:
     no result has to be rejected.
     """
     pair = F.struct(F.floor(value / right).cast("long").alias("a"), F.pmod(value, F.lit(right)).cast("long").alias("b"))
-    for r in range(0, ROUNDS, 2):
-        pair = let(pair, lambda p, r=r: let(
+
+    def two_rounds(r: int, pair: Column) -> Column:
+        return let(pair, lambda p: let(
             F.pmod(p["a"] + _noise(key, F.lit(r), p["b"]), F.lit(left)),
             lambda a: F.struct(a.alias("a"), F.pmod(
                 p["b"] + _noise(key, F.lit(r + 1), a), F.lit(right)).alias("b"))))
+
+    for r in range(0, ROUNDS, 2):
+        pair = two_rounds(r, pair)
     return let(pair, lambda p: p["a"] * right + p["b"])
 
 
@@ -97,9 +101,13 @@ def permute_text(value: Column, key: str) -> Column:
     half = F.floor(F.length(value) / 2).cast("int")
     pair = F.struct(F.substring(value, F.lit(1), half).alias("a"),
                     F.substring(value, half + 1, F.length(value)).alias("b"))
-    for r in range(0, ROUNDS, 2):
-        pair = let(pair, lambda p, r=r: let(
+
+    def two_rounds(r: int, pair: Column) -> Column:
+        return let(pair, lambda p: let(
             moved(p["a"], p["b"], r), lambda a: F.struct(a.alias("a"), moved(p["b"], a, r + 1).alias("b"))))
+
+    for r in range(0, ROUNDS, 2):
+        pair = two_rounds(r, pair)
     return let(pair, lambda p: F.concat(p["a"], p["b"]))
 
 
