@@ -148,27 +148,31 @@ def _fetch(window: int):
                 start = rows.field("start").to_numpy()
                 end = start + rows.field("windows").to_numpy() + window - 1
                 yield pa.RecordBatch.from_arrays(
-                    [rows.field("anchor"), rows.field("content"), pa.array([doc_id] * len(rows), pa.int64()),
+                    [rows.field("anchor"), rows.field("content"), rows.field("last"), pa.array([doc_id] * len(rows), pa.int64()),
                      pa.array([words[a:b].tobytes() for a, b in zip(start, end)], pa.binary())],
-                    ["anchor", "content", "doc_id", "words"])
+                    ["anchor", "content", "last", "doc_id", "words"])
 
     return run
 
 
 def _search(window: int):
-    """Builds an index of each shard's stretches (sorted by anchor) and looks up all their windows."""
-    def look_up(rows: list[tuple[int, int, int, bytes]]) -> pa.RecordBatch:
-        texts = [np.frombuffer(r[3], np.int64) for r in rows]
-        found = FmIndex(texts, np.array([r[2] for r in rows]), window).owners(texts)
+    """Builds an index of each shard's stretches (sorted by anchor) and looks up all their windows.
+
+    Only windows are reported that some document with the stretch has to lose.
+    """
+    def look_up(rows: list[tuple[int, int, int, int, bytes]]) -> pa.RecordBatch:
+        texts = [np.frombuffer(r[4], np.int64) for r in rows]
+        found = FmIndex(texts, np.array([r[3] for r in rows]), window).owners(texts)
         out: list[tuple[int, int, int, int, int]] = []
-        for (anchor, content, _, _), owner in zip(rows, found):
+        for (anchor, content, last, _, _), owner in zip(rows, found):
             cuts = np.concatenate([[0], np.flatnonzero(np.diff(owner)) + 1, [len(owner)]])
-            out += [(anchor, content, int(a), int(b), int(owner[a])) for a, b in zip(cuts[:-1], cuts[1:])]
+            out += [(anchor, content, int(a), int(b), int(owner[a])) for a, b in zip(cuts[:-1], cuts[1:]) if owner[a] < last]
         names = ["anchor", "content", "from_window", "to_window", "owner"]
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)], names)
+        columns = zip(*out) if out else [[]] * len(names)
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows: list[tuple[int, int, int, bytes]] = []
+        rows: list[tuple[int, int, int, int, bytes]] = []
         size = 0
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns)):
@@ -176,7 +180,7 @@ def _search(window: int):
                     yield look_up(rows)
                     rows, size = [], 0
                 rows.append(row)
-                size += len(row[3]) // 8
+                size += len(row[4]) // 8
         if rows:
             yield look_up(rows)
 
@@ -201,12 +205,12 @@ def repeated_ranges(described: DataFrame, docs: DataFrame, window: int) -> DataF
         F.min(place).alias("first"), F.max("doc_id").alias("last")), "stretches")
     shared = stored(distinct.groupBy("anchor").agg(F.min("first.doc_id").alias("a"), F.max("last").alias("b"))
                     .where("a < b").select("anchor"), "shared-anchors")
-    wanted = distinct.join(broadcast_if_small(shared), "anchor").select("anchor", "content", "first.*")
+    wanted = distinct.join(broadcast_if_small(shared), "anchor").select("anchor", "content", "last", "first.*")
     by_doc = stored(wanted.groupBy("doc_id", "text_hash").agg(
-        F.collect_list(F.struct("anchor", "content", "start", "windows")).alias("wanted")), "wanted-stretches")
+        F.collect_list(F.struct("anchor", "content", "last", "start", "windows")).alias("wanted")), "wanted-stretches")
     texts = docs.join(broadcast_if_small(by_doc), ["doc_id", "text_hash"])
     fetched = texts.select("doc_id", "text", "wanted").mapInArrow(
-        _fetch(window), "anchor bigint, content bigint, doc_id bigint, words binary")
+        _fetch(window), "anchor bigint, content bigint, last bigint, doc_id bigint, words binary")
     owned = stored(fetched.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         _search(window), "anchor bigint, content bigint, from_window bigint, to_window bigint, owner bigint"), "owners")
     hit = runs.join(broadcast_if_small(owned), ["anchor", "content"]).where(F.col("owner") < F.col("doc_id"))
