@@ -13,6 +13,9 @@ in a label (case, spaces, accents) is kept: labels are compared exactly.
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,11 +42,21 @@ def report_audience_name(label: Column) -> Column:
 
 
 def collation_key(label: Column) -> Column:
-    """Key under which labels equal ignoring case and accents group together.
+    """Key under which labels equal but for case and accents group together.
 
-    Uses Spark's ICU collation ``UNICODE_CI_AI`` (case and accent
-    insensitive); spaces still count, so 'East ' stays apart from 'East'.
-    Grouping by ``collate(label)`` would keep one arbitrary member as the key,
-    so callers group by this key and pick the member they want explicitly.
+    Labels are decomposed, their combining marks dropped and their case folded.
+    Letters such as 'ø' or 'æ' stay letters of their own, and all spaces count.
+    Spark has no built-in decomposition, so callers total by the exact label
+    first and use this on the few labels left.
     """
-    return F.collate(label, "UNICODE_CI_AI")
+    def folded(value: str | None) -> str | None:
+        if value is None:
+            return None
+        plain = "".join(c for c in unicodedata.normalize("NFD", value) if not unicodedata.combining(c))
+        return unicodedata.normalize("NFD", plain.casefold())
+
+    @F.pandas_udf("string")
+    def key(labels: pd.Series) -> pd.Series:
+        return labels.map(folded)
+
+    return key(label)

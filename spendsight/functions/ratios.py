@@ -26,7 +26,8 @@ def decimal_ratio(num: Column, den: Column, places: int, precision: int = 38,
                   num_integral: bool = False, den_integral: bool = False) -> Column:
     """``scale_by * num / den`` rounded to ``places`` as ``decimal(precision, places)``.
 
-    NULL when ``den`` is zero or NULL or ``num`` is NULL. Pass
+    NULL when ``den`` is zero or NULL, ``num`` is NULL, or the quotient has more
+    digits than the declared type, so one extreme row can't stop a job. Pass
     ``num_integral``/``den_integral`` for integer columns so the division is
     done in decimal arithmetic rather than floating point.
     """
@@ -38,7 +39,7 @@ def decimal_ratio(num: Column, den: Column, places: int, precision: int = 38,
         q = F.bround(q, places)
     elif mode != "half_up":
         raise ValueError(f"unknown rounding mode {mode!r}")
-    return q.cast(DecimalType(precision, places))
+    return q.try_cast(DecimalType(precision, places))
 
 
 def double_ratio(num: Column, den: Column) -> Column:

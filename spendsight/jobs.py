@@ -9,6 +9,7 @@ the underlying plans keep their documented defaults.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendsight.operators import profiles
 from spendsight.plans import batch, forecast, quality, reports, star, wide, workbook
@@ -33,11 +34,11 @@ def _wide(spark: SparkSession, folder: str) -> wide.WideSource:
 def build_campaign_star(spark: SparkSession, folder: str) -> DataFrame:
     """Build and publish the star, audit it, and return the stored fact.
 
-    The six tables and the audit scorecard are published as one snapshot
-    under a new folder in the session's shared checkpoint location.
+    The six tables replace what the star's namespace held before; the audit
+    scorecard is stored beside them.
     """
     built = star.build_star(Inputs.read(spark, folder))
-    target = scratch_path(spark, "star")
+    target = star_store.star_namespace(spark, folder)
     star_store.publish_tables(built.tables(), target)
     stored = star.Star(**star_store.read_tables(spark, target))
     star_store.publish_tables({"audit": star.audit_star(stored)}, f"{target}/_audit")
@@ -47,13 +48,14 @@ def build_campaign_star(spark: SparkSession, folder: str) -> DataFrame:
 def publish_star_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the six star tables; one row per table with its stored row count."""
     built = star.build_star(Inputs.read(spark, folder))
-    return star_store.publish_tables(built.tables(), scratch_path(spark, "star"))
+    return star_store.publish_tables(built.tables(), star_store.star_namespace(spark, folder))
 
 
 def read_star_fact(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the star, then scan its fact table back."""
-    target = scratch_path(spark, "star")
-    star_store.publish_tables(star.build_star(Inputs.read(spark, folder)).tables(), target)
+    """Scan the published fact table; the star is published first if it never was."""
+    target = star_store.star_namespace(spark, folder)
+    if not star_store.is_published(spark, target):
+        publish_star_tables(spark, folder)
     return star_store.read_table(spark, target, "fact")
 
 
@@ -129,8 +131,10 @@ def assign_fact_row_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_campaign_versions(spark: SparkSession, folder: str) -> DataFrame:
-    _, campaigns, _ = _inputs(spark, folder)
-    return campaigns
+    """Merge the campaign feed into the stored campaign table and return that table."""
+    feed = Inputs.read(spark, folder).campaign_meta
+    target = f"{star_store.star_namespace(spark, folder)}/_campaign_versions"
+    return star_store.merge_versions(feed, target, "campaign", "campaign_id", "updated_at")
 
 
 def wide_view(spark: SparkSession, folder: str) -> DataFrame:
@@ -350,8 +354,11 @@ def approx_distinct_campaigns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def preview_fact(spark: SparkSession, folder: str) -> DataFrame:
-    fact, _, _ = _inputs(spark, folder)
-    return profiles.preview(fact, ["performance_id"], 5)
+    """The five records with the smallest ids; only ids are compared across the whole fact."""
+    raw = Inputs.read(spark, folder).ad_performance
+    first = profiles.preview(raw.select("performance_id").distinct(), ["performance_id"], 5)
+    shown = raw.join(F.broadcast(first), "performance_id").select(*raw.columns)
+    return star.fact_records(shown).orderBy("performance_id")
 
 
 def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendsight.session import checkpoint_dir
@@ -21,11 +21,6 @@ from spendsight.session import checkpoint_dir
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the position in its low 33 bits
 
 
-# A table of at most this many rows is numbered by one sorted window; it is
-# small enough for a single task, and the count proves the bound first.
-SMALL_TABLE_ROWS = 200_000
-
-
 @dataclass(frozen=True)
 class Numbered:
     """A numbered DataFrame, its row count and (when measured) its data bytes."""
@@ -68,20 +63,13 @@ def number_rows(df: DataFrame, order: list[str | Column], name: str = "row_numbe
 def number_labels(labels: DataFrame, label: str, key: str) -> Numbered:
     """Number the distinct non-null values of ``label`` 1..n in code-point order.
 
+    Spark compares strings by their UTF-8 bytes, which is Unicode code-point
     Spark compares strings by their UTF-8 bytes, which is Unicode code-point
     order. The key is an ``int``, as dimension keys are. The distinct labels
-    are materialized once in the checkpoint folder and measured (rows and
-    bytes) in one small job; a table under ``SMALL_TABLE_ROWS`` is then
-    numbered by one sorted window, a larger one by the range method.
+    are materialized once in the checkpoint folder, where their bytes are
+    measured too.
     """
-    checkpoint_dir(labels.sparkSession)
-    distinct = (labels.select(label).where(F.col(label).isNotNull()).distinct()
-                .checkpoint(eager=True))
-    size = distinct.agg(F.count(F.lit(1)).alias("n"),
-                        F.sum(F.octet_length(label) + 12).alias("b")).first()
-    rows, nbytes = int(size["n"]), int(size["b"] or 0)
-    if rows <= SMALL_TABLE_ROWS:
-        numbered = distinct.withColumn(key, F.row_number().over(Window.orderBy(label)))
-    else:
-        numbered = number_rows(distinct, [label], name=key).df
-    return Numbered(numbered.select(F.col(key).cast("int").alias(key), label), rows, nbytes)
+    distinct = labels.select(label).where(F.col(label).isNotNull()).distinct()
+    numbered = number_rows(distinct, [label], name=key)
+    nbytes = numbered.df.agg(F.sum(F.octet_length(label) + 12)).first()[0] or 0
+    return Numbered(numbered.df.select(F.col(key).cast("int").alias(key), label), numbered.rows, int(nbytes))

@@ -46,7 +46,7 @@ def forecast_revenue(src: WideSource, last_year: int = 2025, last_month: int = 9
     level = (train.where(F.col("m") > cut - 3).groupBy("channel")
                   .agg(F.avg("revenue").alias("level")))
     steps = F.array(*[F.lit(h) for h in range(1, horizon + 1)])
-    targets = (monthly_channel_revenue(src).select("channel").distinct()
+    targets = (src.rollup(["channel"], sums=["revenue"]).select("channel")
                .select("channel", F.explode(steps).alias("_step"))
                .select("channel", (F.lit(cut) + F.col("_step")).alias("m")))
     same_month = train.select("channel", (F.col("m") + 12).alias("m"),

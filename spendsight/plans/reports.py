@@ -59,9 +59,12 @@ def _campaign_mean_roi(fact: DataFrame, campaigns: DataFrame) -> DataFrame:
     per_id = _campaign_totals(with_roi(fact), roi_sum=F.sum("roi"), roi_n=F.count("roi"))
     means = _by_campaign_name(per_id, campaigns, roi_sum=F.sum("roi_sum"),
                               roi_n=F.sum("roi_n"))
-    return means.select("campaign_name", decimal_ratio(
-        F.col("roi_sum"), F.col("roi_n"), 2, precision=16,
-        den_integral=True).alias("avg_roi"))
+    # roi has 2 places, so hundredths are whole numbers: doubling them and the
+    # count turns "half away from zero" into one exact integer division.
+    rounded = F.expr("(2 * abs(cast(roi_sum * 100 as decimal(36,0))) + roi_n) div (2 * roi_n)")
+    hundredths = F.when(F.col("roi_n") > 0, F.when(F.col("roi_sum") < 0, -rounded).otherwise(rounded))
+    return means.select("campaign_name", (hundredths.cast(DecimalType(18, 0)) / F.lit(100).cast(DecimalType(3, 0)))
+                        .cast(DecimalType(16, 2)).alias("avg_roi"))
 
 
 def high_roi_campaigns(fact: DataFrame, campaigns: DataFrame,

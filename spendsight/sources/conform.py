@@ -86,7 +86,7 @@ def conform_and_quarantine(raw: DataFrame, target: str) -> tuple[DataFrame, Data
         "outcome", F.when(F.size("reasons") == 0, F.lit("accepted")).otherwise(F.lit("rejected")))
     validated.write.mode("overwrite").partitionBy("outcome").parquet(target)
     spark = raw.sparkSession
-    stored = spark.read.parquet(target)
+    stored = spark.read.schema(validated.schema).parquet(target)  # also where no row was written
     accepted = stored.where(F.col("outcome") == "accepted").drop("reasons", "outcome")
     rejected = rejected_rows(stored.where(F.col("outcome") == "rejected"))
     return accepted.select(*[f.name for f in AD_PERFORMANCE.fields]), rejected

@@ -17,12 +17,17 @@ policies to expire.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from spendsight.operators.latest import latest_per_key
+from spendsight.session import checkpoint_dir
+
 MANIFEST_SCHEMA = StructType([
     StructField("table_name", StringType()), StructField("row_count", LongType()),
     StructField("run_id", StringType()), StructField("path", StringType())])
@@ -30,6 +35,44 @@ MANIFEST_SCHEMA = StructType([
 STAR_TABLES = ("fact", "campaign", "channel", "audience", "region", "calendar")
 
 
+NAMESPACE_SETTING = "spark.spendsight.starNamespace"
+
+
+def star_namespace(spark: SparkSession, folder: str) -> str:
+    """Where the star of the data in ``folder`` is published.
+
+    The folder named in ``spark.spendsight.starNamespace`` outlives the
+    application. Without it, the jobs of one application share a folder in its
+    checkpoint location.
+    """
+    named = spark.conf.get(NAMESPACE_SETTING, None)
+    source = hashlib.sha256(folder.encode()).hexdigest()[:16]
+    return named or f"{checkpoint_dir(spark)}/star-{source}"
+
+
+def is_published(spark: SparkSession, target: str) -> bool:
+    try:
+        spark.read.schema(MANIFEST_SCHEMA).parquet(f"{target.rstrip('/')}/_manifest")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
+
+
+def merge_versions(feed: DataFrame, target: str, name: str, key: str, version: str) -> DataFrame:
+    """Merge a feed of versions into the stored table ``name``, keeping the newest per key.
+
+    The stored rows take part like any others, so batches may come in any order
+    and more than once. Returns the stored result.
+    """
+    spark = feed.sparkSession
+    if is_published(spark, target):
+        feed = read_table(spark, target, name).unionByName(feed)
+    publish_tables({name: latest_per_key(feed, key, version)}, target)
+    return read_table(spark, target, name)
+
+
 def new_run_id() -> str:
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{stamp}-{uuid.uuid4().hex[:8]}"

@@ -73,7 +73,7 @@ def sheet_decoder(sheet: str, spellings: dict[str, list[str]]):
                     if s.get("name") == sheet:
                         rid = s.get(f"{rel_ns}id")
                 if rid is None:
-                    return []
+                    return None
                 rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
                 target = next(r.get("Target") for r in rels.iter(f"{pkg}Relationship")
                               if r.get("Id") == rid)
@@ -96,6 +96,8 @@ def sheet_decoder(sheet: str, spellings: dict[str, list[str]]):
                             value = None
                         elif kind == "s":
                             value = shared[int(v.text)]
+                        elif kind == "e":  # a formula's error, such as a division by zero
+                            value = None
                         elif kind == "b":
                             value = "true" if v.text == "1" else "false"
                         else:
@@ -108,19 +110,21 @@ def sheet_decoder(sheet: str, spellings: dict[str, list[str]]):
             out = []
             for path, content in zip(batch["path"], batch["content"]):
                 rows = read_sheet(bytes(content))
+                if rows is None:
+                    raise ValueError(f"{path} has no sheet {sheet!r}")
                 if not rows:
                     continue
                 header = {(name or "").strip(): i for i, name in rows[0].items()}
                 position = {}
                 for column, options in wanted.items():
                     found = next((header[o] for o in options if o in header), None)
-                    if found is not None:
-                        position[column] = found
+                    if found is None:
+                        raise ValueError(f"sheet {sheet!r} of {path} has no column {column!r}")
+                    position[column] = found
                 for cells in rows[1:]:
                     if not any(v not in (None, "") for v in cells.values()):
                         continue
-                    record = {c: (cells.get(position[c]) if c in position else None)
-                              for c in wanted}
+                    record = {c: cells.get(position[c]) for c in wanted}
                     record["_source_file"] = path
                     out.append(record)
             yield pd.DataFrame(out, columns=[*wanted, "_source_file"])
@@ -133,6 +137,9 @@ def ingest_workbook_exports(spark: SparkSession, folder: str, sheet: str, schema
     """All rows of ``sheet`` from every ``.xlsx`` file under ``folder``, typed.
 
     Adds ``source_file``. Header names may be the declared names or any alias.
+    Nothing is dropped silently: a file without the sheet or a declared column,
+    and a cell that its type can't hold, stop the job with the file's name.
+    Empty cells and formula errors (a division by zero) are NULL.
     """
     aliases = aliases or {}
     spellings = {f.name: [f.name, *aliases.get(f.name, [])] for f in schema.fields}
@@ -148,13 +155,16 @@ def ingest_workbook_exports(spark: SparkSession, folder: str, sheet: str, schema
             merged = merged.withColumn(f.name, F.when(
                 serial, F.date_add(F.lit(SPREADSHEET_EPOCH).cast("date"),
                                    F.floor(F.col(f.name).cast("double")).cast("int")))
-                .otherwise(F.to_date(F.col(f.name))))
+                .otherwise(F.col(f.name).cast("date")))
     return merged.select(*[_typed(f) for f in schema.fields], "source_file")
 
 
 def _typed(field: StructField):
-    """Cast a text cell to its declared type; unreadable values become NULL."""
-    c = F.col(field.name)
+    """Cast a text cell to its declared type; one that can't be read stops the job by name."""
+    text = c = F.col(field.name)
     if isinstance(field.dataType, (IntegerType, LongType)):
         c = c.try_cast(DecimalType(38, 10))
-    return c.try_cast(field.dataType).alias(field.name)
+    value = c.try_cast(field.dataType)
+    unread = value.isNull() & text.isNotNull() & (text.cast("string") != "")
+    said = F.concat(F.lit(f"unreadable {field.name} in "), F.col("source_file"), F.lit(": "), text.cast("string"))
+    return F.when(unread, F.raise_error(said)).otherwise(value).alias(field.name)
