@@ -108,23 +108,25 @@ class Chain:
     names: list[str]
     weights: list[np.ndarray]
 
-    @staticmethod
-    def _sum_of(weights: Column, start: float) -> Column:
-        return F.aggregate("_places", F.lit(start), lambda total, i: total + F.get(weights, i))
+    def _link(self, places: Column, earlier: list[Column]) -> Column:
+        """The probabilities from the next link on, as a struct with those before it."""
+        w = self.weights[len(earlier)]
+        own = F.array(*(F.lit(float(v)) for v in w[:len(self.words)])).cast("array<double>")
+        total = F.aggregate(places, F.lit(float(w[-1])), lambda total, i: total + F.get(own, i))
+        for weight, probability in zip(w[len(self.words):-1], earlier):
+            total = total + probability * F.lit(float(weight))
+        here = F.lit(1.0) / (F.lit(1.0) + F.exp(-total))
+        if len(earlier) + 1 == len(self.names):
+            return F.struct(*(p.alias(n) for n, p in zip(self.names, [*earlier, here])))
+        return let(here, lambda p: self._link(places, [*earlier, p]))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add the probability of each category to ``docs``; runs where the texts are read."""
         vocabulary = F.array(*(F.lit(w) for w in self.words)).cast("array<string>")
         places = F.transform(F.array_intersect(_terms(F.col("text")), vocabulary),
                              lambda w: F.array_position(vocabulary, w).cast("int") - 1)
-        out = docs.withColumn("_places", places)
-        for k, (name, w) in enumerate(zip(self.names, self.weights)):
-            own = F.array(*(F.lit(float(v)) for v in w[:len(self.words)])).cast("array<double>")
-            total = self._sum_of(own, float(w[-1]))
-            for j in range(k):
-                total = total + F.col(self.names[j]) * F.lit(float(w[len(self.words) + j]))
-            out = out.withColumn(name, F.lit(1.0) / (F.lit(1.0) + F.exp(-total)))
-        return out.drop("_places")
+        scored = docs.withColumn("_chain", let(places, lambda p: self._link(p, [])))
+        return scored.select(*docs.columns, "_chain.*")
 
 
 def train_chain(docs: DataFrame, labels: DataFrame, how: Training = Training()) -> Chain:
