@@ -298,6 +298,10 @@ def region_channel_performance(spark: SparkSession, folder: str) -> DataFrame:
     return wide.region_channel_performance(_wide(spark, folder))
 
 
+def dashboard_cube(spark: SparkSession, folder: str) -> DataFrame:
+    return wide.dashboard_cube(*_inputs(spark, folder))
+
+
 def monthly_channel_trend(spark: SparkSession, folder: str) -> DataFrame:
     return wide.monthly_channel_trend(_wide(spark, folder))
 
@@ -385,6 +389,12 @@ def rejected_fact_rows(spark: SparkSession, folder: str) -> DataFrame:
     return rejected
 
 
+def validate_star_dimensions(spark: SparkSession, folder: str) -> DataFrame:
+    """Campaign and channel rows with the rules they break; both outcomes are stored."""
+    raw = Inputs.read(spark, folder)
+    return conform.validate_dimensions(raw.campaign_meta, raw.channel_rates, scratch_path(spark, "dimensions"))
+
+
 # --- workbook export ---------------------------------------------------------
 
 def _workbook(spark: SparkSession, folder: str):

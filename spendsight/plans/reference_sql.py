@@ -559,6 +559,31 @@ PUBLISHED_STAR_COUNTS_SQL = (
     "UNION ALL SELECT 'region', COUNT(DISTINCT region) FROM ad_performance "
     "UNION ALL SELECT 'calendar', CAST(DATE '2025-12-31' - DATE '2024-01-01' + 1 AS BIGINT)")
 
+DASHBOARD_CUBE_SQL = f"""
+WITH {_FACT}, {_CAMPAIGNS}, {_WIDE},
+rows AS (SELECT *, strftime(date, '%Y-%m') AS ym FROM wide),
+cube AS (SELECT channel, region_name, audience_name, ym, grouping(ym) AS all_months,
+  count(DISTINCT campaign_id) AS campaigns, coalesce(sum(impressions), 0) AS impressions,
+  coalesce(sum(clicks), 0) AS clicks, coalesce(sum(leads), 0) AS leads,
+  coalesce(sum(applications), 0) AS applications, coalesce(sum(enrollments), 0) AS enrollments,
+  coalesce(sum(cost), 0) AS cost, coalesce(sum(revenue), 0) AS revenue
+  FROM rows GROUP BY CUBE (channel, region_name, audience_name, ym))
+SELECT channel, region_name, audience_name, ym AS month, campaigns, impressions, clicks, leads,
+  applications, enrollments, cost, revenue, {_half_even('revenue', 'cost', 2, 2, 2)} AS roas
+FROM cube WHERE all_months = 1 OR ym IS NOT NULL"""
+
+_CAMPAIGN_LIMITS = {"campaign_id": 10, "campaign_name": 100, "campaign_type": 30, "conversion_goal": 30,
+                    "creative_type": 30, "manager": 50, "objective": 50}
+_too_long = lambda limits: "list_filter([" + ", ".join(
+    f"CASE WHEN length({c}) > {n} THEN '{c}_too_long' END" for c, n in limits.items()) + "], lambda x: x IS NOT NULL)"
+
+VALIDATE_STAR_DIMENSIONS_SQL = f"""
+SELECT 'campaign_meta' AS table_name, campaign_id AS row_key, updated_at, {_too_long(_CAMPAIGN_LIMITS)} AS reasons
+FROM campaign_meta
+UNION ALL SELECT 'channel_rates', CAST(channel_id AS VARCHAR), NULL, {_too_long({"channel": 20, "remarks": 100})}
+FROM channel_rates"""
+
+
 REFERENCE_SQL = {
     "build_campaign_star": STAR_FACT_SQL,
     "read_star_fact": STAR_FACT_SQL,
@@ -612,6 +637,8 @@ REFERENCE_SQL = {
     "creative_performance": CREATIVE_PERFORMANCE_SQL,
     "monthly_performance": MONTHLY_PERFORMANCE_SQL,
     "region_channel_performance": REGION_CHANNEL_PERFORMANCE_SQL,
+    "dashboard_cube": DASHBOARD_CUBE_SQL,
+    "validate_star_dimensions": VALIDATE_STAR_DIMENSIONS_SQL,
     "monthly_channel_trend": MONTHLY_CHANNEL_TREND_SQL,
     "region_performance_collated": REGION_PERFORMANCE_COLLATED_SQL,
     "duplicate_keys": DUPLICATE_KEYS_SQL,

@@ -90,3 +90,35 @@ def conform_and_quarantine(raw: DataFrame, target: str) -> tuple[DataFrame, Data
     accepted = stored.where(F.col("outcome") == "accepted").drop("reasons", "outcome")
     rejected = rejected_rows(stored.where(F.col("outcome") == "rejected"))
     return accepted.select(*[f.name for f in AD_PERFORMANCE.fields]), rejected
+
+
+# Declared text limits of the dimensions, in characters.
+DIMENSION_LIMITS = {
+    "campaign_meta": {"campaign_id": 10, "campaign_name": 100, "objective": 50, "campaign_type": 30,
+                      "creative_type": 30, "manager": 50, "conversion_goal": 30},
+    "channel_rates": {"channel": 20, "remarks": 100},
+}
+
+
+def validate_dimension(table: DataFrame, name: str, target: str) -> DataFrame:
+    """Store the rows of a dimension under ``target``, conforming or rejected with reasons.
+
+    Both outcomes are written in one pass, as partitions of one table, so no row
+    is lost or stored twice. Returns the stored rows with ``reasons`` and ``outcome``.
+    """
+    too_long = F.array(*(F.when(F.char_length(F.col(c)) > n, F.lit(f"{c}_too_long"))
+                         for c, n in sorted(DIMENSION_LIMITS[name].items())))
+    judged = table.withColumn("reasons", F.filter(too_long, F.isnotnull)).withColumn(
+        "outcome", F.when(F.size("reasons") == 0, "conforming").otherwise("rejected"))
+    judged.write.partitionBy("outcome").parquet(f"{target}/{name}")
+    return table.sparkSession.read.schema(judged.schema).parquet(f"{target}/{name}")
+
+
+def validate_dimensions(campaigns: DataFrame, channels: DataFrame, target: str) -> DataFrame:
+    """Validate campaigns and channels; one row per input row with the rules it breaks."""
+    first = validate_dimension(campaigns, "campaign_meta", target).select(
+        F.lit("campaign_meta").alias("table_name"), F.col("campaign_id").alias("row_key"), "updated_at", "reasons")
+    second = validate_dimension(channels, "channel_rates", target).select(
+        F.lit("channel_rates").alias("table_name"), F.col("channel_id").cast("string").alias("row_key"),
+        F.lit(None).cast("timestamp").alias("updated_at"), "reasons")
+    return first.union(second)

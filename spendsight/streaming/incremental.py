@@ -24,8 +24,13 @@ def run_fact_refresh(spark: SparkSession, landing: str, versions: str, checkpoin
                      files_per_batch: int = 1) -> StreamingQuery:
     """Append every arrived batch's deliveries to the version log, then stop."""
     arrivals = read_arrivals(spark, landing, files_per_batch)
-    query = (arrivals.dropDuplicates(["performance_id", "loaded_at"]).writeStream
-             .foreachBatch(batch_writer(versions))
+    write = batch_writer(versions)
+
+    def write_distinct(batch: DataFrame, batch_id: int) -> None:
+        # repeats across batches are resolved when the fact is read, so no state is kept
+        write(batch.dropDuplicates(["performance_id", "loaded_at"]), batch_id)
+
+    query = (arrivals.writeStream.foreachBatch(write_distinct)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     return query
