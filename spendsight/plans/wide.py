@@ -389,7 +389,7 @@ def region_performance_collated(src: WideSource) -> DataFrame:
             .orderBy("region_name"))
 
 
-CUBE_KEYS = ("channel", "region_name", "audience_name", "month")
+DASHBOARD_KEYS = ("channel", "region_name", "audience_name", "month")
 
 
 def dashboard_cube(fact: DataFrame, campaigns: DataFrame, channels: DataFrame) -> DataFrame:
@@ -404,17 +404,17 @@ def dashboard_cube(fact: DataFrame, campaigns: DataFrame, channels: DataFrame) -
         "campaign_id", "channel_id", F.col("region").alias("region_name"),
         report_audience_name(F.col("target_audience")).alias("audience_name"),
         F.date_format("date", "yyyy-MM").alias("month"), *measures)
-    totals = rows.groupBy("campaign_id", "channel_id", *CUBE_KEYS[1:]).agg(*(F.sum(m).alias(m) for m in measures))
+    totals = rows.groupBy("campaign_id", "channel_id", *DASHBOARD_KEYS[1:]).agg(*(F.sum(m).alias(m) for m in measures))
     joined = (totals.join(campaigns.select("campaign_id"), "campaign_id")
               .join(channels.select("channel_id", "channel"), "channel_id")
-              .select("campaign_id", *CUBE_KEYS, *measures))
+              .select("campaign_id", *DASHBOARD_KEYS, *measures))
     nothing = fact.sparkSession.range(1).select(
         *(F.lit(None).cast(f.dataType).alias(f.name) for f in joined.schema.fields))
-    cube = joined.union(nothing).cube(*CUBE_KEYS).agg(
+    cube = joined.union(nothing).cube(*DASHBOARD_KEYS).agg(
         F.countDistinct("campaign_id").alias("campaigns"),
         *(F.coalesce(F.sum(m), F.lit(0)).cast(MEASURE_TYPES[m]).alias(m) for m in measures),
-        *(F.grouping(k).alias(f"_all_{k}") for k in CUBE_KEYS))
-    for k in CUBE_KEYS:  # rows without a date, and the empty row, count where the key is all values
+        *(F.grouping(k).alias(f"_all_{k}") for k in DASHBOARD_KEYS))
+    for k in DASHBOARD_KEYS:  # rows without a date, and the empty row, count where the key is all values
         cube = cube.where((F.col(f"_all_{k}") == 1) | F.col(k).isNotNull())
-    return cube.select(*CUBE_KEYS, "campaigns", *measures, decimal_ratio(
+    return cube.select(*DASHBOARD_KEYS, "campaigns", *measures, decimal_ratio(
         F.col("revenue"), F.col("cost"), 2, mode="half_even").alias("roas"))
