@@ -10,13 +10,16 @@ from pyspark.sql import SparkSession
 # Settings that matter for this workload at any scale: adaptive execution
 # re-plans joins and partition counts from runtime statistics, splits skewed
 # join partitions (one campaign can hold a large share of all records), and
-# keeps timestamps in UTC as the data is.
+# keeps timestamps in UTC as the data is. Streams keep one entry per record, which
+# RocksDB holds on disk instead of in executor memory.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

@@ -1,15 +1,13 @@
 """Structured Streaming jobs over arriving activity records.
 
 Records arrive as files in a landing folder, in ``loaded_at`` order. A later
-delivery of a ``performance_id`` replaces the earlier one. The jobs are built
-in two layers:
+delivery of a ``performance_id`` replaces the earlier one.
 
-* ``changes``: one stateful query keeps the counted delivery of every
-  ``performance_id`` in the state store and turns each arriving delivery into
-  change rows (retract the old contribution, add the new one). The change log
-  is written by Spark's exactly-once file sink.
-* ``totals`` and ``alerts``: queries over the change log; totals are sums of
-  signed changes, alerts a per-campaign stateful scan in arrival order.
+* ``changes``: a stateful aggregation turns each arriving delivery into signed
+  changes (retract the old contribution, add the new one).
+* ``totals`` and ``alerts``: running results, brought up to date by each batch.
+* ``incremental``: the star fact kept current from the same arrivals.
+* ``commits``: stores each batch's result once.
 
 Progress and state live in checkpoint folders, so a restarted query resumes
 without counting any record twice. No watermark is set: a record is never

@@ -1,93 +1,79 @@
 """Budget alerts: one alert per campaign when streamed spend first passes a share
 of its total scheduled budget.
 
-The change log is read as a stream and joined to the current campaigns (a
-static table); a stateful operator per campaign keeps the running spend in
-cents and whether the campaign has alerted. Within a batch the changes are
-applied in ``loaded_at`` order, all changes of one instant together, so the
-alert time is the first delivery time at which spend exceeds the threshold.
-Alerts go to Spark's exactly-once file sink, and the ``alerted`` flag in state
-keeps a restarted query from raising an alert again.
+The stored result holds each campaign's spend so far and its alert, if it has one. A
+batch's changes are summed per delivery time, and the alert time is the first at which
+the running spend exceeds the threshold. Running sums are taken within each hour, on top
+of the sum of the hours before, so a busy campaign is spread over many tasks. An alert
+stays as it was first raised.
 """
 
 from __future__ import annotations
 
-from fractions import Fraction
+from decimal import Decimal
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import DecimalType
 
-from spendsight.streaming.changes import decode_money
-from spendsight.streaming.totals import read_change_log
-
-ALERT_SCHEMA = "campaign_id string, alert_at_us long, spent_cents long, budget_cents long"
-ALERT_STATE = "spent_cents long, alerted boolean"
+from spendsight.streaming.commits import Fold
+from spendsight.streaming.totals import TOTAL_MONEY
 
 
 def total_budgets(campaigns: DataFrame) -> DataFrame:
-    """Per campaign: budget per day times inclusive scheduled days, in cents; positive only."""
+    """Per campaign: budget per day times inclusive scheduled days; positive only."""
     days = F.datediff("end_date", "start_date") + 1
-    total = (F.col("budget") * days).cast(DecimalType(22, 2))
-    return (campaigns.select("campaign_id", (total * 100).cast("long").alias("budget_cents"))
-                     .where(F.col("budget_cents") > 0))
-
-
-def _alert_function(min_pct: float):
-    share = Fraction(str(min_pct))
-
-    def scan(key, batches, state):
-        spent, alerted = (state.get if state.exists else (0, False))
-        # A hot campaign can bring a large share of a batch, so each arriving
-        # chunk is reduced to spend per delivery instant before merging; only
-        # the instants are kept, never the campaign's rows.
-        steps, budget = None, None
-        for chunk in batches:
-            if alerted or chunk.empty:
-                continue
-            budget = int(chunk["budget_cents"].iloc[0])
-            part = chunk.groupby("loaded_at_us", sort=False)["delta_cents"].sum()
-            steps = part if steps is None else pd.concat([steps, part]).groupby(level=0).sum()
-        if alerted or steps is None:
-            return
-        alert = None
-        for at, delta in steps.sort_index().items():
-            spent += int(delta)
-            if alert is None and Fraction(spent * 100) > share * budget:
-                alert = (key[0], int(at), spent, budget)
-        state.update((spent, alert is not None))
-        if alert is not None:
-            yield pd.DataFrame([alert], columns=["campaign_id", "alert_at_us", "spent_cents",
-                                                 "budget_cents"])
-
-    return scan
-
-
-def budget_alerts(changes: DataFrame, campaigns: DataFrame, min_pct: float = 90) -> DataFrame:
-    """Streaming alerts from a streaming change log and a static campaign table."""
-    deltas = (changes.join(total_budgets(campaigns), "campaign_id")
-              .select("campaign_id", "loaded_at_us", "budget_cents",
-                      (F.col("sign") * F.coalesce("cost_cents", F.lit(0))).alias("delta_cents")))
-    return (deltas.groupBy("campaign_id")
-            .applyInPandasWithState(_alert_function(min_pct), ALERT_SCHEMA, ALERT_STATE,
-                                    "append", GroupStateTimeout.NoTimeout))
-
-
-def run_alerts(spark: SparkSession, change_log: str, campaigns: DataFrame, output: str,
-               checkpoint: str, min_pct: float = 90) -> StreamingQuery:
-    alerts = budget_alerts(read_change_log(spark, change_log, stream=True), campaigns, min_pct)
-    query = (alerts.writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", checkpoint).option("path", output)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return query
-
-
-def read_alerts(spark: SparkSession, output: str) -> DataFrame:
-    """Stored alerts with their times and money restored."""
-    return spark.read.schema(ALERT_SCHEMA).parquet(output).select(
-        "campaign_id", F.timestamp_micros("alert_at_us").alias("alert_at"),
-        decode_money("spent_cents", "spent_at_alert"), decode_money("budget_cents", "total_budget"))
+    return (campaigns.select("campaign_id", (F.col("budget") * days).cast(TOTAL_MONEY)
+                             .alias("total_budget"))
+            .where(F.col("total_budget") > 0))
+
+
+def _running_spend(steps: DataFrame, before: DataFrame) -> DataFrame:
+    """Spend of each campaign after each delivery time of the batch."""
+    earlier_hours = (Window.partitionBy("campaign_id").orderBy("hour")
+                     .rowsBetween(Window.unboundedPreceding, -1))
+    hours = (steps.groupBy("campaign_id", "hour").agg(F.sum("change").alias("change"))
+             .join(before, "campaign_id", "left")
+             .select("campaign_id", "hour",
+                     (F.coalesce("spent", F.lit(0))
+                      + F.coalesce(F.sum("change").over(earlier_hours), F.lit(0))).alias("opening")))
+    so_far = Window.partitionBy("campaign_id", "hour").orderBy("loaded_at")
+    return steps.join(hours, ["campaign_id", "hour"]).select(
+        "campaign_id", "loaded_at",
+        (F.col("opening") + F.sum("change").over(so_far)).cast(TOTAL_MONEY).alias("spent"))
+
+
+def budget_alerts(campaigns: DataFrame, min_pct: float = 90) -> Fold:
+    """Adds a batch's changes to the spend per campaign and raises new alerts."""
+    budgets = total_budgets(campaigns)
+
+    def fold(previous: DataFrame | None, changes: DataFrame) -> DataFrame:
+        spark = changes.sparkSession
+        if previous is None:
+            previous = spark.createDataFrame(
+                [], "campaign_id string, spent decimal(22,2), alert struct<alert_at: timestamp, "
+                    "spent_at_alert: decimal(22,2), total_budget: decimal(22,2)>")
+        cost = F.coalesce("cost", F.lit(0))
+        steps = (changes.join(budgets, "campaign_id", "left_semi")
+                 .groupBy("campaign_id", "loaded_at")
+                 .agg(F.sum(F.when(F.col("sign") > 0, cost).otherwise(-cost)).cast(TOTAL_MONEY)
+                      .alias("change"))
+                 .withColumn("hour", F.date_trunc("hour", "loaded_at")))
+        passed = F.col("spent") * 100 > F.col("total_budget") * F.lit(Decimal(str(min_pct)))
+        first_passed = F.min(F.struct(F.col("loaded_at").alias("alert_at"),
+                                      F.col("spent").alias("spent_at_alert"), "total_budget"))
+        raised = (_running_spend(steps, previous.select("campaign_id", "spent"))
+                  .join(budgets, "campaign_id").where(passed)
+                  .groupBy("campaign_id").agg(first_passed.alias("raised")))
+        changed = steps.groupBy("campaign_id").agg(F.sum("change").alias("change"))
+        return (previous.join(changed, "campaign_id", "full").join(raised, "campaign_id", "left")
+                .select("campaign_id",
+                        (F.coalesce("spent", F.lit(0)) + F.coalesce("change", F.lit(0)))
+                        .cast(TOTAL_MONEY).alias("spent"),
+                        F.coalesce("alert", "raised").alias("alert")))
+
+    return fold
+
+
+def raised_alerts(stored: DataFrame) -> DataFrame:
+    """One row per campaign that has an alert."""
+    return stored.where(F.col("alert").isNotNull()).select("campaign_id", "alert.*")

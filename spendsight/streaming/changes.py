@@ -1,146 +1,57 @@
-"""Turn arriving deliveries into exactly-once change rows.
+"""Turn arriving deliveries into signed changes of the counted records.
 
-State per ``performance_id`` (in Spark's state store) is the delivery that
-currently counts. For every delivery that is later than it, in ``loaded_at``
-order, the operator emits a retraction of the counted contribution and an
-addition of the new one, both stamped with the new delivery's ``loaded_at``.
-Exact repeats (same ``loaded_at``) and deliveries older than the counted
-one change nothing. Summing signed changes therefore gives totals over the
-latest delivery of each record, at any point of the stream.
+A streaming aggregation keeps the deliveries of every ``performance_id`` in Spark's
+state store. Each batch reports the records that it touched, and only the deliveries
+later than the one that counted so far make changes: the old contribution is retracted
+and the new one added, both at the new delivery's ``loaded_at``. Exact repeats and
+deliveries older than the counted one change nothing, so summing signed changes gives
+totals over the latest delivery of each record at any point of the stream.
 
-Values travel as integers (money in cents, times in microseconds, dates in
-days), packed into one JSON payload while in state, so that state and sums
-are exact.
+A delivery is new when it carries the current batch's time. Spark stores that time with
+the batch, so a batch that is run again after a failure gives the same changes.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import DecimalType
 
 from spendsight.sources.tables import AD_PERFORMANCE
 
-VALUE_COLUMNS = ["campaign_id", "channel_id", "date_days", "cost_cents", "revenue_cents",
-                 "impressions", "clicks", "enrollments"]
-VALUE_SCHEMA = ("campaign_id string, channel_id int, date_days int, cost_cents long, "
-                "revenue_cents long, impressions long, clicks long, enrollments long")
-CHANGE_SCHEMA = ("performance_id long, loaded_at_us long, sign int, campaign_id string, "
-                 "channel_id int, date_days int, cost_cents long, revenue_cents long, "
-                 "impressions long, clicks long, enrollments long")
-CHANGE_COLUMNS = [c.split()[0] for c in CHANGE_SCHEMA.split(", ")]
+VALUES = ["campaign_id", "channel_id", "date", "cost", "revenue", "impressions", "clicks",
+          "enrollments"]
 
-# The state function sees a delivery as its time plus one opaque payload: the
-# values are packed into JSON on the JVM before the operator and unpacked
-# after it. Python then converts three columns per key instead of ten and
-# keeps a two-field state; that conversion is most of the operator's
-# per-key cost.
-PACKED_SCHEMA = "performance_id long, loaded_at_us long, sign int, payload string"
-STATE_SCHEMA = "loaded_at_us long, payload string"
 
-
-def _cents(c: str):
-    return (F.col(c) * 100).cast("long")
-
-
-def encode_records(records: DataFrame) -> DataFrame:
-    """Project raw records onto the exact integer encoding used in state."""
-    return records.select(
-        "performance_id", F.unix_micros("loaded_at").alias("loaded_at_us"), "campaign_id",
-        "channel_id", F.unix_date("date").alias("date_days"),
-        _cents("cost").alias("cost_cents"), _cents("revenue").alias("revenue_cents"),
-        F.col("impressions").cast("long").alias("impressions"),
-        F.col("clicks").cast("long").alias("clicks"),
-        F.col("enrollments").cast("long").alias("enrollments"))
-
-
-def pack_values(encoded: DataFrame) -> DataFrame:
-    """Key, delivery time and the delivery's values as one JSON payload."""
-    return encoded.select("performance_id", "loaded_at_us",
-                          F.to_json(F.struct(*VALUE_COLUMNS)).alias("payload"))
-
-
-def unpack_values(packed: DataFrame) -> DataFrame:
-    """Packed change rows back to the change-log columns (NULL fields stay NULL)."""
-    values = F.from_json("payload", VALUE_SCHEMA)
-    return packed.select("performance_id", "loaded_at_us", "sign",
-                         *[values[c].alias(c) for c in VALUE_COLUMNS])
-
-
-def delivery_function():
-    """The per-``performance_id`` state function.
-
-    Built as a closure so Spark ships it to Python workers by value; the
-    workers need pandas but not this package. Most keys bring one delivery
-    per batch, so that case skips sorting and de-duplication.
-    """
-    packed_columns = [c.split()[0] for c in PACKED_SCHEMA.split(", ")]
-
-    def apply_deliveries(key, batches, state):
-        """Change rows for the deliveries later than the counted one."""
-        frames = list(batches)
-        pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        times = pdf["loaded_at_us"].tolist()
-        payloads = pdf["payload"].tolist()
-        if len(times) == 1:
-            deliveries = [(times[0], payloads[0])]
-        else:
-            # Copies share a time and are identical, so the first of each time stands.
-            first = {}
-            for at, payload in zip(times, payloads):
-                first.setdefault(at, payload)
-            deliveries = sorted(first.items())
-        current = tuple(state.get) if state.exists else None
-        out_at, out_sign, out_payload = [], [], []
-        for at, payload in deliveries:
-            at = int(at)
-            if current is not None and at <= current[0]:
-                continue
-            if current is not None:
-                out_at.append(at)
-                out_sign.append(-1)
-                out_payload.append(current[1])
-            out_at.append(at)
-            out_sign.append(1)
-            out_payload.append(payload)
-            current = (at, payload)
-        if out_at:
-            state.update(current)
-            yield pd.DataFrame({packed_columns[0]: [int(key[0])] * len(out_at),
-                                packed_columns[1]: out_at, packed_columns[2]: out_sign,
-                                packed_columns[3]: out_payload})
-
-    return apply_deliveries
-
-
-def record_changes(records: DataFrame) -> DataFrame:
-    """Streaming change rows from a streaming DataFrame of raw records."""
-    packed = (pack_values(encode_records(records))
-              .groupBy("performance_id")
-              .applyInPandasWithState(delivery_function(), PACKED_SCHEMA, STATE_SCHEMA,
-                                      "append", GroupStateTimeout.NoTimeout))
-    return unpack_values(packed)
-
-
-def read_arrivals(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+def read_arrivals(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream raw records from Parquet files in a landing folder (or glob)."""
-    return (spark.readStream.schema(AD_PERFORMANCE)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(landing))
+    reader = spark.readStream.schema(AD_PERFORMANCE)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing)
 
 
-def run_change_log(spark: SparkSession, landing: str, change_log: str, checkpoint: str,
-                   files_per_batch: int = 1) -> StreamingQuery:
-    """Process everything that has arrived into the change log, then stop."""
-    changes = record_changes(read_arrivals(spark, landing, files_per_batch))
-    query = (changes.writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", checkpoint).option("path", change_log)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return query
+def _change(at: Column, sign: int, delivery: Column) -> Column:
+    return F.struct(at.alias("loaded_at"), F.lit(sign).alias("sign"),
+                    *[delivery[v].alias(v) for v in VALUES])
 
 
-def decode_money(cents: str, name: str):
-    return (F.col(cents).cast(DecimalType(38, 0)) / F.lit(100)).cast(DecimalType(22, 2)).alias(name)
+def record_changes(records: DataFrame) -> DataFrame:
+    """Streaming change rows: loaded_at, sign (1 adds, -1 retracts) and the record's values."""
+    now = F.current_timestamp()
+    delivery = F.struct("loaded_at", *VALUES, "arrived_at")
+    touched = (records.withColumn("arrived_at", now).groupBy("performance_id")
+               .agg(F.collect_set(delivery).alias("deliveries")))
+
+    counted = F.array_max(F.filter("deliveries", lambda d: d["arrived_at"] != F.col("now")))
+    later = F.array_sort(F.filter("deliveries", lambda d: F.col("counted").isNull()
+                                  | (d["loaded_at"] > F.col("counted")["loaded_at"])))
+    replaced = F.slice(F.concat(F.array("counted"), F.col("later")), F.lit(1), F.size("later"))
+    added = F.transform("later", lambda new: _change(new["loaded_at"], 1, new))
+    retracted = F.filter(
+        F.zip_with("later", replaced,
+                   lambda new, old: F.when(old.isNotNull(), _change(new["loaded_at"], -1, old))),
+        lambda change: change.isNotNull())
+    return (touched.withColumn("now", now)
+            .withColumn("counted", counted)
+            .withColumn("later", later)
+            .select(F.inline(F.concat(added, retracted))))

@@ -9,48 +9,68 @@ marker and is ignored by readers. Nothing is ever deleted.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
+# (stored result of the batch before or None, this batch's rows) -> this batch's result
+Fold = Callable[[DataFrame | None, DataFrame], DataFrame]
 
 
-def committed_attempts(spark: SparkSession, root: str) -> dict[int, str]:
-    """One committed attempt folder per batch id."""
-    fs, jvm = _fs(spark, root)
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/batch_id=*/attempt=*/_SUCCESS")
-    found = fs.globStatus(pattern) or []
+def committed_attempts(spark: SparkSession, root: str, batch: int | str = "*") -> dict[int, str]:
+    """One committed attempt folder per batch id, of one batch or of all."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(
+        f"{root.rstrip('/')}/batch_id={batch}/attempt=*/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     attempts: dict[int, str] = {}
-    for status in found:
+    for status in fs.globStatus(pattern) or []:
         attempt = status.getPath().getParent()
-        batch = int(attempt.getParent().getName().split("=", 1)[1])
-        path = attempt.toString()
-        if batch not in attempts or path < attempts[batch]:
-            attempts[batch] = path
+        number = int(attempt.getParent().getName().split("=", 1)[1])
+        attempts[number] = min(attempt.toString(), attempts.get(number, attempt.toString()))
     return attempts
 
 
-def batch_writer(root: str):
-    """A ``foreachBatch`` function writing each batch once, with its batch id."""
+def write_once(result: Callable[[], DataFrame], root: str, spark: SparkSession, batch_id: int) -> None:
+    """Store a batch's result unless an earlier run of the same batch did."""
+    if not committed_attempts(spark, root, batch_id):
+        result().write.parquet(f"{root.rstrip('/')}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
+
+def read_committed(spark: SparkSession, root: str, schema) -> DataFrame:
+    """The rows of all committed batches."""
+    paths = sorted(committed_attempts(spark, root).values())
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def run_folds(rows: DataFrame, folds: dict[str, Fold], checkpoint: str) -> StreamingQuery:
+    """Fold everything that has arrived into running results, then stop.
+
+    ``folds`` maps an output folder to the function that brings its result up to date.
+    Every batch stores a whole new result, so readers see totals after each batch, and a
+    batch reads one stored result, that of the batch before.
+    """
+    def update(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if batch_id in committed_attempts(spark, root):
-            return
-        target = f"{root.rstrip('/')}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.parquet(target)
+        batch = batch.persist()
+        for root, fold in folds.items():
+            before = committed_attempts(spark, root, batch_id - 1) if batch_id else {}
+            if batch_id and not before:
+                raise FileNotFoundError(f"{root} lacks the result of batch {batch_id - 1}")
+            previous = spark.read.parquet(before[batch_id - 1]) if before else None
+            write_once(lambda: fold(previous, batch), root, spark, batch_id)
+        batch.unpersist()
 
-    return write
+    query = (rows.writeStream.outputMode("update").foreachBatch(update)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+    return query
 
 
-def read_committed(spark: SparkSession, root: str, schema) -> DataFrame:
-    """All committed batches (empty with ``schema`` plus batch_id when none)."""
-    paths = sorted(committed_attempts(spark, root).values())
-    if not paths:
-        return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("long"))
-    return spark.read.parquet(*paths)
+def read_latest(spark: SparkSession, root: str) -> DataFrame:
+    """The result after the last committed batch."""
+    attempts = committed_attempts(spark, root)
+    if not attempts:
+        raise FileNotFoundError(f"no batch has been stored under {root}")
+    return spark.read.parquet(attempts[max(attempts)])

@@ -17,18 +17,18 @@ from pyspark.sql.streaming import StreamingQuery
 from spendsight.plans import star
 from spendsight.sources.tables import AD_PERFORMANCE
 from spendsight.streaming.changes import read_arrivals
-from spendsight.streaming.commits import batch_writer, read_committed
+from spendsight.streaming.commits import read_committed, write_once
 
 
 def run_fact_refresh(spark: SparkSession, landing: str, versions: str, checkpoint: str,
-                     files_per_batch: int = 1) -> StreamingQuery:
+                     files_per_batch: int | None = None) -> StreamingQuery:
     """Append every arrived batch's deliveries to the version log, then stop."""
     arrivals = read_arrivals(spark, landing, files_per_batch)
-    write = batch_writer(versions)
 
     def write_distinct(batch: DataFrame, batch_id: int) -> None:
         # repeats across batches are resolved when the fact is read, so no state is kept
-        write(batch.dropDuplicates(["performance_id", "loaded_at"]), batch_id)
+        write_once(lambda: batch.dropDuplicates(["performance_id", "loaded_at"]), versions,
+                   batch.sparkSession, batch_id)
 
     query = (arrivals.writeStream.foreachBatch(write_distinct)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -37,7 +37,7 @@ def run_fact_refresh(spark: SparkSession, landing: str, versions: str, checkpoin
 
 
 def delivered_records(spark: SparkSession, versions: str) -> DataFrame:
-    return read_committed(spark, versions, AD_PERFORMANCE).select(*AD_PERFORMANCE.names)
+    return read_committed(spark, versions, AD_PERFORMANCE)
 
 
 def current_fact(spark: SparkSession, versions: str) -> DataFrame:

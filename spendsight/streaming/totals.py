@@ -1,80 +1,61 @@
-"""Running totals maintained from the change log.
+"""Running totals kept up to date from signed changes.
 
-Totals are sums of signed changes, so the same expression serves a batch
-read of the change log (the exact current totals) and a streaming
-aggregation in update mode (new totals for the keys each batch touched).
-Each measure also carries a signed count of its non-null values, so a total
-is NULL exactly when no counted record has a value, as a plain SQL sum is.
+Each batch adds its changes to the stored totals. Every measure also carries a signed
+count of its non-null values, so a total is NULL exactly when no counted record has a
+value, as a plain SQL sum is. Changes are summed per key before they meet the stored
+totals, so a busy campaign shrinks inside each task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-
-from spendsight.streaming.changes import CHANGE_SCHEMA, decode_money
-from spendsight.streaming.commits import batch_writer, read_committed
-
-
-def _signed(measure: str) -> list[Column]:
-    sign = F.col("sign")
-    return [F.sum(sign * F.col(measure)).alias(f"{measure}_sum"),
-            F.sum(F.when(F.col(measure).isNotNull(), sign).otherwise(0)).alias(f"{measure}_n")]
-
-
-def _total(measure: str, name: str, money: bool) -> Column:
-    has = F.col(f"{measure}_n") > 0
-    if money:
-        return F.when(has, decode_money(f"{measure}_sum", name)).alias(name)
-    return F.when(has, F.col(f"{measure}_sum")).cast("bigint").alias(name)
-
-
-def campaign_totals(changes: DataFrame) -> DataFrame:
-    """Per campaign_id (NULL is a group): records, cost, revenue, clicks, enrollments."""
-    sums = changes.groupBy("campaign_id").agg(
-        F.sum("sign").alias("records"),
-        *_signed("cost_cents"), *_signed("revenue_cents"), *_signed("clicks"),
-        *_signed("enrollments"))
-    return sums.select("campaign_id", F.col("records").cast("bigint").alias("records"),
-                       _total("cost_cents", "cost", True), _total("revenue_cents", "revenue", True),
-                       _total("clicks", "clicks", False), _total("enrollments", "enrollments", False))
-
-
-def daily_channel_totals(changes: DataFrame) -> DataFrame:
-    """Per (date, channel_id) of dated records: funnel, cost and revenue totals."""
-    sums = (changes.where(F.col("date_days").isNotNull())
-            .groupBy("date_days", "channel_id").agg(
-                F.sum("sign").alias("records"),
-                *_signed("impressions"), *_signed("clicks"), *_signed("enrollments"),
-                *_signed("cost_cents"), *_signed("revenue_cents")))
-    return sums.select(
-        F.date_from_unix_date("date_days").alias("date"), "channel_id",
-        F.col("records").cast("bigint").alias("records"),
-        _total("impressions", "impressions", False), _total("clicks", "clicks", False),
-        _total("enrollments", "enrollments", False), _total("cost_cents", "cost", True),
-        _total("revenue_cents", "revenue", True))
-
-
-def read_change_log(spark: SparkSession, change_log: str, stream: bool = False) -> DataFrame:
-    reader = spark.readStream if stream else spark.read
-    return reader.schema(CHANGE_SCHEMA).parquet(change_log)
-
-
-def run_totals(spark: SparkSession, change_log: str, totals, output: str,
-               checkpoint: str) -> StreamingQuery:
-    """Stream updated totals for every key a batch touches into ``output``."""
-    updates = totals(read_change_log(spark, change_log, stream=True))
-    query = (updates.writeStream.outputMode("update").foreachBatch(batch_writer(output))
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
-    return query
-
-
-def current_totals(spark: SparkSession, output: str, keys: list[str], schema) -> DataFrame:
-    """The latest emitted totals per key, keeping keys that still have records."""
-    updates = read_committed(spark, output, schema)
-    latest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return (updates.withColumn("_n", F.row_number().over(latest))
-                   .where((F.col("_n") == 1) & (F.col("records") > 0))
-                   .drop("_n", "batch_id"))
+from pyspark.sql.types import DecimalType
+
+from spendsight.streaming.commits import Fold
+
+TOTAL_MONEY = DecimalType(22, 2)
+MONEY_MEASURES = ("cost", "revenue")
+
+
+def _total_type(measure: str):
+    return TOTAL_MONEY if measure in MONEY_MEASURES else "bigint"
+
+
+def running_totals(keys: list[str], measures: list[str]) -> Fold:
+    """Adds a batch's changes to the totals per ``keys`` (NULL is a group of its own)."""
+    def fold(previous: DataFrame | None, changes: DataFrame) -> DataFrame:
+        sign = F.col("sign")
+        partial = changes.select(
+            *keys, sign.cast("bigint").alias("records"),
+            *[F.when(sign > 0, F.col(m)).otherwise(-F.col(m)).cast(_total_type(m)).alias(m)
+              for m in measures],
+            *[F.when(F.col(m).isNotNull(), sign).otherwise(0).cast("bigint").alias(f"{m}_values")
+              for m in measures])
+        if previous is not None:
+            partial = previous.unionByName(partial)
+        return partial.groupBy(*keys).agg(
+            F.sum("records").alias("records"),
+            *[F.sum(m).cast(_total_type(m)).alias(m) for m in measures],
+            *[F.sum(f"{m}_values").alias(f"{m}_values") for m in measures])
+
+    return fold
+
+
+campaign_totals = running_totals(["campaign_id"], ["cost", "revenue", "clicks", "enrollments"])
+
+
+def daily_channel_totals(previous: DataFrame | None, changes: DataFrame) -> DataFrame:
+    """Totals per activity day and channel; records without a date are left out."""
+    fold = running_totals(["date", "channel_id"],
+                          ["impressions", "clicks", "enrollments", "cost", "revenue"])
+    return fold(previous, changes.where(F.col("date").isNotNull()))
+
+
+def current_totals(stored: DataFrame) -> DataFrame:
+    """Stored totals of the keys that still have records, without the helper counts."""
+    helpers = [c for c in stored.columns if c.endswith("_values")]
+    measures = [c.removesuffix("_values") for c in helpers]
+    return (stored.where(F.col("records") > 0)
+            .withColumns({m: F.when(F.col(f"{m}_values") > 0, F.col(m)) for m in measures})
+            .drop(*helpers))
