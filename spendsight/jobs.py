@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendsight.operators import profiles
-from spendsight.plans import batch, forecast, quality, reports, star, wide, workbook
+from spendsight.plans import (
+    batch, cleaning, forecast, ledgers, quality, reports, star, wide, workbook)
 from spendsight.session import scratch_path
 from spendsight.sources import conform, star_store
-from spendsight.sources.tables import Inputs, WorkbookInputs
+from spendsight.sources.tables import Inputs, WorkbookInputs, read_table
 
 
 def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -310,6 +311,17 @@ def region_performance_collated(spark: SparkSession, folder: str) -> DataFrame:
     return wide.region_performance_collated(_wide(spark, folder))
 
 
+# --- books kept over time ----------------------------------------------------
+
+def month_end_closings(spark: SparkSession, folder: str) -> DataFrame:
+    return ledgers.month_end_closings(Inputs.read(spark, folder).ad_performance)
+
+
+def daily_budget_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    raw = Inputs.read(spark, folder)
+    return ledgers.daily_budget_ledger(star.fact_records(raw.ad_performance), raw.campaign_meta)
+
+
 # --- audits and profiles -----------------------------------------------------
 
 def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -373,6 +385,14 @@ def spend_revenue_regression(spark: SparkSession, folder: str) -> DataFrame:
     return quality.spend_revenue_regression(wide.wide_view(*_inputs(spark, folder)))
 
 
+def clean_fact_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned records that have a date; those without one are stored beside them."""
+    fact, _, _ = _inputs(spark, folder)
+    cleaned = cleaning.clean_fact(fact, read_table(spark, folder, "sheet_regions"))
+    dated, _ = cleaning.store_clean_fact(cleaned, scratch_path(spark, "clean-fact"))
+    return dated
+
+
 # --- validation --------------------------------------------------------------
 
 def conform_raw_fact(spark: SparkSession, folder: str) -> DataFrame:
@@ -415,6 +435,15 @@ def workbook_channel_performance(spark: SparkSession, folder: str) -> DataFrame:
     return workbook.workbook_channel_performance(*_workbook(spark, folder))
 
 
+def workbook_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    return workbook.workbook_dashboard(*_workbook(spark, folder))
+
+
+def reconcile_workbook_star(spark: SparkSession, folder: str) -> DataFrame:
+    fact, _, _ = _inputs(spark, folder)
+    return ledgers.reconcile_workbook(fact, read_table(spark, folder, "sheet_performance"))
+
+
 def workbook_report_columns(spark: SparkSession, folder: str) -> DataFrame:
     return workbook.workbook_report_columns(WorkbookInputs.read(spark, folder).performance)
 
@@ -429,3 +458,11 @@ def monthly_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def marketing_report_batch(spark: SparkSession, folder: str) -> DataFrame:
     """All wide-table reports from one pass over the fact, each stored in its own folder."""
     return batch.write_report_batch(_wide(spark, folder), scratch_path(spark, "reports"))
+
+
+def star_report_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """The star's eleven reports, from its published tables, each stored beside them."""
+    target = star_store.star_namespace(spark, folder)
+    if not star_store.is_published(spark, target):
+        publish_star_tables(spark, folder)
+    return batch.write_star_reports(spark, target)

@@ -10,9 +10,10 @@ count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from spendsight.plans import wide
+from spendsight.plans import reports, wide
+from spendsight.plans.star import Star, labelled_fact
 from spendsight.sources import star_store
 
 REPORTS = {
@@ -50,3 +51,28 @@ def report_batch(src: wide.WideSource) -> dict[str, DataFrame]:
 def write_report_batch(src: wide.WideSource, target: str) -> DataFrame:
     """Publish every report under ``target``; one row per report with its row count."""
     return star_store.publish_tables(report_batch(src), target)
+
+
+def write_star_reports(spark: SparkSession, namespace: str) -> DataFrame:
+    """Run the star's reports from its published tables and store each beside them.
+
+    Only the namespace is needed. One row per report with its stored row count; a rerun
+    replaces what readers see.
+    """
+    star = Star(**star_store.read_tables(spark, namespace))
+    fact, campaigns = labelled_fact(star), star.campaign
+    results = {
+        "campaign_revenue": reports.campaign_revenue(fact, campaigns),
+        "campaign_profit": reports.campaign_profit(fact, campaigns),
+        "high_roi_campaigns": reports.high_roi_campaigns(fact, campaigns),
+        "above_average_roi_campaigns": reports.above_average_roi_campaigns(fact, campaigns),
+        "audience_enrollments": reports.audience_enrollments(fact),
+        "ctr_outliers": reports.ctr_outliers(fact),
+        "weekend_performance": reports.weekend_performance(fact),
+        "top_campaigns": reports.top_campaigns(fact),
+        "budget_pacing": reports.budget_pacing(fact, campaigns),
+        "lead_conversion": reports.lead_conversion(fact),
+        "top_segments": reports.top_segments(fact),
+    }
+    stored = star_store.publish_tables(results, f"{namespace}/_reports")
+    return stored.withColumnRenamed("table_name", "report_name")

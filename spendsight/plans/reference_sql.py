@@ -584,6 +584,104 @@ UNION ALL SELECT 'channel_rates', CAST(channel_id AS VARCHAR), NULL, {_too_long(
 FROM channel_rates"""
 
 
+MONTH_END_CLOSINGS_SQL = """
+WITH closings AS (SELECT DISTINCT date_trunc('month', loaded_at)::date AS closing FROM ad_performance),
+known AS (
+  SELECT closing, p.* FROM closings JOIN ad_performance p ON date_trunc('month', p.loaded_at)::date <= closing
+  QUALIFY row_number() OVER (PARTITION BY closing, performance_id ORDER BY loaded_at DESC) = 1),
+totals AS (
+  SELECT closing, date_trunc('month', date)::date AS activity, count(*) AS records,
+         coalesce(sum(cost), 0) AS cost, coalesce(sum(revenue), 0) AS revenue
+  FROM known WHERE date IS NOT NULL GROUP BY ALL),
+earlier AS (SELECT closing, lag(closing) OVER (ORDER BY closing) AS before FROM closings)
+SELECT year(t.closing) AS close_year, month(t.closing) AS close_month, year(t.activity) AS year,
+       month(t.activity) AS month, t.records, t.cost, t.revenue, t.revenue - b.revenue AS revenue_change
+FROM totals t JOIN earlier e ON e.closing = t.closing
+LEFT JOIN totals b ON b.closing = e.before AND b.activity = t.activity
+"""
+
+DAILY_BUDGET_LEDGER_SQL = """
+WITH days AS (SELECT unnest(generate_series(DATE '2024-01-01', DATE '2025-12-31', INTERVAL 1 DAY))::date AS day),
+versions AS (SELECT DISTINCT campaign_id, budget, start_date, end_date, updated_at FROM campaign_meta),
+in_force AS (
+  SELECT campaign_id, day, budget, start_date, end_date FROM versions, days
+  QUALIFY row_number() OVER (PARTITION BY campaign_id, day ORDER BY updated_at::date <= day DESC,
+    CASE WHEN updated_at::date <= day THEN updated_at END DESC, updated_at) = 1),
+fact AS (SELECT * FROM ad_performance
+  QUALIFY row_number() OVER (PARTITION BY performance_id ORDER BY loaded_at DESC) = 1),
+spent AS (SELECT campaign_id, date AS day, coalesce(sum(cost), 0) AS spent FROM fact GROUP BY ALL),
+ledger AS (
+  SELECT f.campaign_id, f.day,
+         CASE WHEN f.day BETWEEN start_date AND end_date THEN coalesce(budget, 0) ELSE 0 END AS planned,
+         coalesce(s.spent, 0) AS spent
+  FROM in_force f LEFT JOIN spent s ON s.campaign_id = f.campaign_id AND s.day = f.day
+  WHERE f.day BETWEEN start_date AND end_date OR s.day IS NOT NULL)
+SELECT *, sum(planned) OVER running AS planned_to_date, sum(spent) OVER running AS spent_to_date
+FROM ledger WINDOW running AS (PARTITION BY campaign_id ORDER BY day)
+"""
+
+RECONCILE_WORKBOOK_STAR_SQL = """
+WITH fact AS (SELECT * FROM ad_performance
+  QUALIFY row_number() OVER (PARTITION BY performance_id ORDER BY loaded_at DESC) = 1),
+s AS (SELECT campaign_id, channel_id, year(date) AS year, month(date) AS month, count(*) AS records,
+             sum(enrollments) AS enrollments, sum(cost) AS cost, sum(revenue) AS revenue
+      FROM fact GROUP BY ALL),
+w AS (SELECT campaign_id, channel_id, date_year AS year, date_month_index AS month, count(*) AS records,
+             sum(enrollments) AS enrollments, sum(cost_inr) FILTER (NOT isnan(cost_inr)) AS cost,
+             sum(revenue_inr) FILTER (NOT isnan(revenue_inr)) AS revenue
+      FROM sheet_performance GROUP BY ALL),
+both_sides AS (
+  SELECT coalesce(s.campaign_id, w.campaign_id) AS campaign_id, coalesce(s.channel_id, w.channel_id) AS channel_id,
+         coalesce(s.year, w.year) AS year, coalesce(s.month, w.month) AS month,
+         coalesce(s.records, 0) AS star_records, coalesce(w.records, 0) AS workbook_records,
+         coalesce(s.enrollments, 0)::bigint AS star_enrollments,
+         coalesce(w.enrollments, 0)::bigint AS workbook_enrollments,
+         coalesce(s.cost, 0) AS star_cost, coalesce(w.cost, 0) AS workbook_cost,
+         coalesce(s.revenue, 0) AS star_revenue, coalesce(w.revenue, 0) AS workbook_revenue
+  FROM s FULL JOIN w ON s.campaign_id IS NOT DISTINCT FROM w.campaign_id
+    AND s.channel_id IS NOT DISTINCT FROM w.channel_id
+    AND s.year IS NOT DISTINCT FROM w.year AND s.month IS NOT DISTINCT FROM w.month)
+SELECT *, star_records = workbook_records AND star_enrollments = workbook_enrollments
+          AND abs(star_cost::double - workbook_cost) < 0.01
+          AND abs(star_revenue::double - workbook_revenue) < 0.01 AS agrees
+FROM both_sides
+"""
+
+WORKBOOK_DASHBOARD_SQL = """
+WITH campaigns AS (SELECT * FROM campaign_meta
+  QUALIFY row_number() OVER (PARTITION BY campaign_id ORDER BY updated_at DESC) = 1),
+matched AS (
+  SELECT p.* REPLACE (CASE WHEN isfinite(cost_inr) THEN cost_inr END AS cost_inr,
+                      CASE WHEN isfinite(revenue_inr) THEN revenue_inr END AS revenue_inr,
+                      CASE WHEN isfinite(ctr) THEN ctr END AS ctr, CASE WHEN isfinite(cpc) THEN cpc END AS cpc,
+                      CASE WHEN isfinite(cpl) THEN cpl END AS cpl),
+         campaign_name, creative_asset, channel, target_audience, region
+  FROM sheet_performance p JOIN campaigns USING (campaign_id) JOIN channel_rates USING (channel_id)
+  JOIN sheet_audiences USING (target_audience_id) JOIN sheet_regions USING (region_id)),
+members AS (
+  SELECT 'overall' AS dimension, 'all' AS member, * FROM matched
+  UNION ALL SELECT 'campaign', campaign_name, * FROM matched
+  UNION ALL SELECT 'channel', channel, * FROM matched
+  UNION ALL SELECT 'region', region, * FROM matched
+  UNION ALL SELECT 'audience', target_audience, * FROM matched
+  UNION ALL SELECT 'creative_asset', creative_asset, * FROM matched WHERE creative_asset IS NOT NULL
+  UNION ALL SELECT 'month', date_year || '-' || date_month_index, * FROM matched),
+sums AS (
+  SELECT dimension, member, coalesce(sum(impressions), 0)::bigint AS impressions,
+         coalesce(sum(clicks), 0)::bigint AS clicks, coalesce(sum(leads), 0)::bigint AS leads,
+         coalesce(sum(applications), 0)::bigint AS applications,
+         coalesce(sum(enrollments), 0)::bigint AS enrollments, coalesce(sum(cost_inr), 0) AS cost_inr,
+         coalesce(sum(revenue_inr), 0) AS revenue_inr, avg(ctr) AS avg_ctr, avg(cpc) AS avg_cpc,
+         avg(cpl) AS avg_cpl
+  FROM members GROUP BY ALL)
+SELECT s.dimension, s.member, s.impressions, s.clicks, s.leads, s.applications, s.enrollments, s.cost_inr,
+       s.revenue_inr, s.revenue_inr / nullif(s.cost_inr, 0) AS roas,
+       100 * s.cost_inr / nullif(o.cost_inr, 0) AS cost_share_pct,
+       100 * s.revenue_inr / nullif(o.revenue_inr, 0) AS revenue_share_pct, s.avg_ctr, s.avg_cpc, s.avg_cpl
+FROM sums s, (SELECT cost_inr, revenue_inr FROM sums WHERE dimension = 'overall') o
+"""
+
+
 REFERENCE_SQL = {
     "build_campaign_star": STAR_FACT_SQL,
     "read_star_fact": STAR_FACT_SQL,
@@ -657,5 +755,9 @@ REFERENCE_SQL = {
     "workbook_overall_performance": WORKBOOK_OVERALL_PERFORMANCE_SQL,
     "workbook_channel_performance": WORKBOOK_CHANNEL_PERFORMANCE_SQL,
     "workbook_report_columns": WORKBOOK_REPORT_COLUMNS_SQL,
+    "workbook_dashboard": WORKBOOK_DASHBOARD_SQL,
+    "reconcile_workbook_star": RECONCILE_WORKBOOK_STAR_SQL,
+    "month_end_closings": MONTH_END_CLOSINGS_SQL,
+    "daily_budget_ledger": DAILY_BUDGET_LEDGER_SQL,
     "publish_star_tables": PUBLISHED_STAR_COUNTS_SQL,
 }

@@ -201,6 +201,14 @@ def star_fact(fact: DataFrame, audience: DataFrame | Numbered,
     return with_date_key(with_row_ratios(normalized)).select(*FACT_COLUMNS)
 
 
+def labelled_fact(star: Star) -> DataFrame:
+    """The stored fact with its audience and region names in place of their keys."""
+    audience = star.audience.select("audience_id", F.col("audience_name").alias("target_audience"))
+    region = star.region.select("region_id", F.col("region_name").alias("region"))
+    return (star.fact.join(broadcast_if_small(audience), "audience_id", "left")
+            .join(broadcast_if_small(region), "region_id", "left"))
+
+
 def build_star(inputs: Inputs) -> Star:
     """Build all six star tables from raw records, campaigns and channels."""
     spark = inputs.ad_performance.sparkSession

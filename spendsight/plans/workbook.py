@@ -22,6 +22,11 @@ def without_nan(c: Column) -> Column:
     return F.when(~F.isnan(c), c)
 
 
+def finite(name: str) -> Column:
+    """The column without NaN and infinite numbers."""
+    return F.when(F.abs(name) < float("inf"), F.col(name))
+
+
 def clean_sheet(performance: DataFrame) -> DataFrame:
     return performance.withColumns({m: without_nan(F.col(m)) for m in MEASURES})
 
@@ -88,3 +93,42 @@ def workbook_report_columns(performance: DataFrame) -> DataFrame:
     }
     return sheet.select("record_id", *[F.coalesce(F.col(k), v).alias(k) for k, v in computed.items()],
                         F.col("date_year").alias("year"), F.col("date_month_index").alias("month"))
+
+
+def workbook_dashboard(performance: DataFrame, campaigns: DataFrame, channels: DataFrame,
+                       audiences: DataFrame, regions: DataFrame) -> DataFrame:
+    """All dashboard figures: overall and per campaign, channel, region, audience, asset and month.
+
+    Rows are totalled per key set first, so the seven groupings expand totals, not sheet
+    rows. The overall row exists even when no row matches.
+    """
+    sums = [*FUNNEL, "cost_inr", "revenue_inr"]
+    means = ["ctr", "cpc", "cpl"]
+    sheet = performance.withColumns({m: finite(m) for m in MEASURES})
+    totals = sheet.groupBy("campaign_id", "channel_id", "target_audience_id", "region_id",
+                           "date_year", "date_month_index").agg(
+        *[F.sum(c).alias(c) for c in [*sums, *means]], *[F.count(m).alias(f"{m}_n") for m in means])
+    measures = [*sums, *means, *(f"{m}_n" for m in means)]
+    joined = (totals.join(campaigns.select("campaign_id", "campaign_name", "creative_asset"), "campaign_id")
+              .join(channels.select("channel_id", "channel"), "channel_id")
+              .join(audiences, "target_audience_id").join(regions, "region_id"))
+    members = {"overall": F.lit("all"), "campaign": F.col("campaign_name"), "channel": F.col("channel"),
+               "region": F.col("region"), "audience": F.col("target_audience"),
+               "creative_asset": F.col("creative_asset"),
+               "month": F.concat_ws("-", "date_year", "date_month_index")}
+    each = F.inline(F.array(*[F.struct(F.lit(d).alias("dimension"), m.alias("member"))
+                              for d, m in members.items()]))
+    rows = joined.select(each, *measures).where(F.col("member").isNotNull())
+    empty = performance.sparkSession.createDataFrame([("overall", "all")], "dimension string, member string")
+    figures = rows.unionByName(empty, allowMissingColumns=True).groupBy("dimension", "member").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in measures])
+    overall = figures.where(F.col("dimension") == "overall")
+
+    def share(measure: str) -> Column:
+        return double_ratio(100 * F.col(measure), overall.select(measure).scalar())
+
+    return figures.select(
+        "dimension", "member", *[F.col(c).cast("bigint").alias(c) for c in FUNNEL],
+        "cost_inr", "revenue_inr", double_ratio(F.col("revenue_inr"), F.col("cost_inr")).alias("roas"),
+        share("cost_inr").alias("cost_share_pct"), share("revenue_inr").alias("revenue_share_pct"),
+        *[double_ratio(F.col(m), F.col(f"{m}_n")).alias(f"avg_{m}") for m in means])
