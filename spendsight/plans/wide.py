@@ -334,22 +334,18 @@ def region_channel_performance(src: WideSource) -> DataFrame:
 def monthly_channel_trend(src: WideSource) -> DataFrame:
     """Monthly revenue and cost per channel with the change from the prior month.
 
-    The prior month is found by an equi-join on the previous calendar month
-    (not ``lag``), so a gap month gives NULL rather than comparing with an
-    older month.
+    A channel's row before counts only when it is of the month before, so a gap month
+    gives NULL rather than comparing with an older month.
     """
-    totals = src.rollup(["channel", "year", "month"],
-                    sums=["revenue", "cost"])
-    month_index = F.col("year") * 12 + F.col("month") - 1
-    current = totals.withColumn("_m", month_index)
-    prior = totals.select("channel", (month_index + 1).alias("_m"),
-                          F.col("revenue").alias("_prior"))
+    totals = src.rollup(["channel", "year", "month"], sums=["revenue", "cost"])
+    month_index = F.col("year") * 12 + F.col("month")
+    before = Window.partitionBy("channel").orderBy("_m")
+    prior = F.when(F.lag("_m").over(before) == F.col("_m") - 1, F.lag("revenue").over(before))
     change = decimal_ratio(F.col("revenue") - F.col("_prior"), F.col("_prior"), 1,
                            scale_by=100, mode="half_even").cast("double")
-    return (current.join(prior, ["channel", "_m"], "left")
-                   .select("channel", "year", "month", "revenue", "cost",
-                           change.alias("revenue_change_pct"))
-                   .orderBy("channel", "year", "month"))
+    return (totals.withColumn("_m", month_index).withColumn("_prior", prior)
+            .select("channel", "year", "month", "revenue", "cost", change.alias("revenue_change_pct"))
+            .orderBy("channel", "year", "month"))
 
 
 def audience_region_roi_trend(src: WideSource) -> DataFrame:
