@@ -14,7 +14,7 @@ from spendsight.llm.components import connected_components
 from spendsight.llm.fm_index import FmIndex
 from spendsight.llm.passages import remove_repeated_passages
 from spendsight.llm.simhash import drop_near_duplicates, fingerprint, near_duplicates, near_links
-from spendsight.llm.toxicity import document_toxicity, judge_toxicity, train_chain
+from spendsight.llm.toxicity import CATEGORIES, document_toxicity, judge_toxicity, train_chain
 from spendsight.llm.warc import read_archives, write_archives
 
 
@@ -114,6 +114,19 @@ def test_toxicity_on_texts_it_has_not_seen(spark, sf_medium, odd_docs):
     assert document_toxicity(spark, sf_medium).count() == docs.count()
 
 
+def test_toxicity_recall_in_each_language(spark, sf_medium):
+    folder = os.path.join(os.path.dirname(sf_medium), "sf0.1")
+    docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
+    held = F.xxhash64("text") % 2 == 0
+    chain = train_chain(docs.where(~held), labels)
+    toxic = docs.where(held).join(labels.where("toxic = 1"), "doc_id").select("doc_id", "lang")
+    rows = judge_toxicity(docs.where(held), chain).join(toxic, "doc_id").collect()
+    for lang in ["de", "en", "es", "fr"]:
+        own = [r for r in rows if r.lang == lang]
+        assert np.mean([r.toxic for r in own]) > 0.85, lang
+        assert all(any(r[c] > 0.5 for r in own) for c in CATEGORIES), lang
+
+
 def test_archives_round_trip(spark, tmp_path):
     html = ["<p>é</p>", "", None, "<p>é</p>", "x\r\n\r\ny" * 50_000, "<p>é</p>"]
     pages = spark.createDataFrame([(9 - i, None if i == 1 else f"http://a/ {i}\n", h) for i, h in enumerate(html)],
