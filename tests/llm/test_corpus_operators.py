@@ -16,6 +16,7 @@ from spendsight.llm.passages import remove_repeated_passages
 from spendsight.llm.simhash import drop_near_duplicates, fingerprint, near_duplicates, near_links
 from spendsight.llm.toxicity import CATEGORIES, document_toxicity, judge_toxicity, train_chain
 from spendsight.llm.warc import read_archives, write_archives
+from spendsight.operators.broadcast import measured_bytes
 
 
 def components(nodes, edges):
@@ -101,6 +102,14 @@ def test_passages_equal_brute_force(spark, odd_docs, no_docs):
     assert remove_repeated_passages(no_docs).count() == 0
 
 
+def test_measured_size_counts_what_arrays_hold(spark):
+    rows = spark.range(3).select("id", F.sequence(F.lit(1), F.lit(10_000)).alias("a"),
+                                 F.array(F.struct(F.lit("x" * 5_000).alias("s"))).alias("b"))
+    assert measured_bytes(rows) > 3 * (10_000 * 4 + 5_000)
+    nothing = spark.createDataFrame([(None, None, None)], "a array<int>, m map<string, int>, s struct<t: string>")
+    assert 0 < measured_bytes(nothing) < 200
+
+
 def test_toxicity_on_texts_it_has_not_seen(spark, sf_medium, odd_docs):
     docs, labels = (spark.read.parquet(f"{sf_medium}/{t}.parquet") for t in ("documents", "labels"))
     held = F.crc32(F.col("doc_id").cast("string")) % 4 == 0
