@@ -12,9 +12,12 @@ doesn't depend on the order of work.
    fetched once, from its first document, and sent to the shard of its anchor.
 3. Each shard builds a compressed FM-index of its stretches and streams them through
    it: backward search finds for every window the first document that has it.
-4. The found ranges go back to all documents with such a stretch.
+4. Where many different texts surround one passage, its anchor has more stretches
+   than an index should hold. These are cut into windows instead, which are grouped
+   by their hashes, so they spread over all tasks and equal windows still meet.
+5. The found ranges go back to all documents with such a stretch.
 
-Copies of one text cost one stretch each in step 3, however many there are.
+Copies of one text cost one stretch each in steps 3 and 4, however many there are.
 
 Edge cases: null, empty and short texts have no window and lose nothing. Rows that
 repeat an id are one document to others and don't shorten each other. Rows without
@@ -28,7 +31,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendsight.llm.fm_index import FmIndex
@@ -37,7 +40,7 @@ from spendsight.operators.broadcast import broadcast_if_small
 
 WINDOW_WORDS, ANCHOR_WORDS = 50, 10
 CHUNK_BYTES = 4 << 20       # texts are hashed together in chunks of about this size
-SHARD_WORDS = 1_000_000     # a task starts a new index after this many words
+SHARD_WORDS = 1_000_000     # a task starts a new index after this many words; an anchor with more is cut into windows
 WHITE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 BASE, STEP = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93  # odd, so both have inverses modulo 2 ** 64
 
@@ -155,7 +158,46 @@ def _fetch(window: int):
     return run
 
 
-def _search(window: int):
+def _window_hashes(window: int):
+    """Cuts stretches into their windows, each with two hashes of its words."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            texts = [np.frombuffer(t.as_py(), np.uint64) for t in batch.column(4)]
+            words, sizes = np.concatenate(texts), np.array([len(t) for t in texts])
+            count = sizes - window + 1
+            row = np.repeat(np.arange(len(texts)), count)
+            at = np.arange(len(row)) - (np.cumsum(count) - count)[row]
+            start = (np.cumsum(sizes) - sizes)[row] + at
+            hashes = []
+            for base in (STEP, BASE):
+                sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * _powers(base, len(words))[:-1])])
+                inverse = _powers(pow(base, -1, 1 << 64), len(words))
+                hashes.append(pa.array(_mixed((sums[start + window] - sums[start]) * inverse[start]).view(np.int64)))
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(i).take(pa.array(row)) for i in range(4)), pa.array(at), *hashes],
+                ["anchor", "content", "last", "doc_id", "at", "hash", "other_hash"])
+
+    return run
+
+
+def _owners_by_window(fetched: DataFrame, window: int) -> DataFrame:
+    """What ``_search`` finds, without holding the stretches of an anchor together."""
+    windows = stored(fetched.mapInArrow(
+        _window_hashes(window), "anchor bigint, content bigint, last bigint, doc_id bigint, at bigint, "
+        "hash bigint, other_hash bigint"), "windows")
+    same = ["anchor", "hash", "other_hash"]
+    first = stored(windows.groupBy(*same).agg(F.min("doc_id").alias("owner"), F.max("last").alias("latest"))
+                   .where("owner < latest").drop("latest"), "window-owners")
+    found = windows.join(broadcast_if_small(first), same).where("owner < last")
+    # neighbouring windows with one owner are at a constant distance from their rank
+    rank = F.row_number().over(Window.partitionBy("anchor", "content", "owner").orderBy("at"))
+    return found.withColumn("run", F.col("at") - rank).groupBy("anchor", "content", "owner", "run").agg(
+        F.min("at").alias("from_window"), (F.max("at") + 1).alias("to_window")).drop("run")
+
+
+def _search(window: int, shard_words: int):
     """Builds an index of each shard's stretches (sorted by anchor) and looks up all their windows.
 
     Only windows are reported that some document with the stretch has to lose.
@@ -176,7 +218,7 @@ def _search(window: int):
         size = 0
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns)):
-                if size >= SHARD_WORDS and row[0] != rows[-1][0]:
+                if size >= shard_words and row[0] != rows[-1][0]:
                     yield look_up(rows)
                     rows, size = [], 0
                 rows.append(row)
@@ -196,37 +238,48 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "text_hash", "n_removed", "kept"])
 
 
-def repeated_ranges(described: DataFrame, docs: DataFrame, window: int) -> DataFrame:
+def _first_texts(wanted: DataFrame, docs: DataFrame, window: int) -> DataFrame:
+    """The wanted stretches with the hashes of their words, from the first document of each."""
+    by_doc = stored(wanted.groupBy("doc_id", "text_hash").agg(
+        F.collect_list(F.struct("anchor", "content", "last", "start", "windows")).alias("wanted")), "wanted-stretches")
+    texts = docs.join(broadcast_if_small(by_doc), ["doc_id", "text_hash"])
+    return texts.select("doc_id", "text", "wanted").mapInArrow(
+        _fetch(window), "anchor bigint, content bigint, last bigint, doc_id bigint, words binary")
+
+
+def repeated_ranges(described: DataFrame, docs: DataFrame, window: int, shard_words: int = SHARD_WORDS) -> DataFrame:
     """Per document the word ranges (``start``, ``end``) that an earlier document has."""
     runs = described.where(F.col("doc_id").isNotNull()).select("doc_id", "text_hash", F.explode("runs").alias("r")).select(
         "doc_id", "text_hash", "r.*")
     place = F.struct("doc_id", "text_hash", "start", "windows")
     distinct = stored(runs.groupBy("anchor", "content").agg(
         F.min(place).alias("first"), F.max("doc_id").alias("last")), "stretches")
-    shared = stored(distinct.groupBy("anchor").agg(F.min("first.doc_id").alias("a"), F.max("last").alias("b"))
-                    .where("a < b").select("anchor"), "shared-anchors")
-    wanted = distinct.join(broadcast_if_small(shared), "anchor").select("anchor", "content", "last", "first.*")
-    by_doc = stored(wanted.groupBy("doc_id", "text_hash").agg(
-        F.collect_list(F.struct("anchor", "content", "last", "start", "windows")).alias("wanted")), "wanted-stretches")
-    texts = docs.join(broadcast_if_small(by_doc), ["doc_id", "text_hash"])
-    fetched = texts.select("doc_id", "text", "wanted").mapInArrow(
-        _fetch(window), "anchor bigint, content bigint, last bigint, doc_id bigint, words binary")
-    owned = stored(fetched.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
-        _search(window), "anchor bigint, content bigint, from_window bigint, to_window bigint, owner bigint"), "owners")
+    n_words = F.sum(F.col("first.windows") + F.lit(window - 1))
+    shared = stored(distinct.groupBy("anchor").agg(
+        F.min("first.doc_id").alias("a"), F.max("last").alias("b"), (n_words > shard_words).alias("large"))
+        .where("a < b").select("anchor", "large"), "shared-anchors")
+    wanted = distinct.join(broadcast_if_small(shared), "anchor").select("anchor", "content", "last", "large", "first.*")
+    found = _first_texts(wanted.where("not large"), docs, window).repartition("anchor").sortWithinPartitions(
+        "anchor").mapInArrow(_search(window, shard_words),
+                             "anchor bigint, content bigint, from_window bigint, to_window bigint, owner bigint")
+    if not shared.where("large").isEmpty():
+        found = found.unionByName(_owners_by_window(_first_texts(wanted.where("large"), docs, window), window))
+    owned = stored(found, "owners")
     hit = runs.join(broadcast_if_small(owned), ["anchor", "content"]).where(F.col("owner") < F.col("doc_id"))
     return hit.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct(
         (F.col("start") + F.col("from_window")).alias("start"),
         (F.col("start") + F.col("to_window") + F.lit(window - 1)).alias("end"))).alias("ranges"))
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, anchor: int = ANCHOR_WORDS) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, anchor: int = ANCHOR_WORDS,
+                             shard_words: int = SHARD_WORDS) -> DataFrame:
     """Per document ``doc_id``, ``n_words``, ``n_removed`` and ``kept_sha256``."""
     plain = only(docs, "doc_id", "text").select(
         F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
     described = stored(plain.mapInArrow(
         _describe(window, anchor), "doc_id bigint, text_hash bigint, n_words bigint, digest string, "
         "runs array<struct<anchor: bigint, content: bigint, start: int, windows: int>>"), "described-texts")
-    ranges = stored(repeated_ranges(described, plain, window), "repeated-ranges")
+    ranges = stored(repeated_ranges(described, plain, window, shard_words), "repeated-ranges")
     affected = plain.join(broadcast_if_small(ranges), ["doc_id", "text_hash"]).select("doc_id", "text_hash", "text", "ranges")
     cut = stored(affected.mapInArrow(_cut, "doc_id bigint, text_hash bigint, n_removed bigint, kept string")
                  .dropDuplicates(["doc_id", "text_hash"]), "shortened-texts")

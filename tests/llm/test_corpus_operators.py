@@ -100,6 +100,9 @@ def test_passages_equal_brute_force(spark, odd_docs, no_docs):
     got = remove_repeated_passages(docs).select("doc_id", "n_words", "n_removed", "kept_sha256").collect()
     assert sorted(map(tuple, got)) == brute_removal([tuple(r) for r in docs.collect()], 50)
     assert remove_repeated_passages(no_docs).count() == 0
+    # with so small an index all shared anchors are cut into windows
+    cut = remove_repeated_passages(docs, shard_words=60).select("doc_id", "n_words", "n_removed", "kept_sha256").collect()
+    assert sorted(map(tuple, cut)) == sorted(map(tuple, got))
 
 
 def test_measured_size_counts_what_arrays_hold(spark):
