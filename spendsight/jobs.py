@@ -15,7 +15,8 @@ from spendsight.operators import profiles
 from spendsight.plans import (
     batch, cleaning, forecast, ledgers, quality, reports, star, wide, workbook)
 from spendsight.session import scratch_path
-from spendsight.sources import conform, star_store
+from spendsight.sources import conform
+from spendsight.sources.database import Database, open_database
 from spendsight.sources.tables import Inputs, WorkbookInputs, read_table
 
 
@@ -35,29 +36,33 @@ def _wide(spark: SparkSession, folder: str) -> wide.WideSource:
 def build_campaign_star(spark: SparkSession, folder: str) -> DataFrame:
     """Build and publish the star, audit it, and return the stored fact.
 
-    The six tables replace what the star's namespace held before; the audit
+    The six tables replace what the star's database held before; the audit
     scorecard is stored beside them.
     """
-    built = star.build_star(Inputs.read(spark, folder))
-    target = star_store.star_namespace(spark, folder)
-    star_store.publish_tables(built.tables(), target)
-    stored = star.Star(**star_store.read_tables(spark, target))
-    star_store.publish_tables({"audit": star.audit_star(stored)}, f"{target}/_audit")
+    publish_star_tables(spark, folder)
+    database = open_database(spark, "star", folder)
+    stored = star.Star(**{name: database.read(name) for name in star.STAR_TABLES})
+    database.save("audit", star.audit_star(stored))
     return stored.fact
 
 
 def publish_star_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the six star tables; one row per table with its stored row count."""
     built = star.build_star(Inputs.read(spark, folder))
-    return star_store.publish_tables(built.tables(), star_store.star_namespace(spark, folder))
+    return open_database(spark, "star", folder).save_all(built.tables())
 
 
-def read_star_fact(spark: SparkSession, folder: str) -> DataFrame:
-    """Scan the published fact table; the star is published first if it never was."""
-    target = star_store.star_namespace(spark, folder)
-    if not star_store.is_published(spark, target):
+def _published_star(spark: SparkSession, folder: str) -> Database:
+    """The star's database; the star is published first if it never was."""
+    database = open_database(spark, "star", folder)
+    if not all(database.has(name) for name in star.STAR_TABLES):
         publish_star_tables(spark, folder)
-    return star_store.read_table(spark, target, "fact")
+    return database
+
+
+def read_star_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """Scan the published fact table."""
+    return _published_star(spark, folder).read("fact")
 
 
 def repair_fact_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,8 +139,7 @@ def assign_fact_row_ids(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_campaign_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the campaign feed into the stored campaign table and return that table."""
     feed = Inputs.read(spark, folder).campaign_meta
-    target = f"{star_store.star_namespace(spark, folder)}/_campaign_versions"
-    return star_store.merge_versions(feed, target, "campaign", "campaign_id", "updated_at")
+    return open_database(spark, "campaigns", folder).merge_versions("campaign", feed, "campaign_id", "updated_at")
 
 
 def wide_view(spark: SparkSession, folder: str) -> DataFrame:
@@ -314,7 +318,10 @@ def region_performance_collated(spark: SparkSession, folder: str) -> DataFrame:
 # --- books kept over time ----------------------------------------------------
 
 def month_end_closings(spark: SparkSession, folder: str) -> DataFrame:
-    return ledgers.month_end_closings(Inputs.read(spark, folder).ad_performance)
+    """Close every month in which records were loaded, and report all closings."""
+    books = open_database(spark, "closings", folder)
+    ledgers.close_months(books, Inputs.read(spark, folder).ad_performance)
+    return ledgers.month_end_closings(books)
 
 
 def daily_budget_ledger(spark: SparkSession, folder: str) -> DataFrame:
@@ -456,13 +463,10 @@ def monthly_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def marketing_report_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """All wide-table reports from one pass over the fact, each stored in its own folder."""
-    return batch.write_report_batch(_wide(spark, folder), scratch_path(spark, "reports"))
+    """All wide-table reports from one pass over the fact, each stored as a table."""
+    return batch.write_report_batch(_wide(spark, folder), open_database(spark, "reports", folder))
 
 
 def star_report_batch(spark: SparkSession, folder: str) -> DataFrame:
     """The star's eleven reports, from its published tables, each stored beside them."""
-    target = star_store.star_namespace(spark, folder)
-    if not star_store.is_published(spark, target):
-        publish_star_tables(spark, folder)
-    return batch.write_star_reports(spark, target)
+    return batch.write_star_reports(_published_star(spark, folder))

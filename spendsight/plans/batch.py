@@ -3,18 +3,18 @@
 The fact is reduced once into the reporting cube (``WideSource.cube``:
 totals per campaign name, asset, channel, audience, region and month, plus
 the parts of the row-ratio means), checkpointed, and every report is then a
-small regrouping of the cube. The reports are published as one snapshot
-(see ``sources.star_store``) and the batch returns each report's stored row
-count.
+small regrouping of the cube. Each report is a table of its own in the catalog
+(see ``sources.database``) and the batch returns its stored row count.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spendsight.plans import reports, wide
-from spendsight.plans.star import Star, labelled_fact
-from spendsight.sources import star_store
+from spendsight.plans.star import STAR_TABLES, Star, labelled_fact
+from spendsight.sources.database import Database
 
 REPORTS = {
     "overall_performance": wide.overall_performance,
@@ -48,18 +48,17 @@ def report_batch(src: wide.WideSource) -> dict[str, DataFrame]:
     return {name: report(cube) for name, report in REPORTS.items()}
 
 
-def write_report_batch(src: wide.WideSource, target: str) -> DataFrame:
-    """Publish every report under ``target``; one row per report with its row count."""
-    return star_store.publish_tables(report_batch(src), target)
+def write_report_batch(src: wide.WideSource, target: Database) -> DataFrame:
+    """Store every report as a table of ``target``; one row per report with its row count."""
+    return target.save_all(report_batch(src))
 
 
-def write_star_reports(spark: SparkSession, namespace: str) -> DataFrame:
+def write_star_reports(published: Database) -> DataFrame:
     """Run the star's reports from its published tables and store each beside them.
 
-    Only the namespace is needed. One row per report with its stored row count; a rerun
-    replaces what readers see.
+    One row per report with its stored row count; a rerun replaces what readers see.
     """
-    star = Star(**star_store.read_tables(spark, namespace))
+    star = Star(**{name: published.read(name) for name in STAR_TABLES})
     fact, campaigns = labelled_fact(star), star.campaign
     results = {
         "campaign_revenue": reports.campaign_revenue(fact, campaigns),
@@ -74,5 +73,5 @@ def write_star_reports(spark: SparkSession, namespace: str) -> DataFrame:
         "lead_conversion": reports.lead_conversion(fact),
         "top_segments": reports.top_segments(fact),
     }
-    stored = star_store.publish_tables(results, f"{namespace}/_reports")
-    return stored.withColumnRenamed("table_name", "report_name")
+    stored = published.save_all({f"report_{name}": report for name, report in results.items()})
+    return stored.select(F.regexp_replace("table_name", "^report_", "").alias("report_name"), "row_count")

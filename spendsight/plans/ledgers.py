@@ -9,37 +9,57 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from spendsight.functions.calendar import CALENDAR_END, CALENDAR_START
+from spendsight.operators.latest import latest_per_key
 from spendsight.plans.star import fact_records
 from spendsight.plans.workbook import finite
 from spendsight.session import checkpoint_dir
+from spendsight.sources.database import Database
 
 TOTAL = DecimalType(22, 2)
 
 
-def fact_at_closing(ad_performance: DataFrame, closed_month: dt.date) -> DataFrame:
-    """The fact as it was known at the end of ``closed_month`` (any day of it)."""
-    loaded_in = F.trunc("loaded_at", "month")
-    return fact_records(ad_performance.where(loaded_in <= F.trunc(F.lit(closed_month), "month")))
+def close_months(books: Database, ad_performance: DataFrame, months: list[dt.date] | None = None) -> None:
+    """Close ``months`` (any day of each), or every month in which records were loaded.
 
+    Two tables have a partition per closing. ``closing_records`` keeps what the month
+    brought, the last delivery of each record loaded in it, so that the fact of any closing
+    stays readable. ``closing_figures`` keeps the closing's cost and revenue per activity
+    month. Closing a month again replaces its own partitions only.
+    """
+    closing = F.trunc("loaded_at", "month")
+    wanted = F.lit(True) if months is None else closing.isin([m.replace(day=1) for m in months])
+    brought = latest_per_key(ad_performance.where(wanted).withColumn("closing", closing),
+                             ["performance_id", "closing"], "loaded_at")
+    books.replace_partitions("closing_records", brought, ["closing"])
+    figures = figures_at_closings(books.read("closing_records"))
+    if months is not None:
+        figures = figures.where(F.col("closing").isin([m.replace(day=1) for m in months]))
+    books.replace_partitions("closing_figures", figures, ["closing"])
+
+
+def fact_at_closing(books: Database, month: dt.date) -> DataFrame:
+    """The fact as it was known at the end of ``month`` (any day of it)."""
+    known = books.read("closing_records").where(F.col("closing") <= F.trunc(F.lit(month), "month"))
+    return fact_records(known.drop("closing"))
 
-def month_end_closings(ad_performance: DataFrame) -> DataFrame:
-    """Cost and revenue of each activity month as known at every month-end closing.
 
-    Every delivery adds its values in the month it was loaded and takes back those of the
-    delivery before it; a repeat takes back what it adds. The fact thus shrinks to one row
-    per pair of months in one pass, and a closing is the sum of the changes up to it.
+def figures_at_closings(records: DataFrame) -> DataFrame:
+    """Records, cost and revenue per closing and activity month.
+
+    Every record adds its values at the closing that brought it and takes back those it had
+    at an earlier one. The fact thus shrinks to one row per pair of months in one pass, and
+    a closing is the sum of the changes up to it.
     """
-    deliveries = Window.partitionBy("performance_id").orderBy("loaded_at")
+    deliveries = Window.partitionBy("performance_id").orderBy("closing")
     values = F.struct(F.trunc("date", "month").alias("activity"), F.lit(1).alias("records"),
                       F.coalesce("cost", F.lit(0)).cast(TOTAL).alias("cost"),
                       F.coalesce("revenue", F.lit(0)).cast(TOTAL).alias("revenue"))
     signed = [F.struct(F.lit(sign).alias("sign"), F.col(c).alias("values"))
               for sign, c in ((1, "new"), (-1, "old"))]
-    checkpoint_dir(ad_performance.sparkSession)  # makes sure that checkpoints have a folder
-    changes = (ad_performance
-               .select("performance_id", "loaded_at", values.alias("new"))
-               .select(F.trunc("loaded_at", "month").alias("loaded"), "new",
-                       F.lag("new").over(deliveries).alias("old"))
+    checkpoint_dir(records.sparkSession)  # makes sure that checkpoints have a folder
+    changes = (records
+               .select("performance_id", "closing", values.alias("new"))
+               .select(F.col("closing").alias("loaded"), "new", F.lag("new").over(deliveries).alias("old"))
                .select("loaded", F.inline(F.array(*signed)))
                .where(F.col("values").isNotNull())
                .groupBy("loaded", "values.activity")
@@ -48,14 +68,19 @@ def month_end_closings(ad_performance: DataFrame) -> DataFrame:
                .checkpoint())  # a few rows per month, read twice below
 
     closings = changes.agg(F.collect_set("loaded")).scalar()
+    return (changes.where(F.col("activity").isNotNull())
+            .withColumn("closings", closings)
+            .withColumn("closing", F.explode(F.filter("closings", lambda c: c >= F.col("loaded"))))
+            .groupBy("closing", "activity")
+            .agg(F.sum("records").cast("bigint").alias("records"), F.sum("cost").cast(TOTAL).alias("cost"),
+                 F.sum("revenue").cast(TOTAL).alias("revenue")))
+
+
+def month_end_closings(books: Database) -> DataFrame:
+    """Cost and revenue of each activity month as stored at every month-end closing."""
     before = Window.partitionBy("activity").orderBy("closing")
-    known = (changes.where(F.col("activity").isNotNull())
-             .withColumn("closings", closings)
-             .withColumn("closing", F.explode(F.filter("closings", lambda c: c >= F.col("loaded"))))
-             .groupBy("closing", "activity")
-             .agg(F.sum("records").alias("records"), F.sum("cost").cast(TOTAL).alias("cost"),
-                  F.sum("revenue").cast(TOTAL).alias("revenue"))
-             .withColumn("earlier", F.lag(F.when(F.col("records") > 0, F.col("revenue"))).over(before)))
+    known = books.read("closing_figures").withColumn(
+        "earlier", F.lag(F.when(F.col("records") > 0, F.col("revenue"))).over(before))
     return known.where(F.col("records") > 0).select(
         F.year("closing").alias("close_year"), F.month("closing").alias("close_month"),
         F.year("activity").alias("year"), F.month("activity").alias("month"),

@@ -33,6 +33,7 @@ from spendsight.sources.tables import FUNNEL, Inputs
 FACT_COLUMNS = ["performance_id", "date", "date_id", "campaign_id", "channel_id",
                 "audience_id", "region_id", *FUNNEL, "cost", "revenue",
                 "ctr", "conversion_rate", "roi"]
+STAR_TABLES = ("fact", "campaign", "channel", "audience", "region", "calendar")
 
 
 def fact_records(ad_performance: DataFrame) -> DataFrame:
@@ -189,9 +190,7 @@ class Star:
     calendar: DataFrame
 
     def tables(self) -> dict[str, DataFrame]:
-        return {"fact": self.fact, "campaign": self.campaign, "channel": self.channel,
-                "audience": self.audience, "region": self.region,
-                "calendar": self.calendar}
+        return {name: getattr(self, name) for name in STAR_TABLES}
 
 
 def star_fact(fact: DataFrame, audience: DataFrame | Numbered,

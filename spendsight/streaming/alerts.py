@@ -15,7 +15,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendsight.streaming.commits import Fold
+from spendsight.streaming.deliveries import Fold
 from spendsight.streaming.totals import TOTAL_MONEY
 
 

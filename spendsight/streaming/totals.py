@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from spendsight.streaming.commits import Fold
+from spendsight.streaming.deliveries import Fold
 
 TOTAL_MONEY = DecimalType(22, 2)
 MONEY_MEASURES = ("cost", "revenue")

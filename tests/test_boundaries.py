@@ -10,7 +10,8 @@ from spendsight.functions.labels import collation_key
 from spendsight.functions.ratios import decimal_ratio
 from spendsight.operators.numbering import number_labels
 from spendsight.plans import reports
-from spendsight.sources import conform, star_store
+from spendsight.sources import conform
+from spendsight.sources.database import Database
 from spendsight.sources.tables import Inputs
 from tests import fixtures
 
@@ -66,5 +67,5 @@ def test_campaign_versions_in_any_order_and_twice(spark, sf_small, tmp_path):
     cut = F.lit(dt.datetime(2024, 9, 1))
     parts = [feed.where(F.col("updated_at") >= cut), feed.where(F.col("updated_at") < cut), feed.limit(50)]
     for part in parts:
-        merged = star_store.merge_versions(part, str(tmp_path / "c"), "campaign", "campaign_id", "updated_at")
+        merged = Database(spark, str(tmp_path / "c")).merge_versions("campaign", part, "campaign_id", "updated_at")
     assert sorted(merged.collect(), key=str) == sorted(jobs.upsert_campaign_versions(spark, sf_small).collect(), key=str)

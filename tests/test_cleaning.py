@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from spendsight import jobs
 from spendsight.plans.cleaning import clean_fact
-from spendsight.sources.star_store import read_tables, star_namespace
+from spendsight.sources.database import open_database
 from spendsight.sources.tables import AD_PERFORMANCE
 
 
@@ -39,9 +39,10 @@ def test_every_dated_record_is_delivered(spark, odd):
 def test_reports_of_the_published_star_equal_those_of_the_records(spark, odd):
     for _ in range(2):
         counts = {r.report_name: r.row_count for r in jobs.star_report_batch(spark, odd).collect()}
-    stored = read_tables(spark, f"{star_namespace(spark, odd)}/_reports")
-    assert len(counts) == 11 and set(stored) == set(counts)
-    for name, report in stored.items():
+    database = open_database(spark, "star", odd)
+    assert len(counts) == 11
+    for name in counts:
+        report = spark.sql(f"SELECT * FROM {database.name}.report_{name}")
         want = getattr(jobs, name)(spark, odd)
         assert report.columns == want.columns
         assert sorted(report.collect(), key=str) == sorted(want.collect(), key=str), name

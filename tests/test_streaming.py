@@ -4,10 +4,15 @@ import datetime as dt
 from collections import defaultdict
 from decimal import Decimal
 
+import pytest
+
+from spendsight.operators.latest import latest_per_key
+from spendsight.plans import star
+from spendsight.sources.database import Database, newest
 from spendsight.sources.tables import AD_PERFORMANCE
 from spendsight.streaming.alerts import budget_alerts, raised_alerts
-from spendsight.streaming.changes import read_arrivals, record_changes
-from spendsight.streaming.commits import read_latest, run_folds
+from spendsight.streaming.deliveries import read_arrivals, take_in
+from spendsight.streaming.fact import current_fact, upsert_fact
 from spendsight.streaming.totals import campaign_totals, current_totals
 
 START = dt.datetime(2025, 3, 1, 9, 0)
@@ -57,18 +62,43 @@ def test_running_results_survive_repeats_moves_and_restarts(spark, tmp_path):
          ("b", dt.date(2025, 3, 1), None, Decimal(1)),
          ("c", dt.date(2025, 3, 1), dt.date(2025, 3, 1), Decimal(100))],
         "campaign_id string, start_date date, end_date date, budget decimal(12,2)")
-    totals, alerts = f"{tmp_path}/totals", f"{tmp_path}/alerts"
+    database = Database(spark, f"{tmp_path}/tables")
+    stops = iter(["filed", "totals", "alerts"] * len(BATCHES))
+
+    def update(arrived):
+        stop = next(stops, None)
+        if stop == "filed":
+            raise RuntimeError("stopped")
+        arrived.fold("totals", campaign_totals)
+        if stop == "totals":
+            raise RuntimeError("stopped")
+        arrived.fold("alerts", budget_alerts(campaigns))
+        if stop == "alerts":
+            raise RuntimeError("stopped")
+
     seen = []
     for number, batch in enumerate(BATCHES):
         spark.createDataFrame(batch, AD_PERFORMANCE).write.parquet(f"{tmp_path}/landing/{number}")
-        for _ in range(2):  # the second run finds nothing new
-            run_folds(record_changes(read_arrivals(spark, f"{tmp_path}/landing/*/*.parquet")),
-                      {totals: campaign_totals, alerts: budget_alerts(campaigns)},
-                      f"{tmp_path}/checkpoint")
-        seen.append({r.campaign_id: r for r in raised_alerts(read_latest(spark, alerts)).collect()})
+
+        def run():
+            take_in(read_arrivals(spark, f"{tmp_path}/landing/*/*.parquet"), database, f"{tmp_path}/checkpoint", update,
+                    block_ids=2)
+
+        if number == 1:  # this batch fails at each of its steps before it goes through
+            for _ in range(3):
+                with pytest.raises(Exception, match="stopped"):
+                    run()
+            stops = iter(())
+        elif number == 0:
+            stops, kept = iter(()), stops
+        run()
+        run()  # finds nothing new
+        if number == 0:
+            stops = kept
+        seen.append({r.campaign_id: r for r in raised_alerts(newest(database.read("alerts"), "batch")).collect()})
 
     got = {r.campaign_id: (r.records, r.cost, r.clicks)
-           for r in current_totals(read_latest(spark, totals)).collect()}
+           for r in current_totals(newest(database.read("totals"), "batch")).collect()}
     assert got == _expected_totals()
 
     # a passed 90 of 100 for ten minutes; c first did at 150 minutes, with 50 + 45
@@ -76,3 +106,43 @@ def test_running_results_survive_repeats_moves_and_restarts(spark, tmp_path):
     assert at == {"a": 30, "c": 150}
     assert seen[-1]["c"].spent_at_alert == 95 and seen[-1]["a"].spent_at_alert == 95
     assert list(seen[0]) == ["a"] and seen[0]["a"] == seen[-1]["a"]
+
+
+def _record(record, minute, audience, region, cost, day=dt.date(2025, 3, 1)):
+    """One made-up delivery with labels."""
+    row = dict(zip(AD_PERFORMANCE.names, _delivery(record, minute, "a", cost)))
+    row.update(date=day, target_audience=audience, region=region, revenue=Decimal(10), impressions=4)
+    return tuple(row[name] for name in AD_PERFORMANCE.names)
+
+
+def test_fact_equals_a_rebuild_and_keeps_untouched_blocks(spark, tmp_path):
+    batches = [[_record(i, i, "55+" if i % 2 else "18ä€24", "South", i) for i in range(100)],
+               # one record in a hundred: repeats, an older delivery, and labels that move all keys
+               [_record(7, 500, "18ä€24", "East", 70), _record(7, 500, "18ä€24", "East", 70), _record(8, 2, None, "North", 1)],
+               [_record(150, 600, "00+", None, None, None)]]
+    database, files, arrived = Database(spark, f"{tmp_path}/tables"), [], []
+    stop = iter([None, "before", "after"])
+
+    def update(batch):
+        now = next(stop, None)
+        if now == "before":
+            raise RuntimeError("stopped")
+        upsert_fact(batch)
+        if now == "after":
+            raise RuntimeError("stopped")
+
+    for number, batch in enumerate(batches):
+        arrived += batch
+        spark.createDataFrame(batch, AD_PERFORMANCE).write.parquet(f"{tmp_path}/landing/{number}")
+        for _ in range(2 if number == 1 else 0):
+            with pytest.raises(Exception, match="stopped"):
+                take_in(read_arrivals(spark, f"{tmp_path}/landing/*/*.parquet"), database, f"{tmp_path}/checkpoint", update, 10)
+        take_in(read_arrivals(spark, f"{tmp_path}/landing/*/*.parquet"), database, f"{tmp_path}/checkpoint", update, 10)
+        raw = spark.createDataFrame(arrived, AD_PERFORMANCE)
+        rebuilt = star.star_fact(latest_per_key(raw, "performance_id", "loaded_at"), star.audience_dimension(raw),
+                                 star.region_dimension(raw))
+        assert sorted(current_fact(database).collect(), key=str) == sorted(rebuilt.collect(), key=str)
+        assert current_fact(database).schema.simpleString() == rebuilt.schema.simpleString()
+        files.append({p: p.stat().st_mtime_ns for p in (tmp_path / "tables/fact_records").rglob("*.parquet")})
+    touched = {p.parent.name for p in files[0] if files[1].get(p) != files[0][p]}
+    assert touched == {"block=0"} and files[1].items() <= files[2].items()
