@@ -7,6 +7,8 @@ of a single aggregate row without collecting anything to the driver.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
@@ -45,6 +47,22 @@ def null_counts(df: DataFrame) -> DataFrame:
     return df.agg(*aggs).select(F.inline(rows))
 
 
+def value_counts(df: DataFrame) -> DataFrame:
+    """Per column: all rows, non-null values and different non-null values, compared exactly.
+
+    Each column is grouped on its own, so a scan reads just that column and no row is
+    copied for every column.
+    """
+    def counted(name: str) -> DataFrame:
+        values = df.groupBy(F.col(name).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        filled = F.col("value").isNotNull()
+        return values.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"),
+                          F.coalesce(F.sum(F.when(filled, F.col("n"))), F.lit(0)).alias("filled_count"),
+                          F.count_if(filled).alias("distinct_count")).select(F.lit(name).alias("column_name"), "*")
+
+    return reduce(DataFrame.union, [counted(name) for name in df.columns])
+
+
 def _long_values(df: DataFrame, columns: list[str]) -> DataFrame:
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"),
                                F.col(c).cast("double").alias("value")) for c in columns])

@@ -1,170 +1,287 @@
-"""Load one named sheet from a folder of many spreadsheet workbook exports.
-
-Spark has no ``.xlsx`` source, so files are read with the ``binaryFile``
-source and decoded inside tasks by ``mapInPandas``: one file is the unit of
-parallelism, and executors decode different files at the same time. An
-``.xlsx`` file is a zip of XML parts; the decoder finds the named sheet
-through the workbook's relationships, reads shared and inline strings,
-numbers, booleans and the stored (cached) values of formula cells, and keeps
-sparse rows sparse. The first row of the sheet is the header.
-
-Cells come out as text and are then cast to the declared schema by Spark,
-so typing and validation are ordinary column expressions. Numeric cells
-under a date column are spreadsheet day serials (days since 1899-12-30).
+"""Read spreadsheet workbook exports (``.xlsx``) into typed tables, and report what can't be read.
+
+``WorkbookSource`` is a Spark data source: ``spark.read.format("workbook")`` with one task
+per file. It reads one named sheet as text cells, row by row, and reports a file that is no
+workbook, a missing sheet or a missing column as a row of its own. ``load_sheet`` then gives
+the cells their declared types and stores rows and faults of a sheet in one pass.
+
+An ``.xlsx`` file is a zip of XML parts. Shared and inline strings, numbers, booleans and the
+stored values of formulas are read; empty cells may be left out. The first row names the
+columns; case, spaces and signs in the names don't matter, so ``CampaignID`` is
+``campaign_id``. Numbers under a date column are days since 1899-12-30.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import posixpath
+import re
+import zipfile
+import zlib
+from collections.abc import Iterator
+from dataclasses import dataclass, field
+from functools import reduce
+from xml.etree import ElementTree
+
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import (
-    DateType, DecimalType, IntegerType, LongType, StringType, StructField, StructType)
-
-# Workbook column names of the fact sheet, by declared column.
-SHEET_PERFORMANCE_ALIASES = {
-    "record_id": ["RecordID"], "campaign_id": ["CampaignID"], "channel_id": ["ChannelID"],
-    "target_audience_id": ["TargetAudienceID"], "region_id": ["RegionID"],
-    "impressions": ["Impressions"], "clicks": ["Clicks"], "leads": ["Leads"],
-    "applications": ["Applications"], "enrollments": ["Enrollments"],
-    "cost_inr": ["Cost (₹)"], "revenue_inr": ["Revenue (₹)"], "ctr": ["CTR"],
-    "roas": ["ROAS"], "cpc": ["CPC"], "cpl": ["CPL"], "date_year": ["Date (Year)"],
-    "date_month_index": ["Date (Month Index)"],
-}
+    BooleanType, DataType, DateType, DecimalType, IntegerType, LongType, MapType, StringType, StructField, StructType)
+
+from spendsight.operators.profiles import value_counts
+from spendsight.session import scratch_path
+from spendsight.sources.database import Database
+from spendsight.sources.tables import (
+    CAMPAIGN_META, CHANNEL_RATES, SHEET_AUDIENCES, SHEET_PERFORMANCE, SHEET_REGIONS)
 
+MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+RELATION = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 SPREADSHEET_EPOCH = "1899-12-30"
+# What reading a file raises that is no workbook, or a broken one.
+DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, LookupError, ValueError)
+# Columns that every row has besides those of the sheet.
+PLACE = (StructField("source_file", StringType()), StructField("source_row", IntegerType()),
+         StructField("error_cells", MapType(StringType(), StringType())), StructField("fault", StringType()))
 
 
-def sheet_decoder(sheet: str, spellings: dict[str, list[str]]):
-    """A ``mapInPandas`` function turning workbook files into rows of text cells.
+@dataclass(frozen=True)
+class Sheet:
+    """A sheet of the workbook and the table that it becomes.
 
-    ``spellings`` maps each output column to the header names it may have;
-    the first one present in a file's header wins. Built as a closure so
-    Spark ships it to Python workers by value.
+    ``headers`` has the headers of columns that are not simply named after their column. A
+    ``shared`` sheet stands whole in every file, so its rows are taken from one file only.
     """
-    wanted = {name: list(options) for name, options in spellings.items()}
-
-    def decode(batches):
-        import io
-        import posixpath
-        import re
-        import xml.etree.ElementTree as ET
-        import zipfile
-
-        main = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
-        rel_ns = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
-        pkg = "{http://schemas.openxmlformats.org/package/2006/relationships}"
-
-        def column_index(ref: str) -> int:
-            letters = re.match(r"[A-Z]+", ref).group(0)
-            n = 0
-            for ch in letters:
-                n = n * 26 + ord(ch) - 64
-            return n - 1
-
-        def text_of(node) -> str:
-            return "".join(t.text or "" for t in node.iter(f"{main}t"))
-
-        def read_sheet(content: bytes):
-            with zipfile.ZipFile(io.BytesIO(content)) as z:
-                book = ET.fromstring(z.read("xl/workbook.xml"))
-                rid = None
-                for s in book.iter(f"{main}sheet"):
-                    if s.get("name") == sheet:
-                        rid = s.get(f"{rel_ns}id")
-                if rid is None:
-                    return None
-                rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
-                target = next(r.get("Target") for r in rels.iter(f"{pkg}Relationship")
-                              if r.get("Id") == rid)
-                part = target.lstrip("/") if target.startswith("/") else \
-                    posixpath.normpath(posixpath.join("xl", target))
-                shared = []
-                if "xl/sharedStrings.xml" in z.namelist():
-                    sst = ET.fromstring(z.read("xl/sharedStrings.xml"))
-                    shared = [text_of(si) for si in sst.iter(f"{main}si")]
-                rows = []
-                for row in ET.fromstring(z.read(part)).iter(f"{main}row"):
-                    cells = {}
-                    for position, c in enumerate(row.iter(f"{main}c")):
-                        ref, kind = c.get("r"), c.get("t", "n")
-                        idx = column_index(ref) if ref else position
-                        v = c.find(f"{main}v")
-                        if kind == "inlineStr":
-                            value = text_of(c.find(f"{main}is"))
-                        elif v is None or v.text is None:
-                            value = None
-                        elif kind == "s":
-                            value = shared[int(v.text)]
-                        elif kind == "e":  # a formula's error, such as a division by zero
-                            value = None
-                        elif kind == "b":
-                            value = "true" if v.text == "1" else "false"
-                        else:
-                            value = v.text
-                        cells[idx] = value
-                    rows.append(cells)
-                return rows
-
-        for batch in batches:
-            out = []
-            for path, content in zip(batch["path"], batch["content"]):
-                rows = read_sheet(bytes(content))
-                if rows is None:
-                    raise ValueError(f"{path} has no sheet {sheet!r}")
-                if not rows:
+
+    name: str
+    table: str
+    schema: StructType
+    headers: dict[str, str] = field(default_factory=dict)
+    shared: bool = True
+
+
+CALENDAR = StructType([StructField("date_id", IntegerType()), StructField("full_date", DateType()),
+                       *(StructField(part, IntegerType()) for part in ("year", "month", "day")),
+                       StructField("is_weekend", BooleanType())])
+FACT_SHEET = Sheet("FactCampaignPerformance", "sheet_performance", SHEET_PERFORMANCE,
+                   {"cost_inr": "Cost (₹)", "revenue_inr": "Revenue (₹)"}, shared=False)
+SHEETS = (
+    FACT_SHEET,
+    Sheet("DimCampaignMeta", "campaign_meta", StructType([f for f in CAMPAIGN_META if f.name != "updated_at"])),
+    Sheet("DimChannelRates", "channel_rates", CHANNEL_RATES),
+    Sheet("DimTargetAudience", "sheet_audiences", SHEET_AUDIENCES),
+    Sheet("DimDate", "calendar", CALENDAR),
+    Sheet("DimRegion", "sheet_regions", SHEET_REGIONS),
+)
+
+
+# --- files -------------------------------------------------------------------
+
+def store_of(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of ``uri`` and the path within it."""
+    if uri.startswith("file:"):
+        uri = "/" + uri[5:].lstrip("/")
+    return (fs.LocalFileSystem(), uri) if uri.startswith("/") else fs.FileSystem.from_uri(uri)
+
+
+def _same_name(header: str) -> str:
+    return re.sub(r"[\W_]+", "", header).lower()
+
+
+def _unescaped(text: str) -> str:
+    """Characters that XML can't hold are written as ``_x0007_``."""
+    return re.sub(r"_x([0-9A-Fa-f]{4})_", lambda m: chr(int(m[1], 16)), text)
+
+
+def _text(node: ElementTree.Element | None) -> str:
+    return "" if node is None else _unescaped("".join(t.text or "" for t in node.iter(f"{MAIN}t")))
+
+
+class Workbook:
+    """An open ``.xlsx`` file."""
+
+    def __init__(self, file):
+        self.zip = zipfile.ZipFile(file)
+        targets = {r.get("Id"): r.get("Target") for r in
+                   ElementTree.fromstring(self.zip.read("xl/_rels/workbook.xml.rels"))}
+        book = ElementTree.fromstring(self.zip.read("xl/workbook.xml"))
+        self.parts = {s.get("name"): posixpath.normpath(posixpath.join("/xl", targets[s.get(RELATION)]))[1:]
+                      for s in book.iter(f"{MAIN}sheet")}
+        self.shared: list[str] | None = None
+
+    def _shared_string(self, number: str) -> str:
+        if self.shared is None:
+            with self.zip.open("xl/sharedStrings.xml") as part:
+                self.shared = [_text(node) for _, node in ElementTree.iterparse(part) if node.tag == f"{MAIN}si"]
+        return self.shared[int(number)]
+
+    def rows(self, sheet: str) -> Iterator[tuple[int, dict[int, tuple[str, str]]]]:
+        """Row number and, per column from 0, the kind of its cell and the text; empty cells are left out."""
+        with self.zip.open(self.parts[sheet]) as part:
+            number = 0
+            for _, row in ElementTree.iterparse(part):
+                if row.tag != f"{MAIN}row":
                     continue
-                header = {(name or "").strip(): i for i, name in rows[0].items()}
-                position = {}
-                for column, options in wanted.items():
-                    found = next((header[o] for o in options if o in header), None)
-                    if found is None:
-                        raise ValueError(f"sheet {sheet!r} of {path} has no column {column!r}")
-                    position[column] = found
-                for cells in rows[1:]:
-                    if not any(v not in (None, "") for v in cells.values()):
-                        continue
-                    record = {c: cells.get(position[c]) for c in wanted}
-                    record["_source_file"] = path
-                    out.append(record)
-            yield pd.DataFrame(out, columns=[*wanted, "_source_file"])
-
-    return decode
-
-
-def ingest_workbook_exports(spark: SparkSession, folder: str, sheet: str, schema: StructType,
-                            aliases: dict[str, list[str]] | None = None) -> DataFrame:
-    """All rows of ``sheet`` from every ``.xlsx`` file under ``folder``, typed.
-
-    Adds ``source_file``. Header names may be the declared names or any alias.
-    Nothing is dropped silently: a file without the sheet or a declared column,
-    and a cell that its type can't hold, stop the job with the file's name.
-    Empty cells and formula errors (a division by zero) are NULL.
+                number, at, cells = int(row.get("r", number + 1)), -1, {}
+                for cell in row.iter(f"{MAIN}c"):
+                    at = _column(cell.get("r")) if cell.get("r") else at + 1
+                    kind, value = cell.get("t", "n"), cell.findtext(f"{MAIN}v")
+                    if kind == "inlineStr":
+                        value = _text(cell.find(f"{MAIN}is"))
+                    elif kind == "s" and value:
+                        value = self._shared_string(value)
+                    elif kind == "str" and value:
+                        value = _unescaped(value)
+                    if value:
+                        cells[at] = kind, value
+                row.clear()
+                yield number, cells
+
+
+def _column(reference: str) -> int:
+    """The column of a cell such as ``AB12``, from 0."""
+    return reduce(lambda n, letter: n * 26 + ord(letter) - 64, re.match("[A-Z]+", reference)[0], 0) - 1
+
+
+# --- the data source ---------------------------------------------------------
+
+class WorkbookSource(DataSource):
+    """``spark.read.format("workbook")``: the sheet ``sheet`` of every ``.xlsx`` file under ``path``.
+
+    The schema names the wanted columns, all as text, followed by ``PLACE``. The option
+    ``header.<column>`` gives a header, and ``shared`` says that the sheet stands whole in
+    every file: rows then come from the first file that has it, faults from all.
     """
-    aliases = aliases or {}
-    spellings = {f.name: [f.name, *aliases.get(f.name, [])] for f in schema.fields}
-    text_schema = StructType([StructField(f.name, StringType()) for f in schema.fields]
-                             + [StructField("_source_file", StringType())])
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
-             .option("recursiveFileLookup", "true").load(folder).select("path", "content"))
-    cells = files.mapInPandas(sheet_decoder(sheet, spellings), text_schema)
-    merged = cells.withColumnRenamed("_source_file", "source_file")
-    for f in schema.fields:
-        if isinstance(f.dataType, DateType):
-            serial = F.col(f.name).rlike(r"^[0-9]+(\.[0-9]+)?$")
-            merged = merged.withColumn(f.name, F.when(
-                serial, F.date_add(F.lit(SPREADSHEET_EPOCH).cast("date"),
-                                   F.floor(F.col(f.name).cast("double")).cast("int")))
-                .otherwise(F.col(f.name).cast("date")))
-    return merged.select(*[_typed(f) for f in schema.fields], "source_file")
-
-
-def _typed(field: StructField):
-    """Cast a text cell to its declared type; one that can't be read stops the job by name."""
-    text = c = F.col(field.name)
-    if isinstance(field.dataType, (IntegerType, LongType)):
-        c = c.try_cast(DecimalType(38, 10))
-    value = c.try_cast(field.dataType)
-    unread = value.isNull() & text.isNotNull() & (text.cast("string") != "")
-    said = F.concat(F.lit(f"unreadable {field.name} in "), F.col("source_file"), F.lit(": "), text.cast("string"))
-    return F.when(unread, F.raise_error(said)).otherwise(value).alias(field.name)
+
+    @classmethod
+    def name(cls) -> str:
+        return "workbook"
+
+    def reader(self, schema: StructType) -> "WorkbookReader":
+        return WorkbookReader(schema, self.options)
+
+
+@dataclass
+class WorkbookFile(InputPartition):
+    path: str
+    with_rows: bool
+
+
+class WorkbookReader(DataSourceReader):
+    def __init__(self, schema: StructType, options):
+        self.columns = [f.name for f in schema.fields][:-len(PLACE)]
+        self.sheet, self.path = options["sheet"], options["path"]
+        self.shared = options.get("shared", "false").lower() == "true"
+        self.headers = {c: _same_name(options.get(f"header.{c}", c)) for c in self.columns}
+
+    def partitions(self) -> list[WorkbookFile]:
+        store, folder = store_of(self.path)
+        files = sorted(f.path for f in store.get_file_info(fs.FileSelector(folder, recursive=True))
+                       if f.type == fs.FileType.File and f.extension == "xlsx")
+        if not self.shared:
+            return [WorkbookFile(path, True) for path in files]
+        first = next((path for path in files if not self._open(path)[1]), None)
+        return [WorkbookFile(path, path == first) for path in files]
+
+    def _open(self, path: str) -> tuple[Iterator, list[str], dict[str, int]]:
+        """The rows after the header, what is missing, and each column's place."""
+        try:
+            book = Workbook(store_of(self.path)[0].open_input_file(path))
+            if self.sheet not in book.parts:
+                return iter(()), ["missing sheet"], {}
+            rows = book.rows(self.sheet)
+            header = {_same_name(text): at for at, (_, text) in next(rows, (1, {}))[1].items()}
+        except DAMAGE:
+            return iter(()), ["not a workbook"], {}
+        places = {c: header[name] for c, name in self.headers.items() if name in header}
+        return rows, [f"missing column {c}" for c in self.columns if c not in places], places
+
+    def read(self, partition: WorkbookFile) -> Iterator[tuple]:
+        rows, faults, places = self._open(partition.path)
+        nothing = (None,) * len(self.columns)
+        for fault in faults:
+            yield (*nothing, partition.path, None, None, fault)
+        try:
+            for number, cells in rows if partition.with_rows else ():
+                own = [cells.get(places.get(c, -1), (None, None)) for c in self.columns]
+                if any(text for _, text in own):
+                    errors = {c: text for c, (kind, text) in zip(self.columns, own) if kind == "e"}
+                    yield (*(None if kind == "e" else text for kind, text in own), partition.path, number, errors, None)
+        except DAMAGE:
+            yield (*nothing, partition.path, None, None, "damaged sheet")
+
+
+# --- typed tables ------------------------------------------------------------
+
+def _typed(text: Column, kind: DataType) -> Column:
+    """The value of a text cell; NULL if the type can't hold it as it is."""
+    if isinstance(kind, StringType):
+        return text
+    if isinstance(kind, DateType):
+        days = text.try_cast("double")
+        serial = F.date_add(F.lit(SPREADSHEET_EPOCH).cast("date"), days.try_cast("int"))
+        return F.when(days.isNull(), text.try_cast("date")).when(days == F.floor(days), serial)
+    if isinstance(kind, (IntegerType, LongType, DecimalType)):
+        # a workbook keeps numbers in binary, so 0.1 may be written as 0.1000000000000000055
+        exact = text.try_cast(DecimalType(38, 16))
+        value = exact.try_cast(kind)
+        return F.when(F.abs(value - exact) < F.lit(1e-9), value)
+    return text.try_cast(kind)
+
+
+def read_sheet(spark: SparkSession, folder: str, sheet: Sheet) -> DataFrame:
+    """Typed rows of a sheet with ``source_file``, ``source_row`` and ``faults``.
+
+    ``faults`` holds a struct of ``problem``, ``column_name`` and ``cell`` for each cell that is
+    an error or doesn't fit its column; the value is then NULL. What a whole file lacks comes
+    as a row without a number.
+    """
+    spark.dataSource.register(WorkbookSource)
+    cells = (spark.read.format("workbook").schema(StructType([*(StructField(c, StringType()) for c in sheet.schema.names), *PLACE]))
+             .options(sheet=sheet.name, shared=sheet.shared, **{f"header.{c}": h for c, h in sheet.headers.items()}).load(folder))
+
+    def fault(problem: Column, column: Column, cell: Column) -> Column:
+        return F.struct(problem.alias("problem"), column.alias("column_name"), cell.alias("cell"))
+
+    found = [F.when(F.col("fault").isNotNull(), fault(
+        F.regexp_extract("fault", "^(missing column|.*)", 1), F.nullif(F.regexp_extract("fault", "^missing column (.*)", 1), F.lit("")),
+        F.lit(None).cast("string")))]
+    for f in sheet.schema:
+        text = F.coalesce(F.col("error_cells")[f.name], F.col(f.name))
+        found.append(F.when(text.isNotNull() & _typed(F.col(f.name), f.dataType).isNull(),
+                            fault(F.lit("unreadable cell"), F.lit(f.name), text)))
+    return cells.select(*[_typed(F.col(f.name), f.dataType).alias(f.name) for f in sheet.schema],
+                        "source_file", "source_row", F.array_compact(F.array(*found)).alias("faults"))
+
+
+def load_sheets(spark: SparkSession, folder: str, database: Database, sheets: tuple[Sheet, ...] = SHEETS) -> None:
+    """Store every sheet as a typed table of ``database``, and what couldn't be read as ``faults``.
+
+    Files are parsed once. ``faults`` has a row per missing sheet, missing column and unreadable
+    cell with its file, and the row and text of the cell.
+    """
+    faults = []
+    for sheet in sheets:
+        path = scratch_path(spark, sheet.table)
+        parsed = read_sheet(spark, folder, sheet)
+        parsed.write.parquet(path)
+        parsed = spark.read.schema(parsed.schema).parquet(path)
+        database.save(sheet.table, parsed.where("source_row IS NOT NULL").select(*sheet.schema.names))
+        faults.append(parsed.select(F.lit(sheet.name).alias("sheet_name"), "source_file", "source_row", F.inline("faults")))
+    database.save("faults", reduce(DataFrame.union, faults))
+
+
+def sheet_inventory(database: Database, sheets: tuple[Sheet, ...] = SHEETS) -> DataFrame:
+    """Per sheet and column: rows loaded, values that aren't missing, and different values."""
+    return reduce(DataFrame.union, [value_counts(database.read(sheet.table)).select(
+        F.lit(sheet.name).alias("sheet_name"), "column_name", "row_count", "filled_count", "distinct_count")
+        for sheet in sheets])
+
+
+def ingest_workbook_exports(spark: SparkSession, folder: str, sheet: Sheet = FACT_SHEET) -> DataFrame:
+    """All rows of one sheet, typed, with their ``source_file``; any fault stops the job by name."""
+    rows = read_sheet(spark, folder, sheet)
+    first = F.get("faults", F.lit(0))
+    said = F.concat_ws(" ", first["problem"], first["column_name"], F.lit("in"), "source_file", first["cell"])
+    sound = F.when(F.size("faults") > 0, F.raise_error(said).cast("boolean")).otherwise(True)
+    return rows.where(sound).select(*sheet.schema.names, "source_file")
