@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from spendsight.operators import profiles
 from spendsight.plans import (
-    batch, cleaning, forecast, ledgers, quality, reports, star, wide, workbook)
+    batch, cleaning, forecast, ledgers, quality, reports, spend_return, star, wide, workbook)
 from spendsight.session import scratch_path
 from spendsight.sources import conform
 from spendsight.sources.database import Database, open_database
@@ -462,6 +462,19 @@ def monthly_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.forecast_revenue(_wide(spark, folder))
 
 
+def planned_spend_return(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue that each campaign's spend of October to December 2025 is predicted to earn.
+
+    The error of the prediction is stored beside it, next to that of a plain guess.
+    """
+    totals = spend_return.quarterly_totals(*_inputs(spark, folder))
+    forecasts = open_database(spark, "forecasts", folder)
+    forecasts.save("planned_spend_return", spend_return.planned_spend_return(totals))
+    predicted = forecasts.read("planned_spend_return")
+    forecasts.save("planned_spend_errors", spend_return.prediction_errors(predicted, totals))
+    return predicted
+
+
 def marketing_report_batch(spark: SparkSession, folder: str) -> DataFrame:
     """All wide-table reports from one pass over the fact, each stored as a table."""
     return batch.write_report_batch(_wide(spark, folder), open_database(spark, "reports", folder))
