@@ -42,7 +42,7 @@ def build_campaign_star(spark: SparkSession, folder: str) -> DataFrame:
     publish_star_tables(spark, folder)
     database = open_database(spark, "star", folder)
     stored = star.Star(**{name: database.read(name) for name in star.STAR_TABLES})
-    database.save("audit", star.audit_star(stored))
+    database.save("audit", quality.audit_published_star(stored))
     return stored.fact
 
 
@@ -343,14 +343,12 @@ def missing_required(spark: SparkSession, folder: str) -> DataFrame:
 
 def orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
     raw = Inputs.read(spark, folder)
-    return quality.orphan_key_audit(star.fact_records(raw.ad_performance), raw.campaign_meta,
-                                    raw.channel_rates)
+    return quality.orphan_key_audit(raw.ad_performance, raw.campaign_meta, raw.channel_rates)
 
 
 def star_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
     raw = Inputs.read(spark, folder)
-    return quality.star_integrity_audit(raw.ad_performance, star.fact_records(raw.ad_performance),
-                                        raw.campaign_meta, raw.channel_rates)
+    return quality.star_integrity_audit(raw.ad_performance, raw.campaign_meta, raw.channel_rates)
 
 
 def column_info(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,14 +1,12 @@
 """Integrity audits: the declared constraints of the star, checked table-wide.
 
 Each audit returns the violations; an empty result means the constraint
-holds. Audits of the fact first reduce it to one row per distinct key value
-(partial aggregation map-side), so the anti-joins against parent tables
-work on distinct keys rather than on every record.
+holds.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -27,24 +25,6 @@ def missing_required(df: DataFrame, id_columns: list[str], required: list[str])
                       .alias("column_name")))
 
 
-def orphan_values(key_counts: DataFrame, key: str, parent_keys: DataFrame | None,
-                  relationship: str, has_parent: Column | None = None,
-                  as_text: Column | None = None) -> DataFrame:
-    """Non-null key values with no parent, from per-key row counts.
-
-    The parent is either a table of keys (anti-join) or a predicate on the key
-    (for a range-shaped parent such as the calendar).
-    """
-    present = key_counts.where(F.col(key).isNotNull())
-    if parent_keys is not None:
-        orphans = present.join(parent_keys.select(key).distinct(), key, "left_anti")
-    else:
-        orphans = present.where(~has_parent)
-    text = as_text if as_text is not None else F.col(key).cast("string")
-    return orphans.groupBy(key).agg(F.sum("row_count").alias("row_count")).select(
-        F.lit(relationship).alias("relationship"), text.alias("key_value"), "row_count")
-
-
 def summarize(violations: DataFrame, audit: str, subject: str, count_col: str) -> DataFrame:
     """Scorecard row: distinct violating values and the rows carrying them."""
     return violations.agg(

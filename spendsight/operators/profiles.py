@@ -7,9 +7,12 @@ of a single aggregate row without collecting anything to the driver.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
@@ -108,37 +111,67 @@ def approx_describe_columns(df: DataFrame, columns: list[str],
                .orderBy("_pos").drop("_pos"))
 
 
+def _pair_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Moments of every pair of columns over the rows of a task where both are present.
+
+    Sums are taken of distances from the first value of each column, so large values lose
+    no digits. ``constant`` tells that column ``i`` has one value only.
+    """
+    origin = None
+    for batch in batches:
+        values = np.column_stack([c.to_numpy(zero_copy_only=False).astype(float) for c in batch.columns])
+        there = ~np.isnan(values)
+        if origin is None:
+            size = values.shape[1]
+            origin, known = np.zeros(size), np.zeros(size, bool)
+            n, sums, squares, products = (np.zeros((size, size)) for _ in range(4))
+            low, high = np.full((size, size), np.inf), np.full((size, size), -np.inf)
+        for i in np.flatnonzero(~known & there.any(axis=0)):
+            origin[i], known[i] = values[there[:, i], i][0], True
+        moved = np.where(there, values - origin, 0.0)
+        n, sums = n + there.T.astype(float) @ there, sums + moved.T @ there
+        squares, products = squares + (moved ** 2).T @ there, products + moved.T @ moved
+        for j in range(len(origin)):
+            rows = np.where(there[there[:, j]], values[there[:, j]], np.nan)
+            low[:, j] = np.fmin(low[:, j], np.fmin.reduce(rows, axis=0, initial=np.inf))
+            high[:, j] = np.fmax(high[:, j], np.fmax.reduce(rows, axis=0, initial=-np.inf))
+    if origin is not None:
+        i, j = np.nonzero(n)
+        apart = sums / np.maximum(n, 1)
+        spread = squares - n * apart ** 2
+        yield pa.RecordBatch.from_pydict({
+            "i": i, "j": j, "n": n[i, j], "mean_i": (origin[:, None] + apart)[i, j], "mean_j": (origin[:, None] + apart)[j, i],
+            "spread_i": spread[i, j], "spread_j": spread[j, i], "joint": (products - n * apart * apart.T)[i, j],
+            "low_i": low[i, j], "low_j": low[j, i], "high_i": high[i, j], "high_j": high[j, i]})
+
+
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pairwise sample Pearson correlations, each over rows where both are present.
 
-    NULL when a pair has fewer than two such rows or either side has zero
-    variance over them; the diagonal is 1 where the column itself qualifies.
+    NULL when a pair has fewer than two such rows or either side has zero variance over
+    them; the diagonal is 1 where the column itself qualifies.
 
-    Each row emits one cell per column pair (the upper triangle with the
-    diagonal), and one grouped aggregation computes the moments of every
-    pair. The aggregation is partial map-side, so each task ships one row per
-    pair, and the plan stays small however many columns are correlated. The
-    matrix is then assembled by a pivot over those few rows.
+    Each task reduces its rows to one matrix of co-moments by matrix products, without
+    copying rows for each pair. The matrices are then merged: the joint spread of a pair is
+    that within the tasks plus that between their means.
     """
-    n = len(columns)
-    x = [F.col(c).cast("double") for c in columns]
-    cells = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"),
-                               x[i].alias("a"), x[j].alias("b"))
-                      for i in range(n) for j in range(i, n)])
-    both = df.select(F.inline(cells)).where(F.col("a").isNotNull() & F.col("b").isNotNull())
-    stats = both.groupBy("i", "j").agg(
-        F.count(F.lit(1)).alias("_n"), F.covar_samp("a", "b").alias("_cov"),
-        F.stddev_samp("a").alias("_sa"), F.stddev_samp("b").alias("_sb"))
-    diagonal = F.when((F.col("_n") >= 2) & (F.col("_sa") > 0), F.lit(1.0))
-    r = (F.when(F.col("i") == F.col("j"), diagonal)
-          .otherwise(F.try_divide(F.col("_cov"), F.col("_sa") * F.col("_sb"))))
-    mirrored = stats.select(F.inline(F.array(
-        F.struct(F.col("i"), F.col("j"), r.alias("r")),
-        F.struct(F.col("j").alias("i"), F.col("i").alias("j"), r.alias("r")))))
-    grid = mirrored.groupBy("i").pivot("j", list(range(n))).agg(F.first("r"))
+    moments = df.select(*[F.col(c).cast("double").alias(c) for c in columns]).mapInArrow(
+        _pair_moments, "i long, j long, n double, mean_i double, mean_j double, spread_i double, spread_j double, "
+                       "joint double, low_i double, low_j double, high_i double, high_j double")
+    pair = Window.partitionBy("i", "j")
+    apart = {f"apart_{k}": F.col(f"mean_{k}") - F.sum(F.col("n") * F.col(f"mean_{k}")).over(pair) / F.sum("n").over(pair)
+             for k in "ij"}
+    spreads = [F.sum(F.col(f"spread_{k}") + F.col("n") * F.col(f"apart_{k}") ** 2).alias(f"spread_{k}") for k in "ij"]
+    merged = moments.withColumns(apart).groupBy("i", "j").agg(
+        F.sum("n").alias("n"), *spreads,
+        F.sum(F.col("joint") + F.col("n") * F.col("apart_i") * F.col("apart_j")).alias("joint"),
+        ((F.max("high_i") > F.min("low_i")) & (F.max("high_j") > F.min("low_j"))).alias("vary"))
+    r = F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(
+        F.col("joint") / (F.sqrt("spread_i") * F.sqrt("spread_j")))
+    grid = (merged.withColumn("r", F.when((F.col("n") >= 2) & F.col("vary"), r))
+            .groupBy("i").pivot("j", list(range(len(columns)))).agg(F.first("r")))
     # One row per correlated column: a fixed, small list, safe to broadcast.
-    names = df.sparkSession.createDataFrame([(i, c) for i, c in enumerate(columns)],
-                                            "i int, column string")
+    names = df.sparkSession.createDataFrame(list(enumerate(columns)), "i long, column string")
     return (F.broadcast(names).join(grid, "i", "left").orderBy("i")
             .select("column", *[F.col(f"`{j}`").alias(c) for j, c in enumerate(columns)]))
 

@@ -8,7 +8,7 @@ before). A channel without last year's month falls back to the mean of its
 last three observed months. Predictions are never negative.
 
 Everything runs on the monthly totals (one row per channel and month), which
-stay small however large the fact is; only the totalling touches the fact.
+stay small however large the fact is; only the totalling touches the fact, once.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendsight.plans.wide import WideSource
+from spendsight.session import checkpoint_dir
 
 
 def _index(year: int, month: int) -> int:
@@ -24,9 +25,14 @@ def _index(year: int, month: int) -> int:
 
 
 def monthly_channel_revenue(src: WideSource) -> DataFrame:
-    totals = src.rollup(["channel", "year", "month"], sums=["revenue"])
+    """Revenue per channel and month, counted from year 0, stored for repeated use.
+
+    Records without a date form a month of their own, NULL, so that every channel appears.
+    """
+    checkpoint_dir(src.fact.sparkSession)
+    totals = src.rollup(["channel", "year", "month"], sums=["revenue"], undated=True)
     return totals.select("channel", (F.col("year") * 12 + F.col("month") - 1).alias("m"),
-                         "revenue")
+                         "revenue").checkpoint()
 
 
 def forecast_revenue(src: WideSource, last_year: int = 2025, last_month: int = 9,
@@ -36,7 +42,8 @@ def forecast_revenue(src: WideSource, last_year: int = 2025, last_month: int = 9
     Only months up to ``last_year``-``last_month`` are used.
     """
     cut = _index(last_year, last_month)
-    train = monthly_channel_revenue(src).where(F.col("m") <= cut)
+    monthly = monthly_channel_revenue(src)
+    train = monthly.where(F.col("m") <= cut)
     recent = train.where(F.col("m") > cut - 12)
     year_before = train.select("channel", (F.col("m") + 12).alias("m"),
                                F.col("revenue").alias("before"))
@@ -46,7 +53,7 @@ def forecast_revenue(src: WideSource, last_year: int = 2025, last_month: int = 9
     level = (train.where(F.col("m") > cut - 3).groupBy("channel")
                   .agg(F.avg("revenue").alias("level")))
     steps = F.array(*[F.lit(h) for h in range(1, horizon + 1)])
-    targets = (src.rollup(["channel"], sums=["revenue"]).select("channel")
+    targets = (monthly.select("channel").distinct()
                .select("channel", F.explode(steps).alias("_step"))
                .select("channel", (F.lit(cut) + F.col("_step")).alias("m")))
     same_month = train.select("channel", (F.col("m") + 12).alias("m"),

@@ -20,6 +20,7 @@ from pyspark.sql.types import DecimalType
 from spendsight.functions import (
     decimal_ratio, in_calendar, is_weekend, report_audience_name)
 from spendsight.plans.star import with_ctr, with_roi
+from spendsight.session import checkpoint_dir, scratch_path
 
 TOTAL = DecimalType(22, 2)
 
@@ -54,9 +55,13 @@ def campaign_profit(fact: DataFrame, campaigns: DataFrame) -> DataFrame:
                   .orderBy(F.col("profit").desc_nulls_last(), "campaign_name"))
 
 
-def _campaign_mean_roi(fact: DataFrame, campaigns: DataFrame) -> DataFrame:
+def _campaign_roi(fact: DataFrame) -> DataFrame:
+    """Sum and number of row ROIs per campaign id (NULL is a group)."""
+    return _campaign_totals(with_roi(fact), roi_sum=F.sum("roi"), roi_n=F.count("roi"))
+
+
+def _mean_roi_by_name(per_id: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Mean row ROI per campaign name, half away from zero to 2 places."""
-    per_id = _campaign_totals(with_roi(fact), roi_sum=F.sum("roi"), roi_n=F.count("roi"))
     means = _by_campaign_name(per_id, campaigns, roi_sum=F.sum("roi_sum"),
                               roi_n=F.sum("roi_n"))
     # roi has 2 places, so hundredths are whole numbers: doubling them and the
@@ -70,7 +75,7 @@ def _campaign_mean_roi(fact: DataFrame, campaigns: DataFrame) -> DataFrame:
 def high_roi_campaigns(fact: DataFrame, campaigns: DataFrame,
                        min_roi: float = 0.5) -> DataFrame:
     """Campaign names whose rounded mean row ROI is strictly above ``min_roi``."""
-    means = _campaign_mean_roi(fact, campaigns)
+    means = _mean_roi_by_name(_campaign_roi(fact), campaigns)
     return (means.where(F.col("avg_roi") > F.lit(min_roi))
                  .orderBy(F.col("avg_roi").desc(), "campaign_name"))
 
@@ -78,12 +83,13 @@ def high_roi_campaigns(fact: DataFrame, campaigns: DataFrame,
 def above_average_roi_campaigns(fact: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Campaign names whose rounded mean ROI beats the unrounded mean of all rows.
 
-    The threshold is a scalar subquery over the whole fact, including rows
-    with no or unknown campaign; Spark evaluates it once.
+    The threshold covers all rows, also those with no or an unknown campaign. The totals
+    per campaign id are stored once and give both it and the means.
     """
-    roi = with_roi(fact)
-    overall = roi.agg(F.try_divide(F.sum("roi"), F.count("roi").cast(DecimalType(20, 0))))
-    means = _campaign_mean_roi(fact, campaigns)
+    checkpoint_dir(fact.sparkSession)
+    per_id = _campaign_roi(fact).checkpoint()
+    overall = per_id.agg(F.try_divide(F.sum("roi_sum"), F.sum("roi_n").cast(DecimalType(20, 0))))
+    means = _mean_roi_by_name(per_id, campaigns)
     return (means.where(F.col("avg_roi") > overall.scalar())
                  .orderBy(F.col("avg_roi").desc(), "campaign_name"))
 
@@ -99,13 +105,19 @@ def audience_enrollments(fact: DataFrame) -> DataFrame:
 
 
 def ctr_outliers(fact: DataFrame, factor: float = 2) -> DataFrame:
-    """Fact rows whose CTR exceeds ``factor`` times the mean CTR of all rows."""
-    rows = with_ctr(fact)
-    mean_ctr = rows.agg(F.try_divide(F.sum("ctr"), F.count("ctr").cast(DecimalType(20, 0))))
-    threshold = mean_ctr.scalar() * F.lit(factor)
-    return (rows.where(F.col("ctr") > threshold)
-                .select("date", "ctr", "revenue")
-                .orderBy(F.col("ctr").desc()))
+    """Fact rows whose CTR exceeds ``factor`` times the mean CTR of all rows.
+
+    The three columns that matter are stored once, in ranges of the CTR. The mean is taken
+    from there, and the search then skips all files and row groups with lower CTRs only.
+    """
+    path = scratch_path(fact.sparkSession, "by-ctr")
+    by_ctr = with_ctr(fact).where(F.col("ctr").isNotNull()).select("date", "ctr", "revenue").repartitionByRange("ctr")
+    by_ctr.sortWithinPartitions("ctr").write.parquet(path)
+    rows = fact.sparkSession.read.schema(by_ctr.schema).parquet(path)
+    threshold = F.try_divide(F.sum("ctr"), F.count("ctr").cast(DecimalType(20, 0))) * F.lit(factor)
+    # a CTR has 4 places, so it exceeds the threshold just when it exceeds its first 4 places
+    above = rows.agg(F.floor(threshold, F.lit(4)).cast(DecimalType(10, 4))).first()[0]
+    return rows.where(F.col("ctr") > F.lit(above)).orderBy(F.col("ctr").desc())
 
 
 def weekend_performance(fact: DataFrame) -> DataFrame:

@@ -225,38 +225,3 @@ def build_star(inputs: Inputs) -> Star:
 def assign_row_ids(fact: DataFrame, order: list[str], name: str = "row_number") -> DataFrame:
     """Number fact rows densely 1..N in the given order."""
     return number_rows(fact, order, name=name).df
-
-
-def audit_star(star: Star) -> DataFrame:
-    """Scorecard of the built star's own constraints (keys, dates, parents)."""
-    from spendsight.operators import audits
-
-    fact = star.fact
-    checks = [
-        audits.summarize(audits.duplicate_keys(fact, "fact", "performance_id"),
-                         "duplicate_keys", "fact.performance_id", "row_count"),
-        audits.summarize(audits.duplicate_keys(star.campaign, "campaign", "campaign_id"),
-                         "duplicate_keys", "campaign.campaign_id", "row_count"),
-        audits.summarize(audits.duplicate_keys(star.channel, "channel", "channel_id"),
-                         "duplicate_keys", "channel.channel_id", "row_count"),
-        audits.summarize(audits.duplicate_keys(star.audience, "audience", "audience_name"),
-                         "duplicate_keys", "audience.audience_name", "row_count"),
-    ]
-    counts = {k: fact.groupBy(k).agg(F.count(F.lit(1)).alias("row_count"))
-              for k in ("campaign_id", "channel_id", "date")}
-    checks.append(audits.summarize(
-        counts["date"].where(F.col("date").isNull()), "missing_required", "fact.date",
-        "row_count"))
-    checks.append(audits.summarize(audits.orphan_values(
-        counts["campaign_id"], "campaign_id", star.campaign, "campaign"),
-        "orphan_keys", "fact.campaign_id", "row_count"))
-    checks.append(audits.summarize(audits.orphan_values(
-        counts["channel_id"], "channel_id", star.channel, "channel"),
-        "orphan_keys", "fact.channel_id", "row_count"))
-    checks.append(audits.summarize(audits.orphan_values(
-        counts["date"], "date", star.calendar.select(F.col("full_date").alias("date")), "calendar"),
-        "orphan_keys", "fact.date", "row_count"))
-    out = checks[0]
-    for c in checks[1:]:
-        out = out.unionByName(c)
-    return out

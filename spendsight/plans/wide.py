@@ -28,6 +28,7 @@ from spendsight.functions import (
     collation_key, decimal_ratio, double_ratio, mean_from_parts, report_audience_name,
     share_pct)
 from spendsight.plans.star import with_ctr
+from spendsight.session import checkpoint_dir
 from spendsight.sources.tables import FUNNEL
 
 TOTAL = DecimalType(22, 2)
@@ -146,8 +147,6 @@ class WideSource:
         self.fact, self.campaigns, self.channels, self._cube = fact, campaigns, channels, cube
 
     def cube(self) -> "WideSource":
-        from spendsight.session import checkpoint_dir
-
         checkpoint_dir(self.fact.sparkSession)
         # Undated rows stay in the cube; reports by month drop them themselves.
         reduced = _reduce(self.fact, self.campaigns, self.channels, CUBE_KEYS, ALL_SUMS,
@@ -156,20 +155,21 @@ class WideSource:
                           reduced.checkpoint(eager=True))
 
     def rollup(self, by: list[str], sums: list[str] = (), means: dict[str, str] | None = None,
-               not_null: list[str] = ()) -> DataFrame:
+               not_null: list[str] = (), undated: bool = False) -> DataFrame:
         """Group wide rows by ``by``: sums (0 when empty) and means of row ratios.
 
         ``means`` maps output names to ``ROW_RATIOS`` names; each mean is over
         non-null row values, NULL when there are none. ``not_null`` names keys
-        whose NULL rows drop.
+        whose NULL rows drop. Rows without a date drop from reports by month
+        unless ``undated`` is set.
         """
         sums, means, not_null = list(sums), dict(means or {}), list(not_null)
         if self._cube is None:
             reduced = _reduce(self.fact, self.campaigns, self.channels, by, sums,
-                              sorted(set(means.values())), not_null)
+                              sorted(set(means.values())), not_null, drop_undated=not undated)
         else:
             reduced = self._cube
-            drop_null = set(not_null) | ({"year", "month"} & set(by))
+            drop_null = set(not_null) | (set() if undated else {"year", "month"} & set(by))
             for k in drop_null:
                 reduced = reduced.where(F.col(k).isNotNull())
         return _regroup(reduced, by, sums, means)
@@ -248,8 +248,12 @@ def channel_funnel(src: WideSource) -> DataFrame:
 
 
 def funnel_by_stage(src: WideSource) -> DataFrame:
-    """The channel funnel transposed: one row per stage, one column per channel."""
-    funnel = src.rollup(["channel"], sums=list(FUNNEL))
+    """The channel funnel transposed: one row per stage, one column per channel.
+
+    The totals, a row per channel, are stored first: the pivot reads them twice.
+    """
+    checkpoint_dir(src.fact.sparkSession)
+    funnel = src.rollup(["channel"], sums=list(FUNNEL)).checkpoint()
     stages = F.array(*[F.struct(F.lit(i + 1).alias("stage_order"), F.lit(s).alias("stage"),
                                 F.col(s).alias("volume")) for i, s in enumerate(FUNNEL)])
     long = funnel.select("channel", F.inline(stages))

@@ -36,10 +36,8 @@ def test_mean_roi_is_rounded_once(spark, monkeypatch):
     # 5,050,000.50 over 10,000,001 rows is just below half a hundredth above 0.50
     totals = spark.createDataFrame([("a", D("5050000.50"), 10_000_001), ("b", D("-0.01"), 2), ("c", D("0.03"), 2), ("d", None, 0)],
                                    "campaign_name string, roi_sum decimal(38,2), roi_n long")
-    monkeypatch.setattr(reports, "_campaign_totals", lambda *a, **k: totals)
     monkeypatch.setattr(reports, "_by_campaign_name", lambda *a, **k: totals)
-    means = reports._campaign_mean_roi(fixtures.ad_performance(spark).withColumns(
-        {"roi": F.lit(1)}), totals)
+    means = reports._mean_roi_by_name(totals, totals)
     assert {r[0]: r[1] for r in means.collect()} == {"a": D("0.50"), "b": D("-0.01"), "c": D("0.02"), "d": None}
 
 
