@@ -41,6 +41,7 @@ from spendsight.operators.broadcast import broadcast_if_small
 WINDOW_WORDS, ANCHOR_WORDS = 50, 10
 CHUNK_BYTES = 4 << 20       # texts are hashed together in chunks of about this size
 SHARD_WORDS = 1_000_000     # a task starts a new index after this many words; an anchor with more is cut into windows
+BLOCK_BITS, FILTER_BITS = 1 << 15, 1 << 29  # of the filter on documents: bits in a row, and in all (64 MiB)
 WHITE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 BASE, STEP = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93  # odd, so both have inverses modulo 2 ** 64
 
@@ -238,11 +239,29 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "text_hash", "n_removed", "kept"])
 
 
+def with_texts(docs: DataFrame, wanted: DataFrame, most_bits: int = FILTER_BITS) -> DataFrame:
+    """``wanted``, a stored row per document, with the texts; only those texts are shuffled.
+
+    Both sides are shuffled at every size, so that the work per document stays the same. A
+    filter drops nearly all other texts before: a bit per hashed id, 16 bits for each wanted
+    document and never more than ``most_bits`` in all. What passes it by chance finds no
+    partner in the join.
+    """
+    bits = min(most_bits, 1 << (16 * wanted.count() + BLOCK_BITS).bit_length())
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(bits)) + 1
+    block, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    known = wanted.groupBy(block.alias("_block")).agg(F.bitmap_construct_agg(bit).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    likely = (docs.withColumn("_block", block).join(F.broadcast(known), "_block")
+              .where(F.getbit(byte, (bit % 8).cast("int")) == 1).drop("_block", "_bits"))
+    return likely.join(wanted.hint("shuffle_hash"), ["doc_id", "text_hash"])
+
+
 def _first_texts(wanted: DataFrame, docs: DataFrame, window: int) -> DataFrame:
     """The wanted stretches with the hashes of their words, from the first document of each."""
     by_doc = stored(wanted.groupBy("doc_id", "text_hash").agg(
         F.collect_list(F.struct("anchor", "content", "last", "start", "windows")).alias("wanted")), "wanted-stretches")
-    texts = docs.join(broadcast_if_small(by_doc), ["doc_id", "text_hash"])
+    texts = with_texts(docs, by_doc)
     return texts.select("doc_id", "text", "wanted").mapInArrow(
         _fetch(window), "anchor bigint, content bigint, last bigint, doc_id bigint, words binary")
 
@@ -254,15 +273,15 @@ def repeated_ranges(described: DataFrame, docs: DataFrame, window: int, shard_wo
     place = F.struct("doc_id", "text_hash", "start", "windows")
     distinct = stored(runs.groupBy("anchor", "content").agg(
         F.min(place).alias("first"), F.max("doc_id").alias("last")), "stretches")
-    n_words = F.sum(F.col("first.windows") + F.lit(window - 1))
-    shared = stored(distinct.groupBy("anchor").agg(
-        F.min("first.doc_id").alias("a"), F.max("last").alias("b"), (n_words > shard_words).alias("large"))
-        .where("a < b").select("anchor", "large"), "shared-anchors")
-    wanted = distinct.join(broadcast_if_small(shared), "anchor").select("anchor", "content", "last", "large", "first.*")
+    same = Window.partitionBy("anchor")
+    n_words = F.sum(F.col("first.windows") + F.lit(window - 1)).over(same)
+    wanted = stored(distinct.withColumns({"a": F.min("first.doc_id").over(same), "b": F.max("last").over(same),
+                                          "large": n_words > shard_words})
+                    .where("a < b").select("anchor", "content", "last", "large", "first.*"), "shared-stretches")
     found = _first_texts(wanted.where("not large"), docs, window).repartition("anchor").sortWithinPartitions(
         "anchor").mapInArrow(_search(window, shard_words),
                              "anchor bigint, content bigint, from_window bigint, to_window bigint, owner bigint")
-    if not shared.where("large").isEmpty():
+    if not wanted.where("large").isEmpty():
         found = found.unionByName(_owners_by_window(_first_texts(wanted.where("large"), docs, window), window))
     owned = stored(found, "owners")
     hit = runs.join(broadcast_if_small(owned), ["anchor", "content"]).where(F.col("owner") < F.col("doc_id"))
@@ -280,7 +299,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, anchor
         _describe(window, anchor), "doc_id bigint, text_hash bigint, n_words bigint, digest string, "
         "runs array<struct<anchor: bigint, content: bigint, start: int, windows: int>>"), "described-texts")
     ranges = stored(repeated_ranges(described, plain, window, shard_words), "repeated-ranges")
-    affected = plain.join(broadcast_if_small(ranges), ["doc_id", "text_hash"]).select("doc_id", "text_hash", "text", "ranges")
+    affected = with_texts(plain, ranges).select("doc_id", "text_hash", "text", "ranges")
     cut = stored(affected.mapInArrow(_cut, "doc_id bigint, text_hash bigint, n_removed bigint, kept string")
                  .dropDuplicates(["doc_id", "text_hash"]), "shortened-texts")
     return described.join(broadcast_if_small(cut), ["doc_id", "text_hash"], "left").select(

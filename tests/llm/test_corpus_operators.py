@@ -12,6 +12,7 @@ import corpus_pipeline
 from spendsight.llm import token_shards
 from spendsight.llm.components import connected_components
 from spendsight.llm.fm_index import FmIndex
+from spendsight.llm import passages
 from spendsight.llm.passages import remove_repeated_passages
 from spendsight.llm.simhash import drop_near_duplicates, fingerprint, near_duplicates, near_links
 from spendsight.llm.toxicity import CATEGORIES, document_toxicity, judge_toxicity, train_chain
@@ -91,7 +92,7 @@ def brute_removal(rows, window):
     return sorted(out)
 
 
-def test_passages_equal_brute_force(spark, odd_docs, no_docs):
+def test_passages_equal_brute_force(spark, odd_docs, no_docs, monkeypatch):
     r = np.random.default_rng(5)
     passage = " ".join(f"p{i}" for i in range(70))
     texts = [" ".join(f"x{k}" for k in r.integers(0, 40, int(n))) for n in r.integers(0, 90, 60)]
@@ -103,6 +104,18 @@ def test_passages_equal_brute_force(spark, odd_docs, no_docs):
     # with so small an index all shared anchors are cut into windows
     cut = remove_repeated_passages(docs, shard_words=60).select("doc_id", "n_words", "n_removed", "kept_sha256").collect()
     assert sorted(map(tuple, cut)) == sorted(map(tuple, got))
+    # large tables leave no side small enough for a broadcast
+    monkeypatch.setattr(passages, "broadcast_if_small", lambda df: df.hint("merge"))
+    apart = remove_repeated_passages(docs).select("doc_id", "n_words", "n_removed", "kept_sha256").collect()
+    assert sorted(map(tuple, apart)) == sorted(map(tuple, got))
+
+
+def test_texts_of_wanted_documents_only(spark):
+    docs = spark.range(5000).select(F.col("id").alias("doc_id"), (F.col("id") % 3).alias("text_hash"), F.lit("t").alias("text"))
+    wanted = docs.where("doc_id % 50 = 7").select("doc_id", "text_hash")
+    for bits in (1 << 29, 64):  # a filter with room, and one that is full
+        assert passages.with_texts(docs, wanted, bits).select("doc_id").distinct().count() == 100
+    assert passages.with_texts(docs, wanted.where("false")).count() == 0
 
 
 def test_measured_size_counts_what_arrays_hold(spark):
