@@ -79,6 +79,34 @@ def test_mix_repeats_rows_and_keeps_columns(odd_docs, no_docs):
     assert max(copies.values()) <= 3 and mix_sources(no_docs).count() == 0
 
 
+def _plain_targets(sizes):
+    """Shares by weight, where what exceeds three times a source's size goes to the others."""
+    names = sorted(sizes, key=lambda s: (s is None, s or ""))
+    weights = {s: (5, 2, 1)[i % 3] for i, s in enumerate(names)}
+    targets, left = {}, sum(sizes.values())
+    while len(targets) < len(names):
+        rest = [s for s in names if s not in targets]
+        share = {s: left * weights[s] / sum(weights[r] for r in rest) for s in rest}
+        above = [s for s in rest if share[s] > 3 * sizes[s]]
+        targets |= {s: 3 * sizes[s] for s in above} or share
+        left -= sum(3 * sizes[s] for s in above)
+    return targets
+
+
+def test_taken_words_come_near_their_targets(spark, sf_medium):
+    docs = spark.read.parquet(f"{sf_medium}/documents.parquet")
+    rows = with_copies(docs.select("doc_id", "source", "text")).collect()
+    sizes, taken = {}, {}
+    for r in rows:
+        assert r.size == len(re.findall(r"[^\x20\x09-\x0D]+", r.text or "")) and 0 <= r.copies <= 3
+        sizes[r.source] = sizes.get(r.source, 0) + r.size
+        taken[r.source] = taken.get(r.source, 0) + r.size * r.copies
+    targets = _plain_targets(sizes)
+    assert {r.source: r.source_size for r in rows} == sizes
+    assert {r.source: r.target for r in rows} == {s: pytest.approx(t) for s, t in targets.items()}
+    assert all(abs(taken[s] - t) < 0.1 * t for s, t in targets.items())
+
+
 def test_leaks_equal_plain_containment(spark, odd_docs, no_docs):
     item = "one two three four five six seven eight nine ten eleven twelve"
     texts = ["intro " * 500 + item.upper().replace(" ", ", ") + " and more", item.replace("twelve", "dozen"),
