@@ -6,16 +6,20 @@ containment, from the small side: items are partitioned by size, and each item i
 sketched by its smallest shingle hashes (MinHash without replacement). A size
 class keeps so many minima that an item contained to the wanted share must have
 at least one of them in the document: with n shingles and a share s, more than
-(1 - s) * n. Documents look up all their shingles among these minima, and each
-candidate is then verified on its shingles themselves.
+(1 - s) * n. A document that holds none of an item's minima is no candidate. Each
+candidate is verified by containment: the share of the item's distinct shingles that
+the document has. Documents report their shingles that any item has while they are
+read, so texts are read once and never shuffled. Shingles are compared by 64-bit hashes;
+as nearly all of an item's must be found, a chance match of one can't make a leak.
 
 Words are runs of letters and digits in lower case, so a passage is also found
 with other punctuation or spacing.
 
 Edge cases: an item of fewer words than a shingle can't be told from ordinary
 speech and matches nothing, like a null or empty one. Null and empty documents
-hold nothing. Equal items each report their own match, as do repeated documents.
-Empty tables give an empty result.
+hold nothing. Equal items of different ids each report their own match. Documents are
+told apart by id and text, so ids may be missing or repeated; equal rows report one
+match. Empty tables give an empty result.
 """
 
 from __future__ import annotations
@@ -23,7 +27,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendsight.llm.tables import only, read_table, stored
+from spendsight.llm.tables import is_row, only, read_table, row_key, stored
 from spendsight.llm.text import let, shingle_hashes
 from spendsight.operators.broadcast import broadcast_if_small
 
@@ -36,63 +40,43 @@ def _terms(text: Column) -> Column:
 
 
 def _shingles(text: Column, size: int) -> Column:
-    """The distinct shingles of a text as strings."""
-    def joined(terms: Column) -> Column:
-        count = F.size(terms) - size + 1
-        return F.when(count > 0, F.array_distinct(F.transform(
-            F.sequence(F.lit(1), F.greatest(count, F.lit(1))),
-            lambda i: F.array_join(F.slice(terms, i, size), " ")))).otherwise(F.array().cast("array<string>"))
-
-    return let(_terms(text), joined)
+    """Hashes of the distinct shingles of a text."""
+    return F.array_distinct(let(_terms(text), lambda w: shingle_hashes(w, size)))
 
 
 def sketch_items(items: DataFrame, share: float, shingle: int) -> DataFrame:
-    """One row per item and minimum: ``item_id``, ``_item``, ``n_shingles``, ``hash``.
+    """One row per item and shingle: ``item_id``, ``item``, ``n_shingles``, ``hash`` and ``in_sketch``.
 
     Size classes double: 1, 2-3, 4-7 shingles and so on. The class fixes the
     sketch size from its largest member, so the guarantee holds for all of it.
     """
-    hashed = items.select("item_id", F.xxhash64("text").alias("_item"),
-                          F.array_distinct(let(_terms(F.col("text")), lambda w: shingle_hashes(w, shingle))).alias("_h"))
+    hashed = items.select("item_id", F.xxhash64("text").alias("item"), F.sort_array(_shingles(F.col("text"), shingle)).alias("_h"))
     sized = hashed.withColumn("n_shingles", F.size("_h")).where(F.col("n_shingles") > 0)
     largest = F.pow(F.lit(2.0), F.floor(F.log2(F.col("n_shingles"))) + 1) - 1
     minima = F.floor((1 - share) * largest + F.lit(1e-9)).cast("int") + 1
-    return sized.withColumn("hash", F.explode(F.slice(F.sort_array("_h"), F.lit(1), minima))).drop("_h")
+    return sized.select("item_id", "item", "n_shingles", minima.alias("_minima"), F.posexplode("_h").alias("_place", "hash")).select(
+        "item_id", "item", "n_shingles", "hash", (F.col("_place") < F.col("_minima")).alias("in_sketch")).distinct()
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, share: float = MIN_CONTAINMENT,
                shingle: int = SHINGLE_WORDS) -> DataFrame:
-    """Pairs ``doc_id``, ``item_id`` where the document holds the item, with ``containment``.
-
-    The first pass reads every text once and shuffles only hits. The second
-    reads the texts with a hit again to verify them exactly.
-    """
-    docs = only(docs, "doc_id", "text")
+    """Documents (``doc_id``, ``text_hash``) with each ``item_id`` that they hold, and its ``containment``."""
     items = only(items, "item_id", "text").where(F.col("item_id").isNotNull())
-    sketches = stored(sketch_items(items, share, shingle), "item-sketches")
-    hashes = F.array_distinct(let(_terms(F.col("text")), lambda w: shingle_hashes(w, shingle)))
-    probes = docs.select("doc_id", F.explode(hashes).alias("hash"))
-    hits = probes.join(broadcast_if_small(sketches.select("item_id", "hash")), "hash")
-    found = stored(hits.select("doc_id", "item_id").distinct(), "leak-candidates")
-    wanted = items.select("item_id", F.col("text").alias("_item_text"))
-    wanted = found.join(broadcast_if_small(wanted), "item_id")
-    by_doc = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "_item_text")).alias("_items"))
-    both = docs.join(by_doc, "doc_id")
-    verified = both.select("doc_id", F.explode(let(
-        _shingles(F.col("text"), shingle), lambda own: F.transform("_items", lambda item: let(
-            _shingles(item["_item_text"], shingle), lambda other: F.struct(
-                item["item_id"].alias("item_id"), F.size(other).alias("n_shingles"),
-                (F.size(F.array_intersect(other, own)) / F.size(other)).alias("containment")))))).alias("_m"))
-    return verified.select("doc_id", "_m.*").where(F.col("containment") >= share)
+    known = stored(sketch_items(items, share, shingle), "item-shingles")
+    probes = only(docs, "doc_id", "text").select(*row_key(), F.explode(_shingles(F.col("text"), shingle)).alias("hash"))
+    hits = probes.join(broadcast_if_small(known), "hash").groupBy("doc_id", "text_hash", "item_id", "item", "n_shingles").agg(
+        F.max("in_sketch").alias("candidate"), F.size(F.collect_set("hash")).alias("found"))
+    return hits.where("candidate").select("doc_id", "text_hash", "item_id", "n_shingles", (
+        F.col("found") / F.col("n_shingles")).alias("containment")).where(F.col("containment") >= share)
 
 
 def remove_leaks(docs: DataFrame, items: DataFrame, share: float = MIN_CONTAINMENT,
                  shingle: int = SHINGLE_WORDS) -> DataFrame:
     """The documents that hold no test item, with all their columns."""
-    leaks = stored(find_leaks(docs, items, share, shingle).select(F.col("doc_id").alias("_leak")).distinct(), "leaks")
-    return docs.join(broadcast_if_small(leaks), docs["doc_id"].eqNullSafe(leaks["_leak"]), "left_anti")
+    leaks = stored(find_leaks(docs, items, share, shingle).select("doc_id", "text_hash").distinct(), "leaks")
+    return docs.join(broadcast_if_small(leaks), is_row(docs, leaks), "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every test item found inside a document of the corpus."""
-    return find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")).drop("text_hash")

@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendsight.llm.components import connected_components
-from spendsight.llm.tables import only, read_table, stored
+from spendsight.llm.tables import is_row, only, read_table, row_key, stored
 from spendsight.operators.broadcast import broadcast_if_small
 
 SHINGLE_WORDS, MAX_DISTANCE, HASH_SEED = 4, 4, 42
@@ -255,10 +255,29 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, distance: int
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
-    """The document with the smallest id of each group, with all its columns."""
-    classes = near_duplicates(docs, shingle, distance)
-    others = stored(classes.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("_copy")), "near-copies")
-    return docs.join(broadcast_if_small(others), docs["doc_id"] == others["_copy"], "left_anti")
+    """One document of each group, with all its columns: that with the smallest id.
+
+    Rows are told apart by id and text, so ids may be missing or repeated: a document without
+    an id stays only if no other of its group has one, and of equal rows one stays.
+    """
+    keyed = docs.select(F.struct(*row_key()).alias("doc_id"), "text")
+    marked = stored(add_fingerprints(keyed, shingle), "fingerprints")
+    nodes = stored(marked.select(F.col("bits").alias("node"), "bits").distinct(), "distinct-fingerprints")
+    joined = connected_components(near_links(nodes, distance))
+    classes = nodes.join(joined, "node", "left").select("bits", F.coalesce("component", "node").alias("class"))
+    rows = stored(marked.join(broadcast_if_small(stored(classes, "fingerprint-classes")), "bits").select(
+        "class", F.struct(F.col("doc_id.doc_id").isNull().alias("unnamed"), "doc_id.*").alias("row")), "classed-documents")
+    first = stored(rows.groupBy("class").agg(F.min("row").alias("first")), "first-of-class")
+    judged = rows.join(broadcast_if_small(first), "class").groupBy("row").agg(
+        F.count(F.lit(1)).alias("copies"), F.first(F.col("row") == F.col("first")).alias("stays"))
+    judged = stored(judged.select("row.doc_id", "row.text_hash", "copies", "stays"), "judged-documents")
+    others, repeated = judged.where("not stays"), judged.where("stays and copies > 1")
+    kept = docs.join(broadcast_if_small(others), is_row(docs, others), "left_anti")
+    if repeated.isEmpty():
+        return kept
+    repeated = broadcast_if_small(repeated)
+    return kept.join(repeated, is_row(kept, repeated), "left_anti").union(
+        kept.join(repeated, is_row(kept, repeated), "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def document_simhash(spark: SparkSession, folder: str) -> DataFrame:

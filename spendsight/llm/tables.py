@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendsight.session import scratch_path
@@ -33,3 +33,16 @@ def only(df: DataFrame, *names: str) -> DataFrame:
     if missing:
         raise ValueError(f"missing columns: {', '.join(missing)}")
     return df.select(*(F.col(f"`{n}`") for n in names))
+
+
+def row_key() -> list[Column]:
+    """What tells the rows of documents apart: ``doc_id`` and ``text_hash``.
+
+    Ids may be missing or repeated; rows equal in both are copies of each other.
+    """
+    return [F.col("doc_id"), F.xxhash64("text").alias("text_hash")]
+
+
+def is_row(docs: DataFrame, keys: DataFrame) -> Column:
+    """Joins documents with rows that have their ``row_key``; a missing id equals a missing one."""
+    return docs["doc_id"].eqNullSafe(keys["doc_id"]) & (F.xxhash64(docs["text"]) == keys["text_hash"])
