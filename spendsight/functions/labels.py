@@ -52,7 +52,7 @@ def collation_key(label: Column) -> Column:
     def folded(value: str | None) -> str | None:
         if value is None:
             return None
-        plain = "".join(c for c in unicodedata.normalize("NFD", value) if not unicodedata.combining(c))
+        plain = "".join(c for c in unicodedata.normalize("NFD", value) if unicodedata.category(c)[0] != "M")
         return unicodedata.normalize("NFD", plain.casefold())
 
     @F.pandas_udf("string")

@@ -17,7 +17,7 @@ from tests import fixtures
 
 
 def test_labels_merge_by_case_and_accent_only(spark):
-    groups = [["Éast", "east", "ÉAST"], ["Øst"], ["Ost", "ost"], ["æ"], ["ae"], ["L"], ["Ł"], ["Ａ"], ["A"],
+    groups = [["Éast", "east", "ÉAST"], ["Øst"], ["Ost", "ost"], ["æ"], ["ae"], ["कि", "क"], ["L"], ["Ł"], ["Ａ"], ["A"],
               ["a b"], ["a b"], ["east "]]
     rows = [(k, label) for k, group in enumerate(groups) for label in group]
     keyed = spark.createDataFrame(rows, "k int, label string").withColumn("key", collation_key(F.col("label")))
