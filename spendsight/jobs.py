@@ -444,6 +444,10 @@ def workbook_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     return workbook.workbook_dashboard(*_workbook(spark, folder))
 
 
+def workbook_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return workbook.workbook_profile(*_workbook(spark, folder))
+
+
 def reconcile_workbook_star(spark: SparkSession, folder: str) -> DataFrame:
     fact, _, _ = _inputs(spark, folder)
     return ledgers.reconcile_workbook(fact, read_table(spark, folder, "sheet_performance"))

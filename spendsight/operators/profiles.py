@@ -14,12 +14,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql.types import DoubleType, FloatType, NumericType
 
 from spendsight.operators.quantiles import exact_quantiles
+from spendsight.session import scratch_path
 
 QUARTILES = (0.25, 0.5, 0.75)
-SUMMARY_COLUMNS = ["count", "mean", "std", "min", "q25", "q50", "q75", "max"]
 
 
 def _missing(df: DataFrame, name: str) -> Column:
@@ -66,49 +66,46 @@ def value_counts(df: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, [counted(name) for name in df.columns])
 
 
-def _long_values(df: DataFrame, columns: list[str]) -> DataFrame:
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"),
-                               F.col(c).cast("double").alias("value")) for c in columns])
-    return df.select(F.inline(pairs))
+def _as_doubles(df: DataFrame, columns: list[str]) -> DataFrame:
+    return df.select(*[F.col(c).cast("double").alias(c) for c in columns])
 
 
-def _moments(long: DataFrame, columns: list[str]) -> DataFrame:
-    stats = long.where(F.col("value").isNotNull()).groupBy("column_name").agg(
-        F.count("value").alias("count"), F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
-        F.max("value").alias("max"))
-    names = long.sparkSession.createDataFrame([(c, i) for i, c in enumerate(columns)],
-                                              "column_name string, _pos int")
-    # One row per profiled column: a fixed, small list, safe to broadcast.
-    return F.broadcast(names).join(stats, "column_name", "left")
+def _summary(df: DataFrame, columns: list[str], quartiles: dict[str, list[Column]]) -> DataFrame:
+    """Moments and the given quartiles of each column, from one aggregate row."""
+    figures = df.agg(*[
+        F.struct(F.lit(c).alias("column_name"), F.count(c).alias("count"), F.avg(c).alias("mean"),
+                 F.stddev_samp(c).alias("std"), F.min(c).alias("min"),
+                 *[q.cast("double").alias(name) for q, name in zip(quartiles[c], ("q25", "q50", "q75"))],
+                 F.max(c).alias("max")).alias(str(i)) for i, c in enumerate(columns)])
+    return figures.select(F.inline(F.array(*[F.col(f"`{i}`") for i in range(len(columns))])))
+
+
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder, for profiles that take several scans."""
+    path = scratch_path(df.sparkSession, "profiled")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _exact_summary(stored: DataFrame, columns: list[str]) -> DataFrame:
+    quartiles = exact_quantiles(stored, columns, list(QUARTILES))
+    return _summary(stored, columns, {c: [F.lit(q) for q in qs] for c, qs in quartiles.items()})
 
 
 def describe_columns(df: DataFrame, columns: list[str]) -> DataFrame:
     """Count, mean, sample std, min, exact interpolated quartiles and max per column."""
-    long = _long_values(df, columns)
-    quartiles = exact_quantiles(long, "column_name", "value", list(QUARTILES))
-    out = _moments(long, columns).join(quartiles, "column_name", "left")
-    return (out.select("column_name", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
-                       "mean", "std", "min", F.col("q0").alias("q25"), F.col("q1").alias("q50"),
-                       F.col("q2").alias("q75"), "max", "_pos")
-               .orderBy("_pos").drop("_pos"))
+    return _exact_summary(_stored(_as_doubles(df, columns)), columns)
 
 
 def approx_describe_columns(df: DataFrame, columns: list[str],
                             accuracy: int = 10000) -> DataFrame:
-    """As ``describe_columns`` with quartiles from a bounded-memory sketch.
+    """As ``describe_columns`` with quartiles from a bounded-memory sketch, in one scan.
 
     ``percentile_approx`` returns actual column values whose rank is within
     ``n / accuracy`` of the exact rank.
     """
-    long = _long_values(df, columns)
-    sketch = long.where(F.col("value").isNotNull()).groupBy("column_name").agg(
-        F.percentile_approx("value", list(QUARTILES), accuracy).alias("_q"))
-    out = _moments(long, columns).join(sketch, "column_name", "left")
-    return (out.select("column_name", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
-                       "mean", "std", "min", F.col("_q")[0].alias("q25"),
-                       F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"), "max", "_pos")
-               .orderBy("_pos").drop("_pos"))
+    return _summary(_as_doubles(df, columns), columns, {
+        c: [F.percentile_approx(c, q, accuracy) for q in QUARTILES] for c in columns})
 
 
 def _pair_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,6 +173,26 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
             .select("column", *[F.col(f"`{j}`").alias(c) for j, c in enumerate(columns)]))
 
 
+def profile_columns(df: DataFrame, correlated: list[str]) -> DataFrame:
+    """Per column: filled and missing rows, its summary, and its correlations with ``correlated``.
+
+    NaN and infinite numbers count as missing. Columns that aren't numeric have counts only, so
+    just whether they are filled is stored, not their texts.
+    """
+    numeric = [f.name for f in df.schema if isinstance(f.dataType, NumericType)]
+    finite = [F.when(F.abs(value) < float("inf"), value).alias(c) for c in numeric for value in [F.col(c).cast("double")]]
+    texts = [c for c in df.columns if c not in numeric]
+    stored = _stored(df.select(*finite, *[F.when(F.col(c).isNotNull(), True).alias(c) for c in texts]))
+    counts = stored.agg(*[F.struct(F.lit(c).alias("column_name"), F.count(c).alias("filled"),
+                                   (F.count(F.lit(1)) - F.count(c)).alias("missing")).alias(str(i))
+                          for i, c in enumerate(df.columns)])
+    counts = counts.select(F.inline(F.array(*[F.col(f"`{i}`") for i in range(len(df.columns))])))
+    correlations = correlation_matrix(stored, correlated).select(
+        F.col("column").alias("column_name"), *[F.col(c).alias(f"corr_{c}") for c in correlated])
+    return (counts.join(_exact_summary(stored, numeric).drop("count"), "column_name", "left")
+            .join(correlations, "column_name", "left"))
+
+
 def preview(df: DataFrame, order: list[str], n: int = 5) -> DataFrame:
     """The first ``n`` rows in the given order."""
     return df.orderBy(*order).limit(n)

@@ -1,89 +1,111 @@
-"""Exact quantiles by linear interpolation, computed without one big group.
-
-An exact quantile needs the values at given ranks. Collecting a column's
-values into one task does not scale, so instead:
-
-1. count each distinct ``(group, value)`` (partial aggregation map-side);
-2. range-partition those counts by ``(group, value)``, sort inside each
-   range and checkpoint, which fixes partition contents;
-3. total the counts per ``(partition, group)`` (a small table: partitions x
-   groups) and, on the driver, find for every wanted rank the partition that
-   holds it and the rank inside that partition;
-4. scan only those partitions, with a running count per ``(partition, group)``,
-   to read the value at each wanted rank.
-
-The wanted ranks are ``floor(p*(n-1))`` and the next one; the quantile is
-interpolated between their values (the median of 1, 2, 3, 4 is 2.5).
+"""Exact quantiles by linear interpolation, without sorting whole columns.
+
+An exact quantile needs the two values at neighbouring ranks. Until the range of values that
+holds them has at most ``LISTED`` values, two scans narrow it:
+
+1. a KLL sketch of the range's values proposes closer bounds around the wanted ranks;
+2. exact counts below, at and between these bounds tell whether the ranks are inside.
+
+Then one scan lists the values left. Each narrowing leaves about a hundredth of the values, so a
+billion of them take seven scans. Sketches only choose bounds, and bounds that miss a rank are
+dropped for wider ones, so results are exact.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
-
-from spendsight.session import checkpoint_dir
-
-
-def exact_quantiles(values: DataFrame, group: str, value: str,
-                    probs: list[float]) -> DataFrame:
-    """Per group: one column ``q<i>`` per probability (NULL for empty groups)."""
-    spark: SparkSession = values.sparkSession
-    checkpoint_dir(spark)
-    counts = (values.where(F.col(value).isNotNull())
-                    .groupBy(group, value).agg(F.count(F.lit(1)).alias("_w")))
-    fixed = (counts.repartitionByRange(group, value)
-                   .sortWithinPartitions(group, value)
-                   .withColumn("_part", F.spark_partition_id())
-                   .checkpoint(eager=True))
-    blocks = fixed.groupBy("_part", group).agg(F.sum("_w").alias("n")).collect()
-
-    per_group: dict = {}
-    for row in sorted(blocks, key=lambda r: r["_part"]):
-        per_group.setdefault(row[group], []).append((row["_part"], row["n"]))
-
-    wanted = []  # (group, rank index, partition, rank inside partition)
-    for key, parts in per_group.items():
-        total = sum(n for _, n in parts)
-        ranks = set()
-        for p in probs:
-            pos = p * (total - 1)
-            ranks.update({math.floor(pos), min(math.floor(pos) + 1, total - 1)})
-        for rank in ranks:
-            start = 0
-            for part, n in parts:
-                if rank < start + n:
-                    wanted.append((key, rank, part, rank - start))
-                    break
-                start += n
-
-    key_type = values.schema[group].dataType
-    target_schema = StructType([StructField(group, key_type), StructField("_rank", LongType()),
-                                StructField("_part", IntegerType()),
-                                StructField("_local", LongType())])
-    targets = spark.createDataFrame(wanted, target_schema)
-    parts_needed = sorted({w[2] for w in wanted})
-    running = Window.partitionBy("_part", group).orderBy(value).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    located = (fixed.where(F.col("_part").isin(parts_needed))
-                    .withColumn("_upto", F.sum("_w").over(running)))
-    # The target set is one row per wanted rank (a few per group), so it is
-    # small by construction and safe to broadcast.
-    picked = located.join(F.broadcast(targets), [group, "_part"]).where(
-        (F.col("_local") < F.col("_upto")) & (F.col("_local") >= F.col("_upto") - F.col("_w")))
-    at_rank = picked.select(group, "_rank", F.col(value).cast("double").alias("_v"))
-
-    sizes = spark.createDataFrame(
-        [(k, sum(n for _, n in parts)) for k, parts in per_group.items()],
-        StructType([StructField(group, key_type), StructField("_n", LongType())]))
-    outputs = []
-    for i, p in enumerate(probs):
-        lo_rank = F.floor(F.lit(p) * (F.col("_n") - 1))
-        hi_rank = F.least(lo_rank + 1, F.col("_n") - 1)
-        frac = F.lit(p) * (F.col("_n") - 1) - lo_rank
-        lo = F.max(F.when(F.col("_rank") == lo_rank, F.col("_v")))
-        hi = F.max(F.when(F.col("_rank") == hi_rank, F.col("_v")))
-        outputs.append((lo + (hi - lo) * F.first(frac)).alias(f"q{i}"))
-    return (F.broadcast(sizes).join(at_rank, group).groupBy(group).agg(*outputs))
+
+SKETCH_SIZE = 1000
+MARGIN = 0.005  # how far bounds keep away from a rank, as a share of the sketched values
+LISTED = 10_000
+
+
+@dataclass
+class Search:
+    """A place between two ranks of a column (from 0), whose values lie in ``low .. high``.
+
+    ``to_low`` values are at most ``low``, and ``to_high`` are below ``high``.
+    """
+
+    value: Column
+    place: float
+    to_high: int
+    to_low: int = 0
+    low: float = -math.inf
+    high: float = math.inf
+    margin: float = MARGIN
+
+    @property
+    def ranks(self) -> tuple[int, int]:
+        return math.floor(self.place), math.ceil(self.place)
+
+    @property
+    def left(self) -> int:
+        return self.to_high - self.to_low
+
+    def between(self) -> Column:
+        return F.when((self.value > self.low) & (self.value < self.high), self.value)
+
+    def shares(self) -> list[float]:
+        """Where to look for closer bounds, as shares of the values between the present ones."""
+        first, last = self.ranks
+        around = ((first - self.to_low) / self.left - self.margin, (last + 1 - self.to_low) / self.left + self.margin)
+        return [min(max(share, 0.0), 1.0) for share in around]
+
+    def closer(self, found: list[float]) -> tuple[float, float]:
+        """Bounds from a sketch; a present bound that is a wanted value itself stays."""
+        first, last = self.ranks
+        return self.low if first < self.to_low else found[0], self.high if last >= self.to_high else found[1]
+
+    def narrow(self, low: float, high: float, counts: Row) -> None:
+        first, last = self.ranks
+        if counts.below <= first and last < counts.up_to:
+            self.low, self.high, self.to_low, self.to_high = low, high, counts.to_low, counts.to_high
+            self.margin = MARGIN
+        else:
+            self.margin *= 4
+
+    def result(self, between: list[float]) -> float:
+        a, b = (self.low if r < self.to_low else self.high if r >= self.to_high else between[r - self.to_low]
+                for r in self.ranks)
+        return a + (b - a) * (self.place - self.ranks[0])
+
+
+def _per_search(df: DataFrame, searches: list[Search], aggregate: Callable[[Column], Column]) -> DataFrame:
+    """One aggregate per search over the values between its bounds; other rows are passed over."""
+    wanted = reduce(Column.__or__, [s.between().isNotNull() for s in searches])
+    return df.where(wanted).agg(*[aggregate(s.between()).alias(str(i)) for i, s in enumerate(searches)])
+
+
+def _narrow(df: DataFrame, searches: list[Search]) -> None:
+    sketches = _per_search(df, searches, lambda v: F.kll_sketch_agg_double(v, SKETCH_SIZE))
+    found = sketches.select(*[F.array(*[F.kll_sketch_get_quantile_double(f"`{i}`", F.lit(p)) for p in s.shares()])
+                              for i, s in enumerate(searches)]).first()
+    bounds = [s.closer(f) for s, f in zip(searches, found)]
+    counts = df.agg(*[F.struct(
+        F.count_if(s.value < low).alias("below"), F.count_if(s.value <= low).alias("to_low"),
+        F.count_if(s.value < high).alias("to_high"), F.count_if(s.value <= high).alias("up_to"))
+        for s, (low, high) in zip(searches, bounds)]).first()
+    for s, b, c in zip(searches, bounds, counts):
+        s.narrow(*b, c)
+
+
+def exact_quantiles(df: DataFrame, columns: list[str], shares: list[float]) -> dict[str, list[float | None]]:
+    """Per column its quantiles at ``shares``, over values that are not null; None without values.
+
+    The columns hold finite doubles. ``df`` is read several times, so store it before.
+    """
+    values = [F.col(f"`{c}`") for c in columns]
+    sizes = df.agg(F.array(*[F.count(v) for v in values])).first()[0]
+    searches = [Search(v, p * (n - 1), n) for v, n in zip(values, sizes) if n for p in shares]
+    while wide := [s for s in searches if s.left > LISTED]:
+        _narrow(df, wide)
+    listed = _per_search(df, searches, lambda v: F.sort_array(F.collect_list(v))).first() if searches else []
+    found = iter([s.result(between) for s, between in zip(searches, listed)])
+    return {c: [next(found) if n else None for _ in shares] for c, n in zip(columns, sizes)}

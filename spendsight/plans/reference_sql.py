@@ -647,6 +647,35 @@ SELECT *, star_records = workbook_records AND star_enrollments = workbook_enroll
 FROM both_sides
 """
 
+_SHEET_COUNTS = ["record_id", "channel_id", "target_audience_id", "region_id", *_NUMERIC[:5], "date_year",
+                 "date_month_index", "budget", "avg_cpm", "avg_cpc"]
+_SHEET_MEASURES = ["cost_inr", "revenue_inr", "ctr", "roas", "cpc", "cpl"]
+_SHEET_TEXTS = ["campaign_id", "campaign_name", "objective", "start_date", "end_date", "campaign_type", "creative_type",
+                "creative_asset", "manager", "conversion_goal", "channel", "remarks", "target_audience", "region"]
+_SHEET_CORRELATED = [*_NUMERIC[:5], "cost_inr", "revenue_inr", "ctr", "roas"]
+
+
+def _profile(c: str) -> str:
+    figures = "NULL, " * 7 if c in _SHEET_TEXTS else (
+        f"AVG({c}), STDDEV_SAMP({c}), MIN({c}), quantile_cont({c}, 0.25), quantile_cont({c}, 0.5), "
+        f"quantile_cont({c}, 0.75), MAX({c}), ")
+    return (f"SELECT '{c}' AS column_name, COUNT({c}) AS filled, COUNT(*) - COUNT({c}) AS missing, {figures}"
+            + ", ".join(_corr(c, x) if c in _SHEET_CORRELATED else "NULL" for x in _SHEET_CORRELATED) + " FROM joined")
+
+
+WORKBOOK_PROFILE_SQL = f"""
+WITH campaigns AS (SELECT * EXCLUDE (updated_at) FROM campaign_meta
+  QUALIFY row_number() OVER (PARTITION BY campaign_id ORDER BY updated_at DESC) = 1),
+joined AS (
+  SELECT {", ".join(_SHEET_TEXTS)}, {", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in _SHEET_COUNTS)},
+         {", ".join(f"CASE WHEN isfinite({c}) THEN {c} END AS {c}" for c in _SHEET_MEASURES)}
+  FROM sheet_performance JOIN campaigns USING (campaign_id) JOIN channel_rates USING (channel_id)
+  JOIN sheet_audiences USING (target_audience_id) JOIN sheet_regions USING (region_id)),
+profile(column_name, filled, missing, mean, std, min, q25, q50, q75, max,
+        {", ".join(f"corr_{c}" for c in _SHEET_CORRELATED)}) AS (
+  {" UNION ALL ".join(_profile(c) for c in [*_SHEET_TEXTS, *_SHEET_COUNTS, *_SHEET_MEASURES])})
+SELECT * FROM profile"""
+
 WORKBOOK_DASHBOARD_SQL = """
 WITH campaigns AS (SELECT * FROM campaign_meta
   QUALIFY row_number() OVER (PARTITION BY campaign_id ORDER BY updated_at DESC) = 1),
@@ -756,6 +785,7 @@ REFERENCE_SQL = {
     "workbook_channel_performance": WORKBOOK_CHANNEL_PERFORMANCE_SQL,
     "workbook_report_columns": WORKBOOK_REPORT_COLUMNS_SQL,
     "workbook_dashboard": WORKBOOK_DASHBOARD_SQL,
+    "workbook_profile": WORKBOOK_PROFILE_SQL,
     "reconcile_workbook_star": RECONCILE_WORKBOOK_STAR_SQL,
     "month_end_closings": MONTH_END_CLOSINGS_SQL,
     "daily_budget_ledger": DAILY_BUDGET_LEDGER_SQL,

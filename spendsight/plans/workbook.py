@@ -13,9 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendsight.functions import double_ratio
+from spendsight.operators.profiles import profile_columns
 from spendsight.sources.tables import FUNNEL
 
 MEASURES = ["cost_inr", "revenue_inr", "ctr", "roas", "cpc", "cpl"]
+CORRELATED = [*FUNNEL, "cost_inr", "revenue_inr", "ctr", "roas"]
 
 
 def without_nan(c: Column) -> Column:
@@ -132,3 +134,14 @@ def workbook_dashboard(performance: DataFrame, campaigns: DataFrame, channels: D
         "cost_inr", "revenue_inr", double_ratio(F.col("revenue_inr"), F.col("cost_inr")).alias("roas"),
         share("cost_inr").alias("cost_share_pct"), share("revenue_inr").alias("revenue_share_pct"),
         *[double_ratio(F.col(m), F.col(f"{m}_n")).alias(f"avg_{m}") for m in means])
+
+
+def workbook_profile(performance: DataFrame, campaigns: DataFrame, channels: DataFrame,
+                     audiences: DataFrame, regions: DataFrame) -> DataFrame:
+    """Missing values, summary and correlations of every column of the joined workbook.
+
+    The ratios are profiled as the workbook holds them, which shows where they mix units.
+    """
+    joined = (performance.join(campaigns.drop("updated_at"), "campaign_id").join(channels, "channel_id")
+              .join(audiences, "target_audience_id").join(regions, "region_id"))
+    return profile_columns(joined, CORRELATED)
