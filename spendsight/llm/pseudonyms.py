@@ -9,13 +9,16 @@ values never share one, and whoever holds the key can reverse it.
 | kind | what is permuted | what stays |
 | --- | --- | --- |
 | payment card | all digits but the last, which is the new check digit | length, spacing |
-| bank account (IBAN) | account characters by class, with new check digits | country, length |
+| bank account (IBAN), also in groups of four | account characters by class, with new check digits | country, length, spacing |
 | social security number | among all valid numbers | dashes |
 | phone number with country code | digits after the country code | code, punctuation |
+| national phone number (030 1234567, (212) 555-0123) | digits after a leading zero, all of a 3-3-4 group | the zero, punctuation |
 | IPv4 address | among all addresses | dots |
 | e-mail address | letters and digits before the @ | punctuation, case, domain |
 | date (2024-02-29, 29.02.2024, 02/29/2024) | the day within blocks of 65,536 days | notation |
 
+A phone number gets the same digits with and without its country code, however it is spaced.
+
 Edge cases: a null text stays null, and a text without personal data is
 returned unchanged, byte for byte. Repeated values in one text are all replaced.
 A permutation may map a rare value to itself, as any permutation may.
@@ -35,14 +38,21 @@ KEY_SETTING = "spark.spendsight.pseudonymKey"
 _EDGE, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
-    "iban": _EDGE + r"[A-Z]{2}\d{2}[A-Z0-9]{11,30}" + _END,
+    # groups after the bank's have a digit each, so capitalised words that follow stay outside
+    "iban": _EDGE + r"[A-Z]{2}\d{2}(?:[A-Z0-9]{11,30}| [A-Z0-9]{4}(?: (?=[A-Z]{0,3}\d)[A-Z0-9]{4}){1,6}"
+                    r"(?: (?=[A-Z]{0,2}\d)[A-Z0-9]{1,3})?)" + _END,
     "phone": r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}" + _END,
     "date": _EDGE + r"(?:\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4})" + _END,
     "address": r"(?<![\p{L}\p{N}.])\d{1,3}(?:\.\d{1,3}){3}(?![\p{L}\p{N}]|\.\d)",
     "social": _EDGE + r"\d{3}-\d{2}-\d{4}" + _END,
-    "card": _EDGE + r"(?:\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{13,19})" + _END,
+    "card": _EDGE + r"(?:\d{4}([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{5})|\d{13,19})" + _END,
+    # nine to twelve digits from a leading zero on, or ten digits as 3-3-4
+    "national": r"(?<![\p{L}\p{N}.,+])(?:0(?=(?:[ /-]?\d){8,11}(?![ /-]?\d))\d{1,4}[ /-]\d{2,8}(?:[ -]\d{2,8}){0,3}"
+                r"|(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4})(?![ .-]?\d)" + _END,
 }
 DATE_NOTATIONS = {r"^\d{4}-": "yyyy-MM-dd", r"^\d{2}\.": "dd.MM.yyyy", r"^\d{2}/": "MM/dd/yyyy"}
+# Calling codes of countries and areas: those of one and two digits; all others have three.
+COUNTRY_CODE = r"^\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -128,10 +138,10 @@ def _mod_97(account: Column) -> Column:
     return F.aggregate(F.split(account, ""), F.lit(0), step)
 
 
-def _refill(shape: Column, digits: Column) -> Column:
-    """``shape`` with its digits replaced in order by ``digits``."""
+def _refill(shape: Column, digits: Column, places: str = "[0-9]") -> Column:
+    """``shape`` with its digits, or other ``places``, replaced in order by ``digits``."""
     start = F.struct(F.lit("").alias("said"), F.lit(1).alias("next"))
-    step = lambda a, c: F.when(c.rlike("[0-9]"), F.struct(
+    step = lambda a, c: F.when(c.rlike(places), F.struct(
         F.concat(a["said"], F.substring(digits, a["next"], F.lit(1))).alias("said"), (a["next"] + 1).alias("next"))
     ).otherwise(F.struct(F.concat(a["said"], c).alias("said"), a["next"].alias("next")))
     return F.aggregate(F.split(shape, ""), start, step, lambda a: a["said"])
@@ -147,13 +157,17 @@ def _card(v: Column, key: str) -> Column:
 
 
 def _iban(v: Column, key: str) -> Column:
-    def changed(body: Column) -> Column:
-        country = F.substring(v, 1, 2)
-        check = 98 - _mod_97(F.concat(body, country, F.lit("00")))
-        return F.concat(country, F.lpad(check.cast("string"), 2, "0"), body)
+    def changed(account: Column) -> Column:
+        country, body = F.substring(account, 1, 2), F.substring(account, F.lit(5), F.length(account))
+
+        def checked(new: Column) -> Column:
+            check = 98 - _mod_97(F.concat(new, country, F.lit("00")))
+            return _refill(v, F.concat(country, F.lpad(check.cast("string"), 2, "0"), new), "[A-Z0-9]")
+
+        valid = _mod_97(F.concat(body, F.substring(account, 1, 4))) == 1
+        return F.when(valid, let(permute_text(body, key + ":iban"), checked))
 
-    valid = _mod_97(F.concat(F.substring(v, F.lit(5), F.length(v)), F.substring(v, 1, 4))) == 1
-    return F.when(valid, let(permute_text(F.substring(v, F.lit(5), F.length(v)), key + ":iban"), changed))
+    return let(F.translate(v, " ", ""), changed)
 
 
 def _social(v: Column, key: str) -> Column:
@@ -189,20 +203,24 @@ def _date(v: Column, key: str) -> Column:
     return out
 
 
-def _phone(v: Column, key: str) -> Column:
-    code = F.regexp_extract(v, r"^\+\d{1,3}(?=[ .(-])", 0)
+def _phone(v: Column, key: str, stays: str = COUNTRY_CODE) -> Column:
+    code = F.regexp_extract(v, stays, 0)
     rest = F.substring(v, F.length(code) + 1, F.length(v))
     digits = F.regexp_replace(rest, r"[^0-9]", "")
     return F.when(F.length(digits) >= 7, F.concat(code, _refill(rest, permute_text(digits, key + ":phone"))))
 
 
+def _national(v: Column, key: str) -> Column:
+    return _phone(v, key, r"^0(?!\d{2}[.-]\d{3}[ .-]\d{4}$)")
+
+
 def _email(v: Column, key: str) -> Column:
     local = F.substring_index(v, "@", 1)
     return F.concat(permute_text(local, key + ":email"), F.substring(v, F.length(local) + 1, F.length(v)))
 
 
 KINDS = {"email": _email, "iban": _iban, "phone": _phone, "date": _date, "address": _address,
-         "social": _social, "card": _card}
+         "social": _social, "card": _card, "national": _national}
 
 
 def pseudonym(value: Column, key: str) -> Column:
