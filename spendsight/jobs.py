@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from spendsight.operators import profiles
 from spendsight.plans import (
-    batch, cleaning, forecast, ledgers, quality, reports, spend_return, star, wide, workbook)
+    batch, cleaning, comparisons, forecast, ledgers, quality, reports, spend_return, star, wide, workbook)
 from spendsight.session import scratch_path
 from spendsight.sources import conform
 from spendsight.sources.database import Database, open_database
@@ -329,6 +329,20 @@ def daily_budget_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return ledgers.daily_budget_ledger(star.fact_records(raw.ad_performance), raw.campaign_meta)
 
 
+# --- comparisons -------------------------------------------------------------
+
+def revenue_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    return comparisons.revenue_bridge(*_inputs(spark, folder))
+
+
+def channels_like_for_like(spark: SparkSession, folder: str) -> DataFrame:
+    return comparisons.channels_like_for_like(*_inputs(spark, folder))
+
+
+def loss_making_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return comparisons.loss_making_segments(*_inputs(spark, folder))
+
+
 # --- audits and profiles -----------------------------------------------------
 
 def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:

@@ -647,6 +647,44 @@ SELECT *, star_records = workbook_records AND star_enrollments = workbook_enroll
 FROM both_sides
 """
 
+REVENUE_BRIDGE_SQL = _with(_FACT, _CAMPAIGNS, _WIDE, """
+months AS (SELECT channel, campaign_id, year * 12 + month AS m, coalesce(sum(cost), 0) AS cost,
+             coalesce(sum(revenue), 0) AS revenue FROM wide WHERE date IS NOT NULL GROUP BY ALL),
+steps AS (
+  SELECT coalesce(n.channel, o.channel) AS channel, coalesce(n.m, o.m + 1) AS m, n.revenue, o.revenue AS old_revenue,
+         n.m IS NOT NULL AS is_on, o.m IS NOT NULL AS was_on,
+         CASE WHEN o.cost = 0 THEN 0 ELSE (n.cost - o.cost)::double * o.revenue::double / o.cost::double END AS spend
+  FROM months n FULL JOIN months o ON n.channel = o.channel AND n.campaign_id = o.campaign_id AND n.m = o.m + 1)""") + """
+SELECT channel, CAST((m - 1) // 12 AS INTEGER) AS year, CAST((m - 1) % 12 + 1 AS INTEGER) AS month,
+       coalesce(sum(old_revenue), 0)::DECIMAL(22,2) AS previous_revenue,
+       coalesce(sum(revenue) FILTER (WHERE NOT was_on), 0)::DECIMAL(22,2) AS started,
+       coalesce(-sum(old_revenue) FILTER (WHERE NOT is_on), 0)::DECIMAL(22,2) AS ended,
+       coalesce(sum(spend) FILTER (WHERE is_on AND was_on), 0) AS spend_effect,
+       coalesce(sum((revenue - old_revenue)::double - spend) FILTER (WHERE is_on AND was_on), 0) AS return_effect,
+       coalesce(sum(revenue), 0)::DECIMAL(22,2) AS revenue
+FROM steps GROUP BY channel, m HAVING bool_or(is_on) ORDER BY channel, year, month"""
+
+CHANNELS_LIKE_FOR_LIKE_SQL = _with(_FACT, _CAMPAIGNS, _WIDE, """
+cells AS (SELECT channel, campaign_id, region_name, audience_name, year, month, sum(cost) AS cost,
+            coalesce(sum(revenue), 0) AS revenue FROM wide WHERE date IS NOT NULL GROUP BY ALL HAVING sum(cost) > 0),
+scaled AS (SELECT *, CAST(cost * 100 AS HUGEINT) AS c, CAST(revenue * 100 AS HUGEINT) AS r FROM cells)""") + """
+SELECT a.channel, b.channel AS other_channel, count(*) AS cells, count(*) FILTER (WHERE a.r * b.c > b.r * a.c) AS wins,
+       count(*) FILTER (WHERE a.r * b.c < b.r * a.c) AS losses, sum(a.revenue)::double / sum(a.cost)::double AS roas,
+       sum(b.revenue)::double / sum(b.cost)::double AS other_roas
+FROM scaled a JOIN scaled b USING (campaign_id, region_name, audience_name, year, month)
+WHERE a.channel < b.channel GROUP BY ALL ORDER BY a.channel, other_channel"""
+
+_TRAITS = ["channel", "region_name", "audience_name", "objective", "campaign_type", "creative_type"]
+LOSS_MAKING_SEGMENTS_SQL = _with(_FACT, _CAMPAIGNS, _WIDE, f"""
+losing AS (SELECT {", ".join(_TRAITS)}, coalesce(sum(cost), 0)::DECIMAL(22,2) AS cost,
+             coalesce(sum(revenue), 0)::DECIMAL(22,2) AS revenue
+           FROM wide JOIN (SELECT campaign_id, objective, campaign_type, creative_type FROM campaigns) USING (campaign_id)
+           GROUP BY CUBE ({", ".join(_TRAITS)})
+           HAVING coalesce(sum(revenue), 0) < sum(cost) AND sum(cost) > 10000)""") + f"""
+SELECT * FROM losing s WHERE NOT EXISTS (
+  SELECT 1 FROM losing b WHERE ({", ".join(f"b.{t}" for t in _TRAITS)}) IS DISTINCT FROM ({", ".join(f"s.{t}" for t in _TRAITS)})
+    AND {" AND ".join(f"(b.{t} IS NULL OR b.{t} = s.{t})" for t in _TRAITS)})"""
+
 _SHEET_COUNTS = ["record_id", "channel_id", "target_audience_id", "region_id", *_NUMERIC[:5], "date_year",
                  "date_month_index", "budget", "avg_cpm", "avg_cpc"]
 _SHEET_MEASURES = ["cost_inr", "revenue_inr", "ctr", "roas", "cpc", "cpl"]
@@ -786,6 +824,9 @@ REFERENCE_SQL = {
     "workbook_report_columns": WORKBOOK_REPORT_COLUMNS_SQL,
     "workbook_dashboard": WORKBOOK_DASHBOARD_SQL,
     "workbook_profile": WORKBOOK_PROFILE_SQL,
+    "revenue_bridge": REVENUE_BRIDGE_SQL,
+    "channels_like_for_like": CHANNELS_LIKE_FOR_LIKE_SQL,
+    "loss_making_segments": LOSS_MAKING_SEGMENTS_SQL,
     "reconcile_workbook_star": RECONCILE_WORKBOOK_STAR_SQL,
     "month_end_closings": MONTH_END_CLOSINGS_SQL,
     "daily_budget_ledger": DAILY_BUDGET_LEDGER_SQL,
