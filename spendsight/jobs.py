@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from spendsight.operators import profiles
 from spendsight.plans import (
-    batch, cleaning, comparisons, forecast, ledgers, quality, reports, spend_return, star, wide, workbook)
+    batch, budgets, cleaning, comparisons, forecast, ledgers, quality, reports, spend_return, star, wide, workbook)
 from spendsight.session import scratch_path
 from spendsight.sources import conform
 from spendsight.sources.database import Database, open_database
@@ -343,6 +343,16 @@ def loss_making_segments(spark: SparkSession, folder: str) -> DataFrame:
     return comparisons.loss_making_segments(*_inputs(spark, folder))
 
 
+def budget_cut_plan(spark: SparkSession, folder: str) -> DataFrame:
+    fact, campaigns, _ = _inputs(spark, folder)
+    return budgets.budget_cut_plan(fact, campaigns)
+
+
+def campaign_revision_results(spark: SparkSession, folder: str) -> DataFrame:
+    raw = Inputs.read(spark, folder)
+    return budgets.campaign_revision_results(star.fact_records(raw.ad_performance), raw.campaign_meta)
+
+
 # --- audits and profiles -----------------------------------------------------
 
 def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:

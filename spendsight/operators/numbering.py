@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendsight.session import checkpoint_dir
@@ -73,3 +73,18 @@ def number_labels(labels: DataFrame, label: str, key: str) -> Numbered:
     numbered = number_rows(distinct, [label], name=key)
     nbytes = numbered.df.agg(F.sum(F.octet_length(label) + 12)).first()[0] or 0
     return Numbered(numbered.df.select(F.col(key).cast("int").alias(key), label), numbered.rows, int(nbytes))
+
+
+def running_total(df: DataFrame, order: list[Column], amount: str, name: str) -> DataFrame:
+    """Add ``name``, the total of ``amount`` up to and with each row in ``order``, a total order.
+
+    Rows are ranged by the order, so each range needs only the total of those before it.
+    """
+    checkpoint_dir(df.sparkSession)
+    ranged = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    # One row per range: bounded by the partition count, not the data.
+    sums = ranged.groupBy("_part").agg(F.sum(amount).alias("_sum"))
+    before = sums.withColumn("_before", F.sum("_sum").over(Window.orderBy("_part")) - F.col("_sum")).drop("_sum")
+    inside = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (ranged.join(F.broadcast(before), "_part")
+            .withColumn(name, F.col("_before") + F.sum(amount).over(inside)).drop("_part", "_before"))

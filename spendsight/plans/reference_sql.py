@@ -685,6 +685,38 @@ SELECT * FROM losing s WHERE NOT EXISTS (
   SELECT 1 FROM losing b WHERE ({", ".join(f"b.{t}" for t in _TRAITS)}) IS DISTINCT FROM ({", ".join(f"s.{t}" for t in _TRAITS)})
     AND {" AND ".join(f"(b.{t} IS NULL OR b.{t} = s.{t})" for t in _TRAITS)})"""
 
+BUDGET_CUT_PLAN_SQL = _with(_FACT, _CAMPAIGNS, """
+past AS (SELECT campaign_id, coalesce(sum(revenue), 0)::double / nullif(sum(cost), 0)::double AS past_return
+         FROM fact WHERE date < DATE '2025-10-01' GROUP BY campaign_id),
+plans AS (SELECT campaign_id, CAST(budget * greatest(0, date_diff('day', greatest(start_date, DATE '2025-10-01'),
+            least(end_date, DATE '2025-12-31')) + 1) AS DECIMAL(22,2)) AS planned FROM campaigns WHERE end_date IS NOT NULL),
+ranked AS (SELECT campaign_id, planned, past_return,
+             sum(planned) OVER (ORDER BY past_return DESC NULLS LAST, campaign_id ROWS UNBOUNDED PRECEDING) AS so_far,
+             CAST(CAST(sum(planned) OVER () * 100 AS HUGEINT) // 2 AS DECIMAL(30,0)) * 0.01 AS money
+           FROM plans LEFT JOIN past USING (campaign_id) WHERE planned > 0)""") + """
+SELECT campaign_id, planned, past_return,
+       CAST(greatest(0, least(planned, money - (so_far - planned))) AS DECIMAL(22,2)) AS granted FROM ranked"""
+
+_REVISED = ["budget", "campaign_name", "campaign_type", "conversion_goal", "creative_asset", "creative_type", "end_date",
+            "manager", "objective", "start_date"]
+CAMPAIGN_REVISION_RESULTS_SQL = _with(_FACT, f"""
+versions AS (SELECT DISTINCT * FROM campaign_meta),
+changes AS (SELECT campaign_id, updated_at, CASE WHEN row_number() OVER w = 1 THEN [] ELSE list_filter([
+              {", ".join(f"CASE WHEN {c} IS DISTINCT FROM lag({c}) OVER w THEN '{c}' END" for c in _REVISED)}],
+              lambda x: x IS NOT NULL) END AS changed
+            FROM versions WINDOW w AS (PARTITION BY campaign_id ORDER BY updated_at)),
+counted AS (SELECT campaign_id, performance_id, any_value(enrollments) AS enrollments, any_value(cost) AS cost,
+              any_value(revenue) AS revenue,
+              coalesce(max(updated_at) FILTER (WHERE CAST(updated_at AS DATE) <= date), min(updated_at)) AS updated_at
+            FROM fact JOIN (SELECT campaign_id, updated_at FROM versions) USING (campaign_id)
+            WHERE date IS NOT NULL GROUP BY campaign_id, performance_id),
+results AS (SELECT campaign_id, updated_at, any_value(changed) AS changed, count(performance_id) AS records,
+              coalesce(sum(enrollments), 0)::BIGINT AS enrollments, coalesce(sum(cost), 0)::DECIMAL(22,2) AS cost,
+              coalesce(sum(revenue), 0)::DECIMAL(22,2) AS revenue
+            FROM changes LEFT JOIN counted USING (campaign_id, updated_at) GROUP BY campaign_id, updated_at),
+returns AS (SELECT *, revenue::double / nullif(cost, 0)::double AS roas FROM results)""") + """
+SELECT *, roas - lag(roas) OVER (PARTITION BY campaign_id ORDER BY updated_at) AS roas_change FROM returns"""
+
 _SHEET_COUNTS = ["record_id", "channel_id", "target_audience_id", "region_id", *_NUMERIC[:5], "date_year",
                  "date_month_index", "budget", "avg_cpm", "avg_cpc"]
 _SHEET_MEASURES = ["cost_inr", "revenue_inr", "ctr", "roas", "cpc", "cpl"]
@@ -825,6 +857,8 @@ REFERENCE_SQL = {
     "workbook_dashboard": WORKBOOK_DASHBOARD_SQL,
     "workbook_profile": WORKBOOK_PROFILE_SQL,
     "revenue_bridge": REVENUE_BRIDGE_SQL,
+    "budget_cut_plan": BUDGET_CUT_PLAN_SQL,
+    "campaign_revision_results": CAMPAIGN_REVISION_RESULTS_SQL,
     "channels_like_for_like": CHANNELS_LIKE_FOR_LIKE_SQL,
     "loss_making_segments": LOSS_MAKING_SEGMENTS_SQL,
     "reconcile_workbook_star": RECONCILE_WORKBOOK_STAR_SQL,
