@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from spendsight.operators import profiles
 from spendsight.plans import (
-    batch, budgets, cleaning, comparisons, forecast, ledgers, quality, reports, spend_return, star, wide, workbook)
+    backtest, batch, budgets, cleaning, comparisons, forecast, ledgers, quality, reports, spend_return, star, wide, workbook)
 from spendsight.session import scratch_path
 from spendsight.sources import conform
 from spendsight.sources.database import Database, open_database
@@ -488,6 +488,13 @@ def monthly_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.forecast_revenue(_wide(spark, folder))
 
 
+def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue models tested on each month of 2025 with what had arrived before it."""
+    raw = Inputs.read(spark, folder)
+    return backtest.forecast_backtest(backtest.known_revenue(
+        raw.ad_performance, star.current_campaigns(raw.campaign_meta), raw.channel_rates))
+
+
 def planned_spend_return(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue that each campaign's spend of October to December 2025 is predicted to earn.
 
