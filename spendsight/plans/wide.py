@@ -20,6 +20,8 @@ reduction through ``WideSource.cube()``.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -27,8 +29,10 @@ from pyspark.sql.types import DecimalType
 from spendsight.functions import (
     collation_key, decimal_ratio, double_ratio, mean_from_parts, report_audience_name,
     share_pct)
-from spendsight.plans.star import with_ctr
-from spendsight.session import checkpoint_dir
+from spendsight.operators.broadcast import broadcast_if_small
+from spendsight.operators.numbering import number_labels
+from spendsight.plans.star import attach_label_key, with_ctr
+from spendsight.session import checkpoint_dir, scratch_path
 from spendsight.sources.tables import FUNNEL
 
 TOTAL = DecimalType(22, 2)
@@ -395,26 +399,52 @@ DASHBOARD_KEYS = ("channel", "region_name", "audience_name", "month")
 def dashboard_cube(fact: DataFrame, campaigns: DataFrame, channels: DataFrame) -> DataFrame:
     """All measures for every combination of channel, region, audience and month, with subtotals.
 
-    A null key means all values. The fact is totalled per campaign and key first,
-    so the sixteen groupings expand totals, not records. One empty row keeps the
-    grand total in place when there are no wide rows.
+    A null key means all values. Each key's labels are numbered, and a cell of the cube is a
+    number with some bits for each key, zero for all values. So a campaign is dealt out once,
+    with the set of its cells, and finds the subtotals that it counts in by clearing bits.
+    One empty row keeps the grand total in place when there are no wide rows.
     """
-    measures = [*FUNNEL, "cost", "revenue"]
-    rows = wide_rows(fact).select(
-        "campaign_id", "channel_id", F.col("region").alias("region_name"),
-        report_audience_name(F.col("target_audience")).alias("audience_name"),
-        F.date_format("date", "yyyy-MM").alias("month"), *measures)
-    totals = rows.groupBy("campaign_id", "channel_id", *DASHBOARD_KEYS[1:]).agg(*(F.sum(m).alias(m) for m in measures))
-    joined = (totals.join(campaigns.select("campaign_id"), "campaign_id")
-              .join(channels.select("channel_id", "channel"), "channel_id")
-              .select("campaign_id", *DASHBOARD_KEYS, *measures))
-    nothing = fact.sparkSession.range(1).select(
-        *(F.lit(None).cast(f.dataType).alias(f.name) for f in joined.schema.fields))
-    cube = joined.union(nothing).cube(*DASHBOARD_KEYS).agg(
-        F.countDistinct("campaign_id").alias("campaigns"),
-        *(F.coalesce(F.sum(m), F.lit(0)).cast(MEASURE_TYPES[m]).alias(m) for m in measures),
-        *(F.grouping(k).alias(f"_all_{k}") for k in DASHBOARD_KEYS))
-    for k in DASHBOARD_KEYS:  # rows without a date, and the empty row, count where the key is all values
-        cube = cube.where((F.col(f"_all_{k}") == 1) | F.col(k).isNotNull())
-    return cube.select(*DASHBOARD_KEYS, "campaigns", *measures, decimal_ratio(
+    spark, measures = fact.sparkSession, [*FUNNEL, "cost", "revenue"]
+    path = scratch_path(spark, "dashboard")
+    rows = (wide_rows(fact)
+            .join(broadcast_if_small(campaigns.select("campaign_id")), "campaign_id")
+            .join(broadcast_if_small(channels.select("channel_id", "channel")), "channel_id")
+            .select("campaign_id", "channel", F.col("region").alias("region_name"),
+                    report_audience_name(F.col("target_audience")).alias("audience_name"),
+                    F.date_format("date", "yyyy-MM").alias("month"), *measures))
+    rows.write.parquet(path)
+    rows = spark.read.schema(rows.schema).parquet(path)
+    totals = rows.groupBy(*DASHBOARD_KEYS).agg(*(F.sum(m).alias(m) for m in measures)).checkpoint()
+
+    labels = {k: number_labels(totals, k, f"_{k}") for k in DASHBOARD_KEYS}
+    bits, used = {}, 0  # per key: the lowest of its bits, and all of them at the lowest place
+    for k, numbered in labels.items():
+        bits[k] = used, (1 << numbered.rows.bit_length()) - 1
+        used += numbered.rows.bit_length()
+    subtotals = F.array(*(F.lit(sum(ones << low for low, ones in kept)).cast("long")
+                          for n in range(len(bits) + 1) for kept in combinations(bits.values(), n)))
+
+    def with_cell(df: DataFrame) -> DataFrame:
+        for k, numbered in labels.items():
+            df = attach_label_key(df, numbered, k, k, f"_{k}")
+        return df.withColumn("cell", sum((F.shiftleft(F.coalesce(f"_{k}", F.lit(0)).cast("long"), low)
+                                          for k, (low, _) in bits.items()), F.lit(0).cast("long")))
+
+    def all_cells(cells: Column) -> Column:
+        kept = F.transform(subtotals, lambda mask: F.transform(cells, lambda cell: cell.bitwiseAND(mask)))
+        return F.explode(F.array_distinct(F.flatten(kept))).alias("cell")
+
+    counted = (with_cell(rows.select("campaign_id", *DASHBOARD_KEYS))
+               .groupBy("campaign_id").agg(F.collect_set("cell").alias("cells"))
+               .select(all_cells(F.col("cells"))).groupBy("cell").agg(F.count("*").alias("campaigns")))
+    nothing = spark.range(1).select(F.lit(0).cast("long").alias("cell"), *(
+        F.lit(None).cast(totals.schema[m].dataType).alias(m) for m in measures))
+    cube = (with_cell(totals).select(all_cells(F.array("cell")), *measures).union(nothing)
+            .groupBy("cell").agg(*(F.coalesce(F.sum(m), F.lit(0)).cast(MEASURE_TYPES[m]).alias(m) for m in measures))
+            .join(counted, "cell", "left"))
+    for k, (low, ones) in bits.items():
+        cube = attach_label_key(cube.withColumn("_number", F.shiftright("cell", low).bitwiseAND(F.lit(ones))),
+                                labels[k].df.select(F.col(k).alias("_key"), F.col(f"_{k}").alias("_value")),
+                                "_number", "_value", "_key").withColumnRenamed("_key", k)
+    return cube.select(*DASHBOARD_KEYS, F.coalesce("campaigns", F.lit(0)).alias("campaigns"), *measures, decimal_ratio(
         F.col("revenue"), F.col("cost"), 2, mode="half_even").alias("roas"))
