@@ -16,6 +16,7 @@ from spendsight.session import checkpoint_dir
 from spendsight.sources.database import Database
 
 TOTAL = DecimalType(22, 2)
+DAYS_A_TASK = 1_000_000  # scheduled days that one task lists
 
 
 def close_months(books: Database, ad_performance: DataFrame, months: list[dt.date] | None = None) -> None:
@@ -88,6 +89,28 @@ def month_end_closings(books: Database) -> DataFrame:
         (F.col("revenue") - F.col("earlier")).cast(DecimalType(23, 2)).alias("revenue_change"))
 
 
+def planned_days(campaign_versions: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """``planned`` spend per campaign and scheduled day, by the version in force.
+
+    A few versions stand for very many days, so they are spread over tasks by their days
+    before they are listed day by day.
+    """
+    versions = Window.partitionBy("campaign_id").orderBy("updated_at")
+    first_day = F.when(F.row_number().over(versions) == 1, F.lit(start)).otherwise(F.to_date("updated_at"))
+    next_version = F.to_date(F.lead("updated_at").over(versions))
+    in_force = (campaign_versions
+                .select("campaign_id", "budget", "start_date", "end_date", first_day.alias("first_day"),
+                        F.coalesce(F.date_sub(next_version, 1), F.lit(end)).alias("last_day"))
+                .where(F.col("start_date").isNotNull() & F.col("end_date").isNotNull())
+                .withColumn("first_day", F.greatest("first_day", "start_date", F.lit(start)))
+                .withColumn("last_day", F.least("last_day", "end_date", F.lit(end)))
+                .where(F.col("first_day") <= F.col("last_day")))
+    days = in_force.agg(F.sum(F.datediff("last_day", "first_day") + 1)).first()[0] or 0
+    return (in_force.repartition(days // DAYS_A_TASK + 1, "campaign_id", "first_day")
+            .select("campaign_id", F.explode(F.sequence("first_day", "last_day")).alias("day"),
+                    F.coalesce("budget", F.lit(0)).alias("planned")))
+
+
 def daily_budget_ledger(fact: DataFrame, campaign_versions: DataFrame,
                         start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END) -> DataFrame:
     """Planned and actual spend per campaign and day, with running totals.
@@ -95,18 +118,7 @@ def daily_budget_ledger(fact: DataFrame, campaign_versions: DataFrame,
     A day counts by the campaign version recorded last by its end; days before the first
     version count by that one. Days appear when the campaign is scheduled or has spend.
     """
-    versions = Window.partitionBy("campaign_id").orderBy("updated_at")
-    first_day = F.when(F.row_number().over(versions) == 1, F.lit(start)).otherwise(F.to_date("updated_at"))
-    next_version = F.to_date(F.lead("updated_at").over(versions))
-    planned = (campaign_versions
-               .select("campaign_id", "budget", "start_date", "end_date", first_day.alias("first_day"),
-                       F.coalesce(F.date_sub(next_version, 1), F.lit(end)).alias("last_day"))
-               .where(F.col("start_date").isNotNull() & F.col("end_date").isNotNull())
-               .withColumn("first_day", F.greatest("first_day", "start_date", F.lit(start)))
-               .withColumn("last_day", F.least("last_day", "end_date", F.lit(end)))
-               .where(F.col("first_day") <= F.col("last_day"))
-               .select("campaign_id", F.explode(F.sequence("first_day", "last_day")).alias("day"),
-                       F.coalesce("budget", F.lit(0)).alias("planned"), F.lit(0).alias("spent")))
+    planned = planned_days(campaign_versions, start, end).withColumn("spent", F.lit(0))
     spent = (fact.where(F.col("date").between(F.lit(start), F.lit(end)))
              .groupBy("campaign_id", F.col("date").alias("day"))
              .agg(F.coalesce(F.sum("cost"), F.lit(0)).alias("spent"))
