@@ -63,21 +63,34 @@ class Database:
         stored = [(name, self.save(name, rows)) for name, rows in tables.items()]
         return self.spark.createDataFrame(stored, "table_name string, row_count bigint")
 
-    def replace_partitions(self, name: str, rows: DataFrame, by: list[str]) -> None:
+    def _partitioned(self, name: str, rows: DataFrame, by: list[str]) -> list[str]:
+        """Create the table if it doesn't exist; returns its columns."""
+        columns = [c for c in rows.columns if c not in by] + by
+        if not self.has(name):
+            types = ", ".join(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in columns)
+            rows.sparkSession.sql(f"CREATE TABLE {self.table(name)} ({types}) USING parquet "
+                                  f"PARTITIONED BY ({', '.join(by)}) LOCATION '{self.folder}/{name}'")
+        return columns
+
+    def replace_partition(self, name: str, rows: DataFrame, by: str, value: int) -> None:
+        """Replace the one partition ``by = value`` by ``rows``, which must not be read from the table."""
+        columns = self._partitioned(name, rows.withColumn(by, F.lit(value)), [by])[:-1]
+        rows.sparkSession.sql(f"INSERT OVERWRITE {self.table(name)} PARTITION (`{by}` = {value}) "
+                              f"SELECT {', '.join(f'`{c}`' for c in columns)} FROM {{rows}}", rows=rows)
+
+    def replace_partitions(self, name: str, rows: DataFrame, by: list[str], gather: bool = True) -> None:
         """Replace the partitions that ``rows`` fall into, and leave all others untouched.
 
         Spark gathers the rows of a partition into few files and splits large ones over tasks.
+        Rows that lie together already need no gathering.
         """
         spark = rows.sparkSession
-        columns = [c for c in rows.columns if c not in by] + by
-        if not self.has(name):
-            types = ", ".join(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in columns)
-            spark.sql(f"CREATE TABLE {self.table(name)} ({types}) USING parquet PARTITIONED BY ({', '.join(by)}) "
-                      f"LOCATION '{self.folder}/{name}'")
+        columns = self._partitioned(name, rows, by)
         before = spark.conf.get(OVERWRITE_MODE)
         spark.conf.set(OVERWRITE_MODE, "dynamic")
         try:
-            rows.select(*columns).hint("rebalance", *by).write.insertInto(self.table(name), overwrite=True)
+            rows = rows.select(*columns)
+            (rows.hint("rebalance", *by) if gather else rows).write.insertInto(self.table(name), overwrite=True)
         finally:
             spark.conf.set(OVERWRITE_MODE, before)
 

@@ -146,3 +146,18 @@ def test_fact_equals_a_rebuild_and_keeps_untouched_blocks(spark, tmp_path):
         files.append({p: p.stat().st_mtime_ns for p in (tmp_path / "tables/fact_records").rglob("*.parquet")})
     touched = {p.parent.name for p in files[0] if files[1].get(p) != files[0][p]}
     assert touched == {"block=0"} and files[1].items() <= files[2].items()
+
+
+def test_only_repeated_records_are_compared(spark, tmp_path):
+    database, seen = Database(spark, f"{tmp_path}/tables"), []
+
+    def update(arrived):
+        changes = sorted((r.sign, r.cost) for r in arrived.changes.collect())
+        seen.append((sorted(r.performance_id for r in arrived.repeated.collect()), changes))
+
+    # made-up deliveries: record 1 comes three times, one of them an exact repeat
+    for number, batch in enumerate([[_delivery(i, i, "a", i) for i in range(1, 5)] + [_delivery(1, 1, "a", 1)],
+                                    [_delivery(1, 50, "a", 7), _delivery(9, 51, "a", 9)]]):
+        spark.createDataFrame(batch, AD_PERFORMANCE).write.parquet(f"{tmp_path}/landing/{number}")
+        take_in(read_arrivals(spark, f"{tmp_path}/landing/*/*.parquet"), database, f"{tmp_path}/checkpoint", update, 100)
+    assert seen == [([1], [(1, 1), (1, 2), (1, 3), (1, 4)]), ([1], [(-1, 1), (1, 7), (1, 9)])]
