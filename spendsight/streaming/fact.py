@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendsight.functions import repair_audience_label
-from spendsight.operators.latest import latest_per_key
 from spendsight.operators.numbering import number_labels
 from spendsight.plans import star
 from spendsight.sources.database import Database
@@ -40,10 +39,10 @@ def _extend_dimensions(arrived: Arrived) -> None:
 def upsert_fact(arrived: Arrived) -> None:
     """Bring the fact up to date with one batch."""
     database = arrived.database
-    latest = latest_per_key(arrived.known.unionByName(arrived.new), "performance_id", "loaded_at")
-    records = star.with_date_key(star.with_row_ratios(latest)).withColumn(
+    records = star.with_date_key(star.with_row_ratios(arrived.latest)).withColumn(
         "target_audience", repair_audience_label(F.col("target_audience"))).drop("batch")
-    database.replace_partitions("fact_records", records, ["block"])
+    # the deliveries lie in blocks already
+    database.replace_partitions("fact_records", records, ["block"], gather=False)
     _extend_dimensions(arrived)
     stored = set(database.read("fact_records").columns)
     columns = ", ".join(f"r.{c}" if c in stored else c for c in star.FACT_COLUMNS)
