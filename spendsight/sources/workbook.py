@@ -97,6 +97,20 @@ def _text(node: ElementTree.Element | None) -> str:
     return "" if node is None else _unescaped("".join(t.text or "" for t in node.iter(f"{MAIN}t")))
 
 
+def _each(part, tag: str) -> Iterator[ElementTree.Element]:
+    """The elements ``tag`` of a part one by one; what has been read is let go."""
+    above = []
+    for event, node in ElementTree.iterparse(part, ("start", "end")):
+        if event == "start":
+            above.append(node)
+            continue
+        above.pop()
+        if node.tag == f"{MAIN}{tag}":
+            yield node
+            if above:
+                above[-1].remove(node)
+
+
 class Workbook:
     """An open ``.xlsx`` file."""
 
@@ -112,16 +126,14 @@ class Workbook:
     def _shared_string(self, number: str) -> str:
         if self.shared is None:
             with self.zip.open("xl/sharedStrings.xml") as part:
-                self.shared = [_text(node) for _, node in ElementTree.iterparse(part) if node.tag == f"{MAIN}si"]
+                self.shared = [_text(node) for node in _each(part, "si")]
         return self.shared[int(number)]
 
     def rows(self, sheet: str) -> Iterator[tuple[int, dict[int, tuple[str, str]]]]:
         """Row number and, per column from 0, the kind of its cell and the text; empty cells are left out."""
         with self.zip.open(self.parts[sheet]) as part:
             number = 0
-            for _, row in ElementTree.iterparse(part):
-                if row.tag != f"{MAIN}row":
-                    continue
+            for row in _each(part, "row"):
                 number, at, cells = int(row.get("r", number + 1)), -1, {}
                 for cell in row.iter(f"{MAIN}c"):
                     at = _column(cell.get("r")) if cell.get("r") else at + 1
@@ -134,7 +146,6 @@ class Workbook:
                         value = _unescaped(value)
                     if value:
                         cells[at] = kind, value
-                row.clear()
                 yield number, cells
 
 
