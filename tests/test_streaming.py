@@ -1,6 +1,7 @@
 """Running results over a stream, against a replay of the same deliveries in plain Python."""
 
 import datetime as dt
+import random
 from collections import defaultdict
 from decimal import Decimal
 
@@ -10,6 +11,7 @@ from spendsight.operators.latest import latest_per_key
 from spendsight.plans import star
 from spendsight.sources.database import Database, newest
 from spendsight.sources.tables import AD_PERFORMANCE
+from spendsight.streaming import alerts
 from spendsight.streaming.alerts import budget_alerts, raised_alerts
 from spendsight.streaming.deliveries import read_arrivals, take_in
 from spendsight.streaming.fact import current_fact, upsert_fact
@@ -161,3 +163,38 @@ def test_only_repeated_records_are_compared(spark, tmp_path):
         spark.createDataFrame(batch, AD_PERFORMANCE).write.parquet(f"{tmp_path}/landing/{number}")
         take_in(read_arrivals(spark, f"{tmp_path}/landing/*/*.parquet"), database, f"{tmp_path}/checkpoint", update, 100)
     assert seen == [([1], [(1, 1), (1, 2), (1, 3), (1, 4)]), ([1], [(-1, 1), (1, 7), (1, 9)])]
+
+
+def test_delivery_times_are_followed_only_where_an_alert_may_be_raised(spark, monkeypatch):
+    # made-up changes over six hours: spend rises and falls, several changes share a time
+    draw = random.Random(5)
+    limits = {f"c{i}": 100 * (i + 1) for i in range(12)}
+    batches = [[(draw.choice([*limits, "c0", None, "none"]), START + dt.timedelta(minutes=180 * n + draw.randrange(180)),
+                 draw.choice([1, 1, -1]), draw.choice([None, Decimal(draw.randrange(90))])) for _ in range(300)]
+               for n in range(2)]
+    campaigns = spark.createDataFrame([(c, START.date(), START.date(), Decimal(b)) for c, b in limits.items()],
+                                      "campaign_id string, start_date date, end_date date, budget decimal(12,2)")
+    followed, first_passed = [], alerts._first_passed
+
+    def watched(steps, may_pass, passes):
+        followed.append({r.campaign_id for r in may_pass.collect()})
+        return first_passed(steps, may_pass, passes)
+
+    monkeypatch.setattr(alerts, "_first_passed", watched)
+    stored, spent, raised = None, dict.fromkeys(limits, 0), {}
+    for batch in batches:
+        rises = {c: sum(cost or 0 for k, _, sign, cost in batch if k == c and sign > 0) for c in limits}
+        expected = {c for c in limits if c not in raised and (spent[c] + rises[c]) * 100 > 90 * limits[c]}
+        for at in sorted({row[1] for row in batch}):
+            for c, when, sign, cost in batch:
+                if when == at and c in limits:
+                    spent[c] += sign * (cost or 0)
+            for c in limits:
+                if c not in raised and spent[c] * 100 > 90 * limits[c]:
+                    raised[c] = (at, spent[c], limits[c])
+        changes = spark.createDataFrame(batch, "campaign_id string, loaded_at timestamp, sign int, cost decimal(12,2)")
+        stored = budget_alerts(campaigns)(stored, changes).localCheckpoint()
+        assert followed[-1] == expected
+        assert {r[0]: tuple(r[1:]) for r in raised_alerts(stored).collect()} == raised
+        assert {r.campaign_id: r.spent for r in stored.collect()} == spent
+    assert 0 < len(raised) < len(limits) and followed[1] < set(limits)
