@@ -72,11 +72,15 @@ class Database:
                                   f"PARTITIONED BY ({', '.join(by)}) LOCATION '{self.folder}/{name}'")
         return columns
 
-    def replace_partition(self, name: str, rows: DataFrame, by: str, value: int) -> None:
-        """Replace the one partition ``by = value`` by ``rows``, which must not be read from the table."""
-        columns = self._partitioned(name, rows.withColumn(by, F.lit(value)), [by])[:-1]
-        rows.sparkSession.sql(f"INSERT OVERWRITE {self.table(name)} PARTITION (`{by}` = {value}) "
-                              f"SELECT {', '.join(f'`{c}`' for c in columns)} FROM {{rows}}", rows=rows)
+    def replace_partition(self, name: str, rows: DataFrame, at: dict[str, int]) -> None:
+        """Replace one partition, ``at`` these values, by ``rows``, which must not be read from the table.
+
+        The rows are written as they lie, neither dealt out nor sorted.
+        """
+        columns = self._partitioned(name, rows.withColumns({c: F.lit(v) for c, v in at.items()}), list(at))
+        rows.sparkSession.sql(f"INSERT OVERWRITE {self.table(name)} "
+                              f"PARTITION ({', '.join(f'`{c}` = {v}' for c, v in at.items())}) "
+                              f"SELECT {', '.join(f'`{c}`' for c in columns if c not in at)} FROM {{rows}}", rows=rows)
 
     def replace_partitions(self, name: str, rows: DataFrame, by: list[str], gather: bool = True) -> None:
         """Replace the partitions that ``rows`` fall into, and leave all others untouched.

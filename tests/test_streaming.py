@@ -165,6 +165,19 @@ def test_only_repeated_records_are_compared(spark, tmp_path):
     assert seen == [([1], [(1, 1), (1, 2), (1, 3), (1, 4)]), ([1], [(-1, 1), (1, 7), (1, 9)])]
 
 
+def test_batches_filed_as_they_lie_give_the_same_totals(spark, tmp_path):
+    database = Database(spark, f"{tmp_path}/tables")
+    for number, batch in enumerate(BATCHES):
+        spark.createDataFrame(batch, AD_PERFORMANCE).write.parquet(f"{tmp_path}/landing/{number}")
+        take_in(read_arrivals(spark, f"{tmp_path}/landing/*/*.parquet"), database, f"{tmp_path}/checkpoint",
+                lambda arrived: arrived.fold("totals", campaign_totals), block_ids=None)
+    got = {r.campaign_id: (r.records, r.cost, r.clicks)
+           for r in current_totals(newest(database.read("totals"), "batch")).collect()}
+    assert got == _expected_totals()
+    filed = database.read("deliveries").groupBy("batch", "block").count().collect()
+    assert sorted(tuple(r) for r in filed) == [(i, 0, len(batch)) for i, batch in enumerate(BATCHES)]
+
+
 def test_delivery_times_are_followed_only_where_an_alert_may_be_raised(spark, monkeypatch):
     # made-up changes over six hours: spend rises and falls, several changes share a time
     draw = random.Random(5)
